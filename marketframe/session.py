@@ -7,6 +7,7 @@ unless the caller configured one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +41,18 @@ def build_session(master: str | None = None, app_name: str = "marketframe",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises ``ValueError`` when the session names none: jobs that write must be
-    told where the cluster's shared storage is.
+    On a cluster the setting must be present: jobs that write are told where
+    the shared storage is and never fall back to a machine-local folder.  A
+    local-mode session with no setting (a developer machine) gets a fresh
+    temporary folder, registered as the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; jobs that write tables need it")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; jobs that write tables need it")
+        root = tempfile.mkdtemp(prefix="marketframe-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -9,53 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows
+from marketframe.operators import accounts
 from marketframe.plans import accounts as jobs
 
-USER_PROFILES_SQL = """
-WITH a AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id
-              ORDER BY start_date DESC NULLS LAST, created_at DESC NULLS LAST, plan_id DESC NULLS LAST) AS rn
-    FROM subscriptions WHERE is_active IS NULL OR is_active) WHERE rn = 1)
-SELECT u.id, u.email, u.first_name, u.last_name, u.phone_number, u.is_blocked, a.plan_id, a.plan_type,
-       a.start_date, a.end_date
-FROM app_users u LEFT JOIN a ON a.user_id = u.id
-"""
-
-CLASSIFY_SQL = """
-WITH r AS (SELECT DISTINCT request_id, platform, appversion FROM api_requests WHERE endpoint = 'social_login'),
-v AS (SELECT *, lower(platform) AS p,
-             CASE WHEN appversion IS NOT NULL
-                   AND list_bool_and(list_transform(string_split(appversion, '.'),
-                                                    lambda x: regexp_full_match(x, '[0-9]+')))
-                  THEN list_transform(string_split(appversion, '.'), lambda x: CAST(x AS DECIMAL(38,0))) END AS parts
-      FROM r)
-SELECT request_id, platform, appversion,
-       CASE WHEN p IS NULL OR p NOT IN ('google', 'apple') THEN 'unsupported'
-            WHEN parts IS NULL THEN 'invalid'
-            WHEN parts < (CASE WHEN p = 'google' THEN [3, 10, 0] ELSE [4, 0, 0] END)::DECIMAL(38,0)[]
-              THEN 'ForceUpdate'
-            WHEN parts < [4, 1, 0]::DECIMAL(38,0)[] THEN 'NormalUpdate'
-            ELSE 'None' END AS update_type
-FROM v
-"""
-
-PATCH_PROFILES_SQL = """
-WITH r AS (SELECT DISTINCT request_id, user_id, email, phone_number, first_name, last_name
-           FROM api_requests WHERE endpoint = 'update_user_profile')
-SELECT r.request_id, r.user_id,
-       CASE WHEN u.id IS NULL THEN 'not_found'
-            WHEN u.is_blocked THEN 'blocked'
-            WHEN r.email IS NULL AND r.phone_number IS NULL AND r.first_name IS NULL
-                 AND r.last_name IS NULL THEN 'empty'
-            ELSE 'patched' END AS outcome
-FROM r LEFT JOIN app_users u ON u.id = r.user_id
-"""
-
 SQL_CASES = {
-    "user_profiles": (jobs.user_profiles, USER_PROFILES_SQL),
-    "classify_app_versions": (jobs.classify_app_versions, CLASSIFY_SQL),
-    "patch_profiles": (jobs.patch_profiles, PATCH_PROFILES_SQL),
+    "user_profiles": (jobs.user_profiles, accounts.USER_PROFILES_SQL),
+    "classify_app_versions": (jobs.classify_app_versions, accounts.CLASSIFY_APP_VERSIONS_SQL),
+    "patch_profiles": (jobs.patch_profiles, accounts.PATCH_PROFILES_SQL),
 }
 
 

@@ -96,13 +96,16 @@ def classify_app_versions(requests: DataFrame,
 
 def throttle_passcode_requests(requests: DataFrame, app_users: DataFrame,
                                cooldown_seconds: int = 60, limit: int = 3,
-                               valid_minutes: int = 5) -> DataFrame:
+                               valid_minutes: int = 5, prior: DataFrame | None = None
+                               ) -> DataFrame:
     """Decide every passcode send per lower-cased email.
 
     In (time, request) order: an email some blocked user has is ``blocked``;
     under ``cooldown_seconds`` after the latest accepted send is ``cooldown``;
     after ``limit`` accepted sends ever is ``limit``; otherwise ``sent`` with
-    the request's code, valid ``valid_minutes``.  Returns ``request_id, ts,
+    the request's code, valid ``valid_minutes``.  ``prior`` (``email_key,
+    sent_count, last_t`` in epoch microseconds) carries sends accepted before
+    these requests, all of which come later.  Returns ``request_id, ts,
     email_key, outcome, expires_at, code``.
     """
     sends = (requests.filter(F.col("endpoint") == PASSCODE_SEND)
@@ -116,21 +119,35 @@ def throttle_passcode_requests(requests: DataFrame, app_users: DataFrame,
         "blocked", F.coalesce(F.col("blocked"), F.lit(False)))
     open_ = marked.filter(~F.col("blocked") & F.col("email_key").isNotNull())
     gap = cooldown_seconds * MICROS_PER_SECOND
-    accepted = None
-    previous = None
-    for index in range(1, limit + 1):
-        if previous is None:
-            cands = open_
+    seed = None
+    if prior is not None:
+        seed = prior.select("email_key", F.col("last_t").alias("prev_t"),
+                            F.lit(-1).cast("long").alias("prev_rid"),
+                            F.col("sent_count").cast("int").alias("send_index"))
+    accepted = seed
+    previous = seed
+    for round_no in range(limit):
+        after = open_.join(previous, "email_key").filter(
+            (F.col("t") >= F.col("prev_t") + F.lit(gap))
+            & (_pair("t", "request_id") > _pair("prev_t", "prev_rid"))) if previous is not None \
+            else None
+        if after is not None:
+            after = after.select("email_key", "t", "request_id",
+                                 (F.col("send_index") + 1).alias("send_index"))
+        if round_no == 0:
+            fresh = open_ if seed is None else open_.join(seed.select("email_key"), "email_key",
+                                                          "left_anti")
+            fresh = fresh.select("email_key", "t", "request_id",
+                                 F.lit(1).alias("send_index"))
+            cands = fresh if after is None else fresh.unionByName(after)
         else:
-            cands = open_.join(previous, "email_key").filter(
-                (F.col("t") >= F.col("prev_t") + F.lit(gap))
-                & (_pair("t", "request_id") > _pair("prev_t", "prev_rid")))
-        first = (cands.groupBy("email_key")
-                 .agg(F.min(F.struct("t", "request_id")).alias("f"))
+            cands = after
+        first = (cands.filter(F.col("send_index") <= limit).groupBy("email_key")
+                 .agg(F.min(F.struct("t", "request_id", "send_index")).alias("f"))
                  .select("email_key", F.col("f.t").alias("prev_t"),
-                         F.col("f.request_id").alias("prev_rid")))
-        step = first.withColumn("send_index", F.lit(index))
-        accepted = step if accepted is None else accepted.unionByName(step)
+                         F.col("f.request_id").alias("prev_rid"),
+                         F.col("f.send_index").alias("send_index")))
+        accepted = first if accepted is None else accepted.unionByName(first)
         previous = first
     latest = (open_.join(accepted, "email_key")
               .filter(_pair("prev_t", "prev_rid") <= _pair("t", "request_id"))
@@ -150,6 +167,13 @@ def throttle_passcode_requests(requests: DataFrame, app_users: DataFrame,
                              F.col("ts") + F.make_dt_interval(mins=F.lit(valid_minutes))))
 
 
+def accepted_send_state(sends: DataFrame) -> DataFrame:
+    """Per email: accepted-send count and last accepted send time (epoch microseconds)."""
+    return (sends.filter(F.col("outcome") == "sent").groupBy("email_key")
+            .agg(F.count(F.lit(1)).alias("sent_count"),
+                 F.max(F.unix_micros("ts")).alias("last_t")))
+
+
 def audit_passcode_attempts(requests: DataFrame, sends: DataFrame) -> DataFrame:
     """Decide every passcode attempt against the email's latest accepted send.
 

@@ -111,12 +111,10 @@ def statement_maps(statements: DataFrame) -> DataFrame:
              .agg(F.max("value").cast("double").alias("value")))
     per_year = cells.groupBy("co_code", "basis", "year").agg(
         F.map_from_entries(F.collect_list(F.struct("section", "value"))).alias("sections"))
+    newest_first = (lambda a, b: F.when(a["year"] > b["year"], -1)
+                    .when(a["year"] < b["year"], 1).otherwise(0))
     return per_year.groupBy("co_code", "basis").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("year")).alias("order"), "year", "sections")))
-        .alias("years")).select("co_code", "basis",
-                                F.transform("years", lambda y: F.struct(y["year"].alias("year"),
-                                                                        y["sections"].alias("sections")))
-                                .alias("years"))
+        F.array_sort(F.collect_list(F.struct("year", "sections")), newest_first).alias("years"))
 
 
 def similar_companies(listings: DataFrame, k: int = 5) -> DataFrame:
@@ -189,6 +187,48 @@ def similar_companies(listings: DataFrame, k: int = 5) -> DataFrame:
                          "peer_companyname", F.col("peer_cap").cast("double").alias("peer_market_cap"))
 
 
+def _or_empty(df: DataFrame, name: str):
+    """``name`` with NULL (no part for this key) replaced by an empty array of its type."""
+    element = df.schema[name].dataType.elementType
+    return F.coalesce(F.col(name), F.array_compact(F.array(F.lit(None).cast(element))))
+
+
+def company_dossiers(listings: DataFrame, company_analysis: DataFrame, ratios: DataFrame,
+                     holdings: DataFrame, statements: DataFrame, k_holders: int = 10,
+                     k_peers: int = 5) -> DataFrame:
+    """One nested record per listing: header, decoded analysis, ratios, holders, statements, peers.
+
+    Every part is aggregated to its own key first (company, or listing for
+    peers) and only then joined, so no part is multiplied by another before
+    it is collected.  A missing part is an empty array.
+    """
+    header = (listing_profiles(listings, company_analysis)
+              .withColumn("analysis", decoded_analysis_text(F.col("analysis_json")))
+              .drop("analysis_json"))
+    ratio_rows = (ratio_history(ratios).groupBy("co_code")
+                  .agg(F.sort_array(F.collect_list(F.struct("position", "yearend",
+                                                            *RATIO_COLUMNS))).alias("ratios")))
+    holders = (top_shareholders(holdings, k_holders).groupBy("co_code")
+               .agg(F.sort_array(F.collect_list(F.struct(
+                   "position", "Investor", "InvestorType", "InvestorCategory",
+                   "PortfolioValueInCr"))).alias("top_shareholders")))
+    maps = statement_maps(statements)
+    financials = maps.groupBy("co_code").agg(
+        F.first(F.when(F.col("basis") == "consolidated", F.col("years")), ignorenulls=True)
+        .alias("consolidated"),
+        F.first(F.when(F.col("basis") == "standalone", F.col("years")), ignorenulls=True)
+        .alias("standalone"))
+    peers = (similar_companies(listings, k_peers).groupBy("script_id")
+             .agg(F.sort_array(F.collect_list(F.struct(
+                 "position", "peer_script_id", "peer_co_code", "peer_companyname",
+                 "peer_market_cap"))).alias("similar_companies")))
+    joined = (header.join(ratio_rows, "co_code", "left").join(holders, "co_code", "left")
+              .join(financials, "co_code", "left").join(peers, "script_id", "left"))
+    arrays = ["ratios", "top_shareholders", "consolidated", "standalone", "similar_companies"]
+    return joined.select(*[c for c in joined.columns if c not in arrays],
+                         *[_or_empty(joined, c).alias(c) for c in arrays])
+
+
 # Reference SQL (DuckDB)
 LISTING_PROFILES_SQL = """
 SELECT l.script_id, l.co_code, l.companyname, l.companyshortname, l.exchange, l.sector, l.company_size,

@@ -89,14 +89,14 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
                                                 read_table(spark, tables_dir, "api_requests"))
 
 
-def _bookmark_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bookmark_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookmarks.bookmark_outcomes(_requests(spark, tables_dir))
 
 
 def bookmark_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay all bookmark requests; write the bookmark table and one outcome per request."""
     out = out_dir or run_location(spark, "bookmarks")
-    outcomes = _bookmark_outcomes(spark, tables_dir)
+    outcomes = bookmark_outcomes(spark, tables_dir)
     write_table(outcomes, f"{out}/outcomes", mode="overwrite")
     stored = spark.read.parquet(f"{out}/outcomes")
     write_table(bookmarks.final_bookmarks(stored), f"{out}/bookmarks", mode="overwrite")
@@ -104,12 +104,12 @@ def bookmark_replay(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def add_bookmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bookmarks.add_bookmarks(_bookmark_outcomes(spark, tables_dir))
+    return bookmarks.add_bookmarks(bookmark_outcomes(spark, tables_dir))
 
 
 def remove_bookmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bookmarks.remove_bookmarks(_bookmark_outcomes(spark, tables_dir))
+    return bookmarks.remove_bookmarks(bookmark_outcomes(spark, tables_dir))
 
 
 def top_scanners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bookmarks.top_scanners(bookmarks.final_bookmarks(_bookmark_outcomes(spark, tables_dir)))
+    return bookmarks.top_scanners(bookmarks.final_bookmarks(bookmark_outcomes(spark, tables_dir)))

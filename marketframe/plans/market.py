@@ -140,3 +140,10 @@ def approx_holding_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_investor_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investors.approx_investor_reach(read_table(spark, tables_dir, "holdings"))
+
+
+def company_dossiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_dossiers(
+        _listings(spark, tables_dir), read_table(spark, tables_dir, "company_analysis"),
+        read_table(spark, tables_dir, "ratios"), read_table(spark, tables_dir, "holdings"),
+        read_table(spark, tables_dir, "statements"))

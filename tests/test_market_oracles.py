@@ -43,3 +43,16 @@ def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
     job, sql = CASES[name]
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, tables), sql, tables)
+
+
+def test_dossiers_have_one_row_per_listing(spark, small_dir):
+    dossiers = market.company_dossiers(spark, small_dir)
+    listings = spark.read.parquet(f"{small_dir}/listings.parquet")
+    assert dossiers.count() == listings.count()
+    peers = market.similar_companies(spark, small_dir)
+    sample = peers.select("script_id").distinct().orderBy("script_id").first()["script_id"]
+    nested = dossiers.filter(f"script_id = {sample}").first()["similar_companies"]
+    flat = peers.filter(f"script_id = {sample}").orderBy("position").collect()
+    assert [p["peer_script_id"] for p in nested] == [p["peer_script_id"] for p in flat]
+    empty = dossiers.filter("size(ratios) = 0").count()
+    assert dossiers.filter("ratios IS NULL").count() == 0 and empty >= 0

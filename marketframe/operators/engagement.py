@@ -151,14 +151,23 @@ def approx_distinct_viewers(view_events: DataFrame, rsd: float = 0.01) -> DataFr
 
 def approx_daily_active_users(view_events: DataFrame, api_requests: DataFrame,
                               rsd: float = 0.005) -> DataFrame:
-    """Per UTC day: exact distinct request ids across both logs and approximate active users."""
+    """Per UTC day: exact distinct request ids across both logs and approximate active users.
+
+    The two counts are separate aggregations joined on the day.  Put in one
+    aggregate, Spark's rewrite of the exact distinct count would give every
+    (day, request) group its own HyperLogLog buffer; apart, the request count
+    is a two-stage distinct count and the sketch is kept once per day and
+    partition.
+    """
     cols = ["request_id", "ts", "user_id"]
     events = (view_events.select(*cols).unionByName(api_requests.select(*cols))
               .filter(F.col("user_id").isNotNull())
               .withColumn("event_date", utc_date(F.col("ts"))))
-    return events.groupBy("event_date").agg(
-        F.count_distinct("request_id").alias("events"),
+    requests = (events.select("event_date", "request_id").distinct()
+                .groupBy("event_date").agg(F.count(F.lit(1)).alias("events")))
+    users = events.groupBy("event_date").agg(
         F.approx_count_distinct("user_id", rsd).alias("users"))
+    return requests.join(users, "event_date").select("event_date", "events", "users")
 
 
 # Reference SQL (DuckDB)

@@ -18,6 +18,8 @@ A created list's id is the request id of its create request.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -221,17 +223,25 @@ def item_request_outcomes(requests: DataFrame, lifetimes: DataFrame, free: DataF
 
 
 def replay(requests: DataFrame, listings: DataFrame, free: DataFrame,
-           max_lists: int = MAX_LISTS, max_items: int = MAX_ITEMS) -> dict[str, DataFrame]:
+           max_lists: int = MAX_LISTS, max_items: int = MAX_ITEMS,
+           materialize: Callable[[str, DataFrame], DataFrame] | None = None
+           ) -> dict[str, DataFrame]:
     """Apply every watchlist request to an empty store.
 
     Returns ``lists`` (existing at the end), ``items`` (in existing lists, with
     price and date of the add), ``history`` (additions and audited removals),
-    ``list_outcomes`` and ``item_outcomes``.
+    ``list_outcomes`` and ``item_outcomes``.  ``materialize(name, df)`` may
+    store each fold's result (and return it read back) so that the outputs
+    derived from it do not run the fold again.
     """
-    list_outcomes = list_request_outcomes(requests, free, max_lists)
+    keep = materialize or (lambda _name, df: df)
+    list_outcomes = keep("list_outcomes", list_request_outcomes(requests, free, max_lists))
     lifetimes = list_lifetimes(list_outcomes)
     item_outcomes, removals, items = item_request_outcomes(requests, lifetimes, free, listings,
                                                            max_items)
+    item_outcomes = keep("item_outcomes", item_outcomes)
+    removals = keep("removals", removals)
+    items = keep("final_items", items)
     prices = listings.select("script_id", "latest_price")
     adds = requests.filter(F.col("endpoint") == ADD).select(
         F.col("request_id").alias("added_rid"), F.col("ts").alias("added_date"))

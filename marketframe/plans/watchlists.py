@@ -22,9 +22,15 @@ def watchlist_replay(spark: SparkSession, tables_dir: str, out_dir: str | None =
     same tables.  Returns the final items as stored.
     """
     out = out_dir or run_location(spark, "watchlists")
-    result = _replay(spark, tables_dir)
-    write_table(result["list_outcomes"], f"{out}/list_outcomes", mode="overwrite")
-    write_table(result["item_outcomes"], f"{out}/item_outcomes", mode="overwrite")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, f"{out}/{name}", mode="overwrite")
+        return spark.read.parquet(f"{out}/{name}")
+
+    requests = distinct_requests(read_table(spark, tables_dir, "api_requests"))
+    result = watchlists.replay(requests, read_table(spark, tables_dir, "listings"),
+                               accounts.free_users(read_table(spark, tables_dir, "subscriptions")),
+                               materialize=stored)
     write_table(result["lists"], f"{out}/lists", mode="overwrite")
     write_table(result["items"], f"{out}/items", mode="overwrite")
     write_table(result["history"], f"{out}/history", mode="overwrite")

@@ -51,6 +51,11 @@ def append_view_events(spark: SparkSession, view_events: DataFrame, table: str,
     except Exception as err:  # the first slice creates the table
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
+    # Contiguous (date, request) ranges per task: each task writes a few date
+    # folders instead of every task writing every date, and a large day still
+    # spreads over several tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean = clean.repartitionByRange(parts, "event_date", "request_id")
     write_table(clean, table, mode="append", partition_by=["event_date"])
     write_table(bad, quarantine, mode="append", partition_by=["event_date"])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import billing
-from marketframe.session import run_location
+from marketframe.session import checkpoint_root, run_location
 from marketframe.sources.tables import distinct_requests, read_table, write_table
 
 # Session setting naming the payment gateway's signing key.
@@ -35,8 +35,10 @@ def price_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order outcomes, checkpointed: payments, promo checks and postings all read them."""
+    checkpoint_root(spark)
     requests, plans, promos = _tables(spark, tables_dir)
-    return billing.create_payment_orders(requests, plans, promos)
+    return billing.create_payment_orders(requests, plans, promos).checkpoint()
 
 
 def create_payment_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,24 +66,25 @@ def reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reconciled(spark, tables_dir).select("request_id", "payment_id", "order_id", "outcome")
 
 
-def _posted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def posted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions posted over the whole log, checkpointed for the reports built on them."""
     requests, plans, promos = _tables(spark, tables_dir)
     cands = billing.payment_candidates(requests, _reconciled(spark, tables_dir), plans, promos)
-    return billing.post_transactions(cands)
+    return billing.post_transactions(cands).checkpoint()
 
 
 def post_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _posted(spark, tables_dir)
+    return posted_transactions(spark, tables_dir)
 
 
 def roll_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"),
-                                      _posted(spark, tables_dir),
+                                      posted_transactions(spark, tables_dir),
                                       read_table(spark, tables_dir, "plans"))
 
 
 def revenue_by_plan_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing.revenue_by_plan_month(_posted(spark, tables_dir),
+    return billing.revenue_by_plan_month(posted_transactions(spark, tables_dir),
                                          read_table(spark, tables_dir, "plans"))
 
 

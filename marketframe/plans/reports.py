@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import accounts, billing, reports, watchlists
-from marketframe.plans.billing import gateway_key
+from marketframe.plans import billing as billing_jobs
 from marketframe.session import run_location
 from marketframe.sources.tables import distinct_requests, read_table, write_table
 
@@ -38,30 +38,19 @@ def market_snapshot_load(spark: SparkSession, tables_dir: str,
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = distinct_requests(read_table(spark, tables_dir, "api_requests"))
-    plans = read_table(spark, tables_dir, "plans")
-    promos = read_table(spark, tables_dir, "promo_codes")
     listings = read_table(spark, tables_dir, "listings")
     free = accounts.free_users(read_table(spark, tables_dir, "subscriptions"))
     items = watchlists.replay(requests, listings, free)["item_outcomes"]
-    orders = billing.create_payment_orders(requests, plans, promos)
-    reconciled = billing.reconcile_payments(requests, orders, gateway_key(spark))
-    posted = billing.post_transactions(
-        billing.payment_candidates(requests, reconciled, plans, promos))
     return reports.conversion_funnel(read_table(spark, tables_dir, "app_users"),
                                      distinct_requests(read_table(spark, tables_dir,
                                                                   "view_events")),
-                                     items, orders, posted)
+                                     items, billing_jobs.create_payment_orders(spark, tables_dir),
+                                     billing_jobs.posted_transactions(spark, tables_dir))
 
 
 def subscription_state_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per plan type at each month end, over the subscriptions after billing."""
-    requests = distinct_requests(read_table(spark, tables_dir, "api_requests"))
-    plans = read_table(spark, tables_dir, "plans")
-    promos = read_table(spark, tables_dir, "promo_codes")
-    orders = billing.create_payment_orders(requests, plans, promos)
-    reconciled = billing.reconcile_payments(requests, orders, gateway_key(spark))
-    posted = billing.post_transactions(
-        billing.payment_candidates(requests, reconciled, plans, promos))
-    rolled = billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"), posted,
-                                        plans)
+    rolled = billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"),
+                                        billing_jobs.posted_transactions(spark, tables_dir),
+                                        read_table(spark, tables_dir, "plans"))
     return reports.subscription_state_monthly(rolled)

@@ -90,21 +90,47 @@ def late_view_audit(view_events: DataFrame, late_after_seconds: int = 3600) -> D
                  .alias("max_delay_seconds")))
 
 
-def view_sessions(view_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def view_sessions(view_events: DataFrame, gap_minutes: int = 30,
+                  bucket_minutes: int = 60) -> DataFrame:
     """Each user's views split into sessions by more than ``gap_minutes`` of inactivity.
 
-    A gap of exactly ``gap_minutes`` continues the session.  Built as a
-    ``lag`` and running sum over the user's views sorted by time; the window
-    streams through a sorted partition and spills, so a heavy user needs no
-    more memory than a light one.
+    A gap of exactly ``gap_minutes`` continues the session.  A user's timeline
+    is cut into ``bucket_minutes`` buckets so that even a user with a third of
+    all views is sessionized by many tasks:
+
+    1. within each (user, bucket), ``lag`` and a running sum number the local
+       sessions;
+    2. each bucket is summarised (first view, last view, local session count)
+       by a map-side aggregate;
+    3. per user, over the bucket summaries only, a bucket's first session
+       continues the previous bucket's last one when the gap between them is
+       within ``gap_minutes``; a running sum of new starts gives every local
+       session its global number;
+    4. views are aggregated per (user, global session).
     """
-    views = distinct_requests(view_events).filter(F.col("user_id").isNotNull())
-    by_user = Window.partitionBy("user_id").orderBy("ts", "request_id")
-    gap = elapsed_micros(F.lag("ts").over(by_user), F.col("ts"))
-    starts = views.withColumn(
-        "starts", F.when(gap.isNull() | (gap > gap_minutes * 60 * MICROS_PER_SECOND), 1).otherwise(0))
-    numbered = starts.withColumn("session", F.sum("starts").over(
-        by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    gap = gap_minutes * 60 * MICROS_PER_SECOND
+    width = bucket_minutes * 60 * MICROS_PER_SECOND
+    views = (distinct_requests(view_events).filter(F.col("user_id").isNotNull())
+             .withColumn("t", F.unix_micros("ts"))
+             .withColumn("bucket", F.floor(F.col("t") / F.lit(width)).cast("long")))
+    local = Window.partitionBy("user_id", "bucket").orderBy("t", "request_id")
+    step = F.col("t") - F.lag("t").over(local)
+    views = views.withColumn("starts", F.when(step.isNull() | (step > gap), 1).otherwise(0))
+    views = views.withColumn("local_session", F.sum("starts").over(
+        local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    buckets = views.groupBy("user_id", "bucket").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+        F.max("local_session").alias("local_sessions"))
+    by_user = Window.partitionBy("user_id").orderBy("bucket")
+    continues = F.coalesce(F.col("first_t") - F.lag("last_t").over(by_user) <= F.lit(gap),
+                           F.lit(False))
+    buckets = (buckets.withColumn("continues", continues.cast("int"))
+               .withColumn("new_starts", F.col("local_sessions") - F.col("continues")))
+    buckets = buckets.withColumn("offset", F.coalesce(F.sum("new_starts").over(
+        by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = views.join(buckets.select("user_id", "bucket", "continues", "offset"),
+                          ["user_id", "bucket"]).withColumn(
+        "session", F.col("offset") + F.col("local_session") - F.col("continues"))
     return numbered.groupBy("user_id", "session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("views"), F.count_distinct("script_id").alias("listings"),
@@ -122,19 +148,32 @@ def trending_listings(view_events: DataFrame, listings: DataFrame, k: int = 10)
 
 
 def co_viewed_listings(view_events: DataFrame, listings: DataFrame, k: int = 10,
-                       min_common: int = 2) -> DataFrame:
+                       min_common: int = 2, chunk: int = 256) -> DataFrame:
     """For each listing, the ``k`` other listings sharing the most distinct viewers.
 
-    Distinct (user, listing) pairs self-join on the user; pair counts
-    aggregate map-side right after the join, and pairs below ``min_common``
-    are dropped before ranking.  Work grows with the sum over users of their
-    distinct listings squared; adaptive execution splits a heavy user's join
-    partition across tasks.
+    Pairs come from distinct (user, listing) rows joined on the user.  A user's
+    listings are dealt into chunks of about ``chunk`` by hash, and the join key
+    is (user, chunk, partner chunk): every row is copied once per partner
+    chunk of its own user, so a user who viewed everything is spread over
+    many tasks of at most ``chunk`` x ``chunk`` pairs instead of one.  Pair
+    counts aggregate map-side right after the join; pairs below
+    ``min_common`` are dropped before the top-k cut.
     """
     seen = known_views(view_events, listings).select("user_id", "script_id").distinct()
-    other = seen.select("user_id", F.col("script_id").alias("other_script_id"))
-    pairs = (seen.join(other, "user_id").filter(F.col("script_id") != F.col("other_script_id"))
-             .groupBy("script_id", "other_script_id").agg(F.count(F.lit(1)).alias("common_viewers"))
+    degree = seen.groupBy("user_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("chunks"))
+    dealt = (seen.join(degree, "user_id")
+             .withColumn("part", F.pmod(F.xxhash64("script_id"), F.col("chunks")).cast("int"))
+             .withColumn("partners", F.sequence(F.lit(0), F.col("chunks") - 1)))
+    left = dealt.select("user_id", F.col("part").alias("a_part"),
+                        F.explode("partners").alias("b_part"), "script_id")
+    right = dealt.select("user_id", F.explode("partners").alias("a_part"),
+                         F.col("part").alias("b_part"),
+                         F.col("script_id").alias("other_script_id"))
+    pairs = (left.join(right, ["user_id", "a_part", "b_part"])
+             .filter(F.col("script_id") != F.col("other_script_id"))
+             .groupBy("script_id", "other_script_id")
+             .agg(F.count(F.lit(1)).alias("common_viewers"))
              .filter(F.col("common_viewers") >= min_common))
     top = top_per_key(pairs, ["script_id"],
                       [F.col("common_viewers").desc(), F.col("other_script_id").asc()], k)

@@ -55,3 +55,19 @@ def test_billing_rerun_posts_nothing_twice(spark, small_dir, scratch):
     paid = orders.filter(F.col("status") == "paid").select("order_id").distinct().count()
     gateway = first.filter(F.col("payment_type") == "Razorpay").select("order_id").distinct()
     assert paid == gateway.count()
+
+
+def test_sessions_do_not_depend_on_bucket_width(spark, small_dir):
+    from conftest import assert_same_rows
+    views = read_table(spark, small_dir, "view_events")
+    for minutes in (7, 45):
+        assert_same_rows(engagement.view_sessions(views, bucket_minutes=minutes),
+                         engagement.VIEW_SESSIONS_SQL, small_dir)
+
+
+def test_co_views_do_not_depend_on_chunk_size(spark, small_dir):
+    from conftest import assert_same_rows
+    views = read_table(spark, small_dir, "view_events")
+    listings = read_table(spark, small_dir, "listings")
+    assert_same_rows(engagement.co_viewed_listings(views, listings, chunk=3),
+                     engagement.CO_VIEWED_LISTINGS_SQL, small_dir)

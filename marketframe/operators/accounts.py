@@ -127,21 +127,20 @@ def throttle_passcode_requests(requests: DataFrame, app_users: DataFrame,
     accepted = seed
     previous = seed
     for round_no in range(limit):
-        after = open_.join(previous, "email_key").filter(
-            (F.col("t") >= F.col("prev_t") + F.lit(gap))
-            & (_pair("t", "request_id") > _pair("prev_t", "prev_rid"))) if previous is not None \
-            else None
-        if after is not None:
-            after = after.select("email_key", "t", "request_id",
-                                 (F.col("send_index") + 1).alias("send_index"))
+        # Round 1 starts every email without a seed; later rounds, and seeded
+        # emails, continue from the previous accepted send.
+        cands = None
+        if previous is not None:
+            cands = (open_.join(previous, "email_key")
+                     .filter((F.col("t") >= F.col("prev_t") + F.lit(gap))
+                             & (_pair("t", "request_id") > _pair("prev_t", "prev_rid")))
+                     .select("email_key", "t", "request_id",
+                             (F.col("send_index") + 1).alias("send_index")))
         if round_no == 0:
             fresh = open_ if seed is None else open_.join(seed.select("email_key"), "email_key",
                                                           "left_anti")
-            fresh = fresh.select("email_key", "t", "request_id",
-                                 F.lit(1).alias("send_index"))
-            cands = fresh if after is None else fresh.unionByName(after)
-        else:
-            cands = after
+            fresh = fresh.select("email_key", "t", "request_id", F.lit(1).alias("send_index"))
+            cands = fresh if cands is None else fresh.unionByName(cands)
         first = (cands.filter(F.col("send_index") <= limit).groupBy("email_key")
                  .agg(F.min(F.struct("t", "request_id", "send_index")).alias("f"))
                  .select("email_key", F.col("f.t").alias("prev_t"),

@@ -70,7 +70,9 @@ def throttle_passcode_stream(spark: SparkSession, requests: DataFrame, users_pat
         late.write.mode("overwrite").parquet(f"{output}/late/batch_id={batch_id}")
         kept = rows.filter(F.col("delay") <= late_micros).drop("delay").withColumn(
             "day", F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("long"))
-        kept.write.mode("append").partitionBy("day").parquet(f"{output}/pending")
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (kept.repartitionByRange(parts, "day", "request_id").write.mode("append")
+         .partitionBy("day").parquet(f"{output}/pending"))
         pending_schema = kept.schema
         seen = batch.agg(F.max(F.unix_micros("received_at")).alias("max_received"))
         seen.write.mode("overwrite").parquet(f"{output}/progress/batch_id={batch_id}")
@@ -80,7 +82,7 @@ def throttle_passcode_stream(spark: SparkSession, requests: DataFrame, users_pat
                       F.max(F.when(F.col("batch_id") < batch_id, F.col("max_received")))
                       .alias("before"))
                  .first())
-        if marks["bound"] is None:
+        if marks["bound"] is None or marks["bound"] == marks["before"]:
             return
         upper = marks["bound"] - late_micros
         lower = None if marks["before"] is None else marks["before"] - late_micros
@@ -103,7 +105,9 @@ def _decide(spark: SparkSession, output: str, users_path: str, tag: str, lower,
         pending = pending.filter((F.col("day") >= lower // 86_400_000_000) & (t >= F.lit(lower)))
     if upper is not None:
         pending = pending.filter((F.col("day") <= upper // 86_400_000_000) & (t < F.lit(upper)))
-    ready = pending.drop("day").dropDuplicates(["request_id"])
+    # The rounds of the throttle rule read these rows several times; they are
+    # one micro-batch's worth, so they are kept in memory for the decision.
+    ready = pending.drop("day").dropDuplicates(["request_id"]).persist()
     try:
         earlier = spark.read.parquet(f"{output}/sent").filter(
             F.col("batch_id").cast("string") != F.lit(tag))
@@ -115,6 +119,7 @@ def _decide(spark: SparkSession, output: str, users_path: str, tag: str, lower,
     decided = accounts.throttle_passcode_requests(ready, spark.read.parquet(users_path),
                                                   prior=prior)
     decided.write.mode("overwrite").parquet(f"{output}/decided/batch_id={tag}")
+    ready.unpersist()
     stored = spark.read.parquet(f"{output}/decided/batch_id={tag}")
     stored.filter(F.col("outcome") == "sent").write.mode("overwrite").parquet(
         f"{output}/sent/batch_id={tag}")

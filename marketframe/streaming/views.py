@@ -136,7 +136,9 @@ def view_counts_windowed_batches(spark: SparkSession, views: DataFrame, checkpoi
         # Appended by day of the window, so a replayed micro-batch only repeats
         # rows that the distinct counts below ignore, and closing a window
         # reads only the days it can lie in.
-        kept.write.mode("append").partitionBy("window_day").parquet(f"{output}/pending")
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (kept.repartitionByRange(parts, "window_day", "request_id").write.mode("append")
+         .partitionBy("window_day").parquet(f"{output}/pending"))
         seen = batch.agg(F.max(F.unix_micros("received_at")).alias("max_received"))
         seen.write.mode("overwrite").parquet(f"{output}/progress/batch_id={batch_id}")
         marks = (spark.read.parquet(f"{output}/progress")

@@ -307,24 +307,53 @@ def user_watchlists(lists: DataFrame) -> DataFrame:
     return out.select("user_id", "position", "watchlist_id", "watchlist_name", "created_at")
 
 
+# Sort keys of the contents view and the column each one orders by.  The app
+# sorts "latest_price" on the price stored at addition, and "sector" on the
+# sector name, before missing values are blanked.
+CONTENT_SORT_KEYS = {
+    "added_date": "added_date",
+    "latest_price": "added_price",
+    "sector": "sectorname",
+    "company_size": "company_size",
+    "companyname": "companyname",
+    "changed_percentage": "changed_percentage",
+    "price_difference": "price_difference",
+}
+
+
 def watchlist_contents(items: DataFrame, listings: DataFrame, sector: str | None = None,
-                       size: str | None = None) -> DataFrame:
-    """Items of every list joined to current quotes, newest addition first, with totals.
+                       size: str | None = None, sort_by: str = "added_date",
+                       order: str = "desc", page: int = 1,
+                       limit: int | None = None) -> DataFrame:
+    """Items of every list joined to current quotes, with totals, one page per list.
 
     Items whose listing is gone are hidden; missing text shows as '' and
     missing numbers as 0, the stored add price as it is.  Optional filters
-    match the whole ``sectorname`` / ``company_size`` ignoring case.
+    match the whole ``sectorname`` / ``company_size`` ignoring case.  Rows are
+    ordered by ``sort_by`` (NULL first when descending, last when ascending),
+    then ``script_id``; ``total_count`` is the list's row count after the
+    filters.  With a ``limit`` only rows of ``page`` are returned; a limit of
+    0 or None returns every row.
     """
+    if sort_by not in CONTENT_SORT_KEYS:
+        raise ValueError(f"sort_by must be one of {sorted(CONTENT_SORT_KEYS)}")
+    if page < 1:
+        raise ValueError("page starts at 1")
     quotes = listings.select("script_id", "companyname", "sector", "sectorname", "company_size",
-                             "latest_price", "changed_percentage")
+                             "latest_price", "changed_percentage", "price_difference")
     rows = items.join(quotes, "script_id")
     if sector:
         rows = rows.filter(F.col("sectorname").ilike(sector))
     if size:
         rows = rows.filter(F.col("company_size").ilike(size))
+    key = F.col(CONTENT_SORT_KEYS[sort_by])
+    first = key.desc_nulls_first() if order.lower() == "desc" else key.asc_nulls_last()
     counted = rows.withColumn("total_count",
                               F.count(F.lit(1)).over(Window.partitionBy("watchlist_id")))
-    out = numbered(counted, ["watchlist_id"], [F.col("added_date").desc(), F.col("script_id").asc()])
+    out = numbered(counted, ["watchlist_id"], [first, F.col("script_id").asc()])
+    if limit:
+        out = out.filter((F.col("position") > (page - 1) * limit)
+                         & (F.col("position") <= page * limit))
     return out.select(
         "watchlist_id", "position", "script_id",
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("companyname", "sector",
@@ -334,6 +363,24 @@ def watchlist_contents(items: DataFrame, listings: DataFrame, sector: str | None
         F.col("added_price").cast("double").alias("added_price"), "added_date", "total_count")
 
 
+def watchlist_pages(lists: DataFrame, contents: DataFrame, page: int, limit: int) -> DataFrame:
+    """Paging facts per existing list for a contents page.
+
+    An empty list has one page; ``has_next_page`` and ``has_prev_page`` follow
+    the requested page.  Built from the lists, so a list with no row on the
+    page still gets its totals.
+    """
+    totals = contents.groupBy("watchlist_id").agg(F.max("total_count").alias("total_count"))
+    pages = (lists.select("watchlist_id").join(totals, "watchlist_id", "left")
+             .withColumn("total_count", F.coalesce("total_count", F.lit(0)).cast("long"))
+             .withColumn("total_pages", F.when(F.col("total_count") > 0,
+                                               F.ceil(F.col("total_count") / F.lit(limit)))
+                         .otherwise(F.lit(1)).cast("long")))
+    return pages.select("watchlist_id", "total_count", "total_pages",
+                        (F.lit(page) < F.col("total_pages")).alias("has_next_page"),
+                        F.lit(page > 1).alias("has_prev_page"))
+
+
 def watchlist_popularity(items: DataFrame) -> DataFrame:
     """Lists holding each listing and their distinct owners."""
     return items.groupBy("script_id").agg(F.count_distinct("watchlist_id").alias("lists"),

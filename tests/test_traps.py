@@ -271,3 +271,26 @@ def test_app_versions_compare_as_integer_tuples(spark):
     got = [r["update_type"] for r in
            accounts.classify_app_versions(reqs, bounds).orderBy("request_id").collect()]
     assert got == ["ForceUpdate", "NormalUpdate", "None", "invalid"]
+
+
+def test_watchlist_contents_sort_and_pages(spark):
+    listings = table(spark, "listings", [
+        dict(script_id=1, co_code=1, companyname="B", sectorname="IT", latest_price=5),
+        dict(script_id=2, co_code=2, companyname=None, sectorname="it", latest_price=None),
+        dict(script_id=3, co_code=3, companyname="A", sectorname="Banks", latest_price=7)])
+    items = spark.createDataFrame(
+        [(1, 1, 10.0, T0), (1, 2, None, T0 + timedelta(days=1)), (1, 3, 30.0, T0),
+         (2, 9, 1.0, T0)],
+        "watchlist_id long, script_id long, added_price double, added_date timestamp")
+    by_price = watchlists.watchlist_contents(items, listings, sort_by="latest_price",
+                                             order="desc").orderBy("position").collect()
+    assert [r["script_id"] for r in by_price] == [2, 3, 1]
+    assert by_price[0]["companyname"] == "" and by_price[0]["latest_price"] == 0.0
+    it_only = watchlists.watchlist_contents(items, listings, sector="IT").collect()
+    assert sorted(r["script_id"] for r in it_only) == [1, 2]
+    page2 = watchlists.watchlist_contents(items, listings, page=2, limit=2)
+    assert [(r["position"], r["total_count"]) for r in page2.collect()] == [(3, 3)]
+    lists = spark.createDataFrame([(1,), (2,)], "watchlist_id long")
+    pages = {r["watchlist_id"]: (r["total_pages"], r["has_next_page"], r["has_prev_page"])
+             for r in watchlists.watchlist_pages(lists, page2, 2, 2).collect()}
+    assert pages == {1: (2, False, True), 2: (1, False, True)}

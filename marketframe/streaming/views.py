@@ -196,7 +196,7 @@ def emitted_windows(spark: SparkSession, output: str) -> DataFrame:
 VIEW_COUNTS_WINDOWED_SQL = """
 WITH v AS (SELECT DISTINCT request_id, ts, received_at, user_id, script_id FROM view_events
            WHERE epoch_us(received_at) - epoch_us(ts) <= 3600000000)
-SELECT script_id, date_trunc('hour', ts) AS window_start, COUNT(DISTINCT request_id) AS views,
+SELECT script_id, date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, COUNT(DISTINCT request_id) AS views,
        COUNT(DISTINCT user_id) AS viewers
 FROM v GROUP BY 1, 2
 """

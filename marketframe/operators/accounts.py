@@ -496,3 +496,43 @@ SELECT r.request_id, r.user_id,
             ELSE 'patched' END AS outcome
 FROM r LEFT JOIN app_users u ON u.id = r.user_id
 """
+
+# Reference SQL (DuckDB): session stamps from social logins of existing users and
+# logouts.  Passcode logins stamp nothing, so only social logins are resolved.
+SESSION_STAMPS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, ts, endpoint, user_id, email, platform, appversion,
+                  provider_user_id FROM api_requests),
+social AS (
+  SELECT *, lower(platform) AS provider,
+         appversion IS NOT NULL
+         AND list_bool_and(list_transform(string_split(appversion, '.'),
+                                          lambda x: regexp_full_match(x, '[0-9]+'))) AS version_ok
+  FROM r WHERE endpoint = 'social_login'),
+by_email AS (SELECT email, min(id) AS id FROM app_users WHERE email IS NOT NULL GROUP BY 1),
+by_pid AS (SELECT provider, provider_user_id, min(id) AS id FROM app_users
+           WHERE provider_user_id IS NOT NULL GROUP BY 1, 2),
+matched AS (
+  SELECT s.request_id, s.ts, COALESCE(e.id, p.id) AS user_id
+  FROM social s
+  LEFT JOIN by_email e ON e.email = s.email
+  LEFT JOIN by_pid p ON p.provider = s.provider AND p.provider_user_id = s.provider_user_id
+  WHERE s.provider IN ('google', 'apple') AND s.version_ok),
+logins AS (
+  SELECT m.user_id, m.ts, m.request_id, m.ts AS iat, m.ts + INTERVAL 30 DAY AS exp,
+         CAST(NULL AS TIMESTAMPTZ) AS logout_at
+  FROM matched m JOIN app_users u ON u.id = m.user_id
+  WHERE NOT COALESCE(u.is_blocked, false)),
+logouts AS (
+  SELECT user_id, ts, request_id, CAST(NULL AS TIMESTAMPTZ), ts, ts
+  FROM r WHERE endpoint = 'logout' AND user_id IN (SELECT id FROM app_users)),
+ev AS (SELECT * FROM logins UNION ALL SELECT * FROM logouts),
+last AS (
+  SELECT user_id,
+         arg_max(iat, (ts, request_id)) FILTER (WHERE iat IS NOT NULL) AS iat,
+         arg_max(exp, (ts, request_id)) AS exp,
+         arg_max(logout_at, (ts, request_id)) FILTER (WHERE logout_at IS NOT NULL) AS logout_at
+  FROM ev GROUP BY 1)
+SELECT l.user_id AS id, COALESCE(l.iat, u.jwt_iat) AS jwt_iat, COALESCE(l.exp, u.jwt_exp) AS jwt_exp,
+       COALESCE(l.logout_at, u.updated_at) AS updated_at
+FROM last l JOIN app_users u ON u.id = l.user_id
+"""

@@ -541,3 +541,21 @@ SELECT lower(promocode) AS code_key, endpoint,
 FROM vc WHERE promocode IS NOT NULL AND promocode <> ''
 GROUP BY 1, 2, 3
 """
+
+
+def roll_subscriptions_sql(key: str) -> str:
+    return f"""WITH {_payments_cte(key)},
+payers AS (SELECT DISTINCT user_id FROM posted p JOIN plans pl ON pl.id = p.plan_id),
+last AS (SELECT p.user_id, max((p.ts, p.payment_id)) AS last_key
+         FROM posted p JOIN plans pl ON pl.id = p.plan_id GROUP BY 1)
+SELECT s.user_id, s.plan_id, s.plan_type, s.payment_id, s.start_date, s.end_date, s.created_at,
+       CASE WHEN s.user_id IN (SELECT user_id FROM payers) THEN false ELSE s.is_active END
+         AS is_active
+FROM subscriptions s
+UNION ALL
+SELECT p.user_id, p.plan_id, pl.plan_name, p.payment_id,
+       CAST(p.ts AT TIME ZONE 'UTC' AS DATE),
+       CAST(p.ts AT TIME ZONE 'UTC' AS DATE) + pl.duration_days,
+       CAST(CAST(p.ts AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC',
+       (p.ts, p.payment_id) = l.last_key
+FROM posted p JOIN plans pl ON pl.id = p.plan_id JOIN last l ON l.user_id = p.user_id"""

@@ -156,3 +156,9 @@ def test_throttle_timeline(spark):
     got = [r["outcome"] for r in accounts.throttle_passcode_requests(reqs, users)
            .orderBy("request_id").collect()]
     assert got == ["sent", "cooldown", "sent", "sent", "cooldown", "limit"]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_session_stamps_match_reference_sql(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
+    assert_same_rows(jobs.session_stamps(spark, tables), accounts.SESSION_STAMPS_SQL, tables)

@@ -71,3 +71,10 @@ def test_percent_discount_floors_binary_double(spark):
     assert rows[2]["outcome"] == "not_applicable"
     assert rows[3]["outcome"] == "unknown_plan"
     assert (rows[4]["outcome"], rows[4]["final_price"]) == ("quoted", 118)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_roll_subscriptions_match_reference_sql(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
+    assert_same_rows(jobs.roll_subscriptions(spark, tables), billing.roll_subscriptions_sql(KEY),
+                     tables)

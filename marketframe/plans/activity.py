@@ -42,11 +42,18 @@ def endpoint_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         logs.request_outcomes(read_table(spark, tables_dir, "api_requests")))
 
 
-def record_views(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the recent-views table from the whole view log and write it."""
+def record_views(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 previous: str | None = None) -> DataFrame:
+    """Build the recent-views table from the view log and write it as a new snapshot.
+
+    With ``previous`` (the folder of an earlier snapshot) the log's views are
+    merged into it, so a run over only the newest slice of the log gives the
+    same table as a run over the whole log.
+    """
     out = out_dir or run_location(spark, "recent_views")
+    before = spark.read.parquet(previous) if previous else None
     recent = engagement.record_views(_views(spark, tables_dir),
-                                     read_table(spark, tables_dir, "listings"))
+                                     read_table(spark, tables_dir, "listings"), previous=before)
     write_table(recent, out, mode="overwrite")
     return spark.read.parquet(out)
 

@@ -162,3 +162,63 @@ def test_throttle_timeline(spark):
 def test_session_stamps_match_reference_sql(spark, small_dir, odd_dir, which):
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(jobs.session_stamps(spark, tables), accounts.SESSION_STAMPS_SQL, tables)
+
+
+def model_accounts(tables: str) -> dict:
+    """Every stored user after logins, logouts and patches, applied one at a time."""
+    users = _load(tables, "app_users")
+    resolved, _ = model_logins(tables)
+    state = {u.id: {"email": u.email, "phone_number": u.phone_number,
+                    "first_name": u.first_name, "last_name": u.last_name,
+                    "jwt_iat": u.jwt_iat, "jwt_exp": u.jwt_exp, "updated_at": u.updated_at}
+             for u in users.itertuples(index=False)}
+    blocked = {u.id for u in users.itertuples(index=False) if u.is_blocked is True}
+    fields = ("email", "phone_number", "first_name", "last_name")
+    for r in _requests(tables, "social_login", "logout", "update_user_profile"):
+        if r.endpoint == "social_login":
+            outcome, uid = resolved.get(r.request_id, (None, None))
+            if outcome == "existing":
+                state[uid]["jwt_iat"] = r.ts
+                state[uid]["jwt_exp"] = r.ts + timedelta(days=30)
+        elif r.endpoint == "logout":
+            if not _isnull(r.user_id) and int(r.user_id) in state:
+                state[int(r.user_id)]["jwt_exp"] = r.ts
+                state[int(r.user_id)]["updated_at"] = r.ts
+        else:
+            uid = None if _isnull(r.user_id) else int(r.user_id)
+            if uid in state and uid not in blocked and any(
+                    not _isnull(getattr(r, f)) for f in fields):
+                for f in fields:
+                    if not _isnull(getattr(r, f)):
+                        state[uid][f] = getattr(r, f)
+                state[uid]["updated_at"] = r.ts
+    return state
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_account_sync_matches_replay(spark, small_dir, odd_dir, scratch, which):
+    tables = small_dir if which == "small" else odd_dir
+    want = model_accounts(tables)
+    got = {r["id"]: r for r in jobs.account_sync(spark, tables, f"{scratch}/accounts-{which}")
+           .collect()}
+    assert set(got) == set(want)
+    for uid, row in want.items():
+        for f in ("email", "phone_number", "first_name", "last_name"):
+            assert got[uid][f] == (None if _isnull(row[f]) else row[f]), (uid, f)
+        for f in ("jwt_iat", "jwt_exp", "updated_at"):
+            g = got[uid][f]
+            w = None if _isnull(row[f]) else pd.Timestamp(row[f]).tz_convert("UTC")
+            assert (g is None and w is None) or (
+                pd.Timestamp(g).tz_localize("UTC") if pd.Timestamp(g).tzinfo is None
+                else pd.Timestamp(g)) == w, (uid, f, g, w)
+
+
+def test_passcode_audit_is_both_outcome_sets(spark, small_dir, scratch):
+    sends, attempts = model_passcodes(small_dir)
+    got = {r["request_id"]: (r["endpoint"], r["outcome"])
+           for r in jobs.passcode_audit(spark, small_dir, f"{scratch}/passcodes").collect()}
+    want = {k: ("generate_otp", v) for k, v in sends.items()}
+    want.update({k: ("verify_otp", v) for k, v in attempts.items()})
+    assert got == want
+    state = spark.read.parquet(f"{scratch}/passcodes/passcodes")
+    assert state.agg({"send_count": "max"}).first()[0] <= 3

@@ -146,3 +146,36 @@ def test_job_writes_and_returns_items(spark, small_dir, scratch):
     history = spark.read.parquet(f"{out}/history")
     assert set(r["action"] for r in history.select("action").distinct().collect()) <= {
         "added", "removed"}
+
+
+def test_views_over_the_final_state(spark, small_dir):
+    _, want_items, want_lists = model(small_dir)
+    requests = distinct_requests(read_table(spark, small_dir, "api_requests"))
+    listings = read_table(spark, small_dir, "listings")
+    result = watchlists.replay(requests, listings,
+                               accounts.free_users(read_table(spark, small_dir, "subscriptions")))
+    lists = watchlists.user_watchlists(result["lists"]).collect()
+    assert {r["watchlist_id"] for r in lists} == set(want_lists)
+    for r in lists:
+        assert r["watchlist_name"] == want_lists[r["watchlist_id"]]["name"]
+    per_user: dict = {}
+    for r in lists:
+        per_user.setdefault(r["user_id"], []).append((r["position"], r["created_at"],
+                                                      r["watchlist_id"]))
+    for rows in per_user.values():
+        rows.sort()
+        assert [p for p, _, _ in rows] == list(range(1, len(rows) + 1))
+        assert all((a[1], -a[2]) >= (b[1], -b[2]) for a, b in zip(rows, rows[1:]))
+    popularity = {r["script_id"]: (r["lists"], r["users"])
+                  for r in watchlists.watchlist_popularity(result["items"]).collect()}
+    expect: dict = {}
+    for w, s, u, _, _ in want_items:
+        expect.setdefault(s, (set(), set()))
+        expect[s][0].add(w)
+        expect[s][1].add(u)
+    assert popularity == {s: (len(ws), len(us)) for s, (ws, us) in expect.items()}
+    flags = jobs.flag_watchlisted(spark, small_dir)
+    held = {(w, s) for w, s, _, _, _ in want_items}
+    rows = flags.collect()
+    assert len(rows) == 20 * len(want_lists)
+    assert all(r["watchlist_status"] == ((r["watchlist_id"], r["script_id"]) in held) for r in rows)

@@ -536,3 +536,126 @@ SELECT l.user_id AS id, COALESCE(l.iat, u.jwt_iat) AS jwt_iat, COALESCE(l.exp, u
        COALESCE(l.logout_at, u.updated_at) AS updated_at
 FROM last l JOIN app_users u ON u.id = l.user_id
 """
+
+# Reference SQL (DuckDB): passcode sends in three rounds of "first send at least
+# 60 s after the previous accepted one", then each send's outcome.
+_PASSCODE_SENDS_TEMPLATE = r"""
+r AS (SELECT DISTINCT request_id, endpoint, ts, received_at, email, otp FROM api_requests),
+sends AS (SELECT request_id, ts, epoch_us(ts) AS t, lower(email) AS email_key, otp AS code
+          FROM r WHERE endpoint = 'generate_otp' {timely}),
+blocked AS (SELECT DISTINCT email AS email_key FROM app_users WHERE is_blocked AND email IS NOT NULL),
+open AS (SELECT * FROM sends WHERE email_key IS NOT NULL
+         AND email_key NOT IN (SELECT email_key FROM blocked)),
+a1 AS (SELECT email_key, t, request_id FROM (
+         SELECT *, row_number() OVER (PARTITION BY email_key ORDER BY t, request_id) AS rn FROM open)
+       WHERE rn = 1),
+a2 AS (SELECT email_key, t, request_id FROM (
+         SELECT o.*, row_number() OVER (PARTITION BY o.email_key ORDER BY o.t, o.request_id) AS rn
+         FROM open o JOIN a1 p ON p.email_key = o.email_key
+         WHERE o.t >= p.t + 60000000 AND (o.t, o.request_id) > (p.t, p.request_id)) WHERE rn = 1),
+a3 AS (SELECT email_key, t, request_id FROM (
+         SELECT o.*, row_number() OVER (PARTITION BY o.email_key ORDER BY o.t, o.request_id) AS rn
+         FROM open o JOIN a2 p ON p.email_key = o.email_key
+         WHERE o.t >= p.t + 60000000 AND (o.t, o.request_id) > (p.t, p.request_id)) WHERE rn = 1),
+acc AS (SELECT * FROM a1 UNION ALL SELECT * FROM a2 UNION ALL SELECT * FROM a3),
+latest AS (
+  SELECT o.request_id, o.t, a.t AS acc_t, a.request_id AS acc_rid,
+         row_number() OVER (PARTITION BY o.request_id ORDER BY a.t DESC, a.request_id DESC) AS rn
+  FROM open o JOIN acc a ON a.email_key = o.email_key AND (a.t, a.request_id) <= (o.t, o.request_id)),
+decided AS (
+  SELECT s.request_id, s.ts, s.t, s.email_key, s.code,
+         CASE WHEN s.email_key IS NULL THEN 'invalid'
+              WHEN s.email_key IN (SELECT email_key FROM blocked) THEN 'blocked'
+              WHEN l.acc_rid = s.request_id THEN 'sent'
+              WHEN s.t - l.acc_t < 60000000 THEN 'cooldown'
+              ELSE 'limit' END AS outcome
+  FROM sends s LEFT JOIN latest l ON l.request_id = s.request_id AND l.rn = 1)"""
+_PASSCODE_SENDS_SQL = _PASSCODE_SENDS_TEMPLATE.replace("{timely}", "")
+
+THROTTLE_PASSCODE_REQUESTS_SQL = f"""
+WITH {_PASSCODE_SENDS_SQL}
+SELECT request_id, email_key, outcome,
+       CASE WHEN outcome = 'sent' THEN ts + INTERVAL 5 MINUTE END AS expires_at
+FROM decided
+"""
+
+_PASSCODE_ATTEMPTS_SQL = _PASSCODE_SENDS_SQL + r""",
+att AS (SELECT request_id, ts, epoch_us(ts) AS t, lower(email) AS email_key, otp
+        FROM r WHERE endpoint = 'verify_otp'),
+sent AS (SELECT request_id AS send_rid, t AS send_t, email_key, code,
+                ts + INTERVAL 5 MINUTE AS expires_at
+         FROM decided WHERE outcome = 'sent'),
+prior AS (
+  SELECT a.request_id, a.t, a.ts, a.otp, s.send_rid, s.code, s.expires_at,
+         row_number() OVER (PARTITION BY a.request_id ORDER BY s.send_t DESC, s.send_rid DESC) AS rn
+  FROM att a JOIN sent s ON s.email_key = a.email_key
+   AND (s.send_t, s.send_rid) < (a.t, a.request_id)),
+cands AS (
+  SELECT *, row_number() OVER (PARTITION BY send_rid ORDER BY t, request_id) AS k
+  FROM prior
+  WHERE rn = 1 AND regexp_replace(otp, '^\s+|\s+$', '', 'g') = code AND ts < expires_at),
+attempts AS (
+  SELECT a.request_id, a.email_key,
+         CASE WHEN c.request_id IS NOT NULL THEN 'pass' ELSE 'fail' END AS outcome
+  FROM att a LEFT JOIN cands c ON c.request_id = a.request_id AND c.k = 1)"""
+
+AUDIT_PASSCODE_ATTEMPTS_SQL = f"""
+WITH {_PASSCODE_ATTEMPTS_SQL}
+SELECT request_id, email_key, outcome FROM attempts
+"""
+
+PASSCODE_AUDIT_SQL = f"""
+WITH {_PASSCODE_ATTEMPTS_SQL}
+SELECT request_id, 'generate_otp' AS endpoint, email_key, outcome FROM decided
+UNION ALL
+SELECT request_id, 'verify_otp', email_key, outcome FROM attempts
+"""
+
+RESOLVE_IDENTITIES_SQL = f"""
+WITH {_PASSCODE_ATTEMPTS_SQL},
+logins AS (
+  SELECT request_id, endpoint, email, lower(platform) AS provider, appversion, provider_user_id
+  FROM (SELECT DISTINCT request_id, endpoint, email, platform, appversion, provider_user_id
+        FROM api_requests) q
+  WHERE endpoint = 'social_login'
+     OR (endpoint = 'verify_otp'
+         AND request_id IN (SELECT request_id FROM attempts WHERE outcome = 'pass'))),
+by_email AS (SELECT email, min(id) AS id FROM app_users WHERE email IS NOT NULL GROUP BY 1),
+by_pid AS (SELECT provider, provider_user_id, min(id) AS id FROM app_users
+           WHERE provider_user_id IS NOT NULL GROUP BY 1, 2),
+matched AS (
+  SELECT l.*,
+         CASE WHEN l.endpoint = 'social_login' THEN COALESCE(e.id, p.id) ELSE pe.id END AS match_id,
+         l.appversion IS NOT NULL
+         AND list_bool_and(list_transform(string_split(l.appversion, '.'),
+                                          lambda x: regexp_full_match(x, '[0-9]+'))) AS version_ok
+  FROM logins l
+  LEFT JOIN by_email e ON l.endpoint = 'social_login' AND e.email = l.email
+  LEFT JOIN by_pid p ON l.endpoint = 'social_login' AND p.provider = l.provider
+                    AND p.provider_user_id = l.provider_user_id
+  LEFT JOIN by_email pe ON l.endpoint = 'verify_otp' AND pe.email = lower(l.email)),
+o AS (
+  SELECT m.request_id, m.endpoint, m.match_id,
+         CASE WHEN m.endpoint = 'social_login' AND COALESCE(m.provider NOT IN ('google', 'apple'), true)
+                THEN 'unsupported_platform'
+              WHEN m.endpoint = 'social_login' AND NOT m.version_ok THEN 'bad_version'
+              WHEN m.match_id IS NULL THEN 'new'
+              WHEN u.is_blocked THEN 'blocked'
+              ELSE 'existing' END AS outcome
+  FROM matched m LEFT JOIN app_users u ON u.id = m.match_id)
+SELECT request_id, endpoint, outcome,
+       CASE WHEN outcome IN ('existing', 'blocked') THEN match_id END AS user_id
+FROM o
+"""
+
+# Reference SQL (DuckDB): the passcode stream is the batch rule over sends that
+# arrive within ten minutes of their event time; later ones are late.
+THROTTLE_PASSCODE_STREAM_SQL = "WITH " + _PASSCODE_SENDS_TEMPLATE.replace(
+    "{timely}", "AND epoch_us(received_at) - epoch_us(ts) <= 600000000") + """
+SELECT request_id, email_key, outcome,
+       CASE WHEN outcome = 'sent' THEN ts + INTERVAL 5 MINUTE END AS expires_at
+FROM decided
+UNION ALL
+SELECT request_id, lower(email), 'late', CAST(NULL AS TIMESTAMPTZ) FROM r
+WHERE endpoint = 'generate_otp' AND epoch_us(received_at) - epoch_us(ts) > 600000000
+"""

@@ -222,3 +222,20 @@ def test_passcode_audit_is_both_outcome_sets(spark, small_dir, scratch):
     assert got == want
     state = spark.read.parquet(f"{scratch}/passcodes/passcodes")
     assert state.agg({"send_count": "max"}).first()[0] <= 3
+
+
+PASSCODE_SQL_CASES = {
+    "throttle_passcode_requests": (jobs.throttle_passcode_requests,
+                                   accounts.THROTTLE_PASSCODE_REQUESTS_SQL),
+    "audit_passcode_attempts": (jobs.audit_passcode_attempts, accounts.AUDIT_PASSCODE_ATTEMPTS_SQL),
+    "resolve_identities": (jobs.resolve_identities, accounts.RESOLVE_IDENTITIES_SQL),
+    "passcode_audit": (jobs.passcode_audit, accounts.PASSCODE_AUDIT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PASSCODE_SQL_CASES))
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_passcode_jobs_match_reference_sql(spark, small_dir, odd_dir, name, which):
+    job, sql = PASSCODE_SQL_CASES[name]
+    tables = small_dir if which == "small" else odd_dir
+    assert_same_rows(job(spark, tables), sql, tables)

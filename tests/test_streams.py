@@ -128,3 +128,9 @@ def test_passcode_stream_equals_batch_on_timely_rows(spark, small_dir, scratch):
     want.update({r["request_id"]: "late" for r in requests.filter(
         late & (F.col("endpoint") == accounts.PASSCODE_SEND)).collect()})
     assert got == want
+
+
+def test_passcode_stream_job_matches_reference_sql(spark, small_dir):
+    from marketframe.plans import streams
+    assert_same_rows(streams.throttle_passcode_stream(spark, small_dir),
+                     accounts.THROTTLE_PASSCODE_STREAM_SQL, small_dir)

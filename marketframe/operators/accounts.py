@@ -659,3 +659,40 @@ UNION ALL
 SELECT request_id, lower(email), 'late', CAST(NULL AS TIMESTAMPTZ) FROM r
 WHERE endpoint = 'generate_otp' AND epoch_us(received_at) - epoch_us(ts) > 600000000
 """
+
+# Reference SQL (DuckDB): every stored user after logins, logouts and accepted
+# profile patches; each field takes its value from the last request that sets it.
+ACCOUNT_SYNC_SQL = SESSION_STAMPS_SQL.split("ev AS (")[0] + """
+patches AS (
+  SELECT p.request_id, p.ts, p.user_id, p.email, p.phone_number, p.first_name, p.last_name
+  FROM (SELECT DISTINCT request_id, ts, endpoint, user_id, email, phone_number, first_name,
+                        last_name FROM api_requests) p
+  JOIN app_users u ON u.id = p.user_id
+  WHERE p.endpoint = 'update_user_profile' AND NOT COALESCE(u.is_blocked, false)
+    AND NOT (p.email IS NULL AND p.phone_number IS NULL AND p.first_name IS NULL
+             AND p.last_name IS NULL)),
+ev AS (
+  SELECT user_id, ts, request_id, iat, exp, logout_at AS touched, CAST(NULL AS VARCHAR) AS email,
+         CAST(NULL AS VARCHAR) AS phone_number, CAST(NULL AS VARCHAR) AS first_name,
+         CAST(NULL AS VARCHAR) AS last_name
+  FROM logins UNION ALL SELECT * , NULL, NULL, NULL, NULL FROM logouts
+  UNION ALL
+  SELECT user_id, ts, request_id, NULL, NULL, ts, email, phone_number, first_name, last_name
+  FROM patches),
+last AS (
+  SELECT user_id,
+         arg_max(iat, (ts, request_id)) FILTER (WHERE iat IS NOT NULL) AS iat,
+         arg_max(exp, (ts, request_id)) FILTER (WHERE exp IS NOT NULL) AS exp,
+         arg_max(touched, (ts, request_id)) FILTER (WHERE touched IS NOT NULL) AS touched,
+         arg_max(email, (ts, request_id)) FILTER (WHERE email IS NOT NULL) AS email,
+         arg_max(phone_number, (ts, request_id)) FILTER (WHERE phone_number IS NOT NULL)
+           AS phone_number,
+         arg_max(first_name, (ts, request_id)) FILTER (WHERE first_name IS NOT NULL) AS first_name,
+         arg_max(last_name, (ts, request_id)) FILTER (WHERE last_name IS NOT NULL) AS last_name
+  FROM ev GROUP BY 1)
+SELECT u.id, COALESCE(l.email, u.email) AS email, COALESCE(l.phone_number, u.phone_number) AS phone_number,
+       COALESCE(l.first_name, u.first_name) AS first_name, COALESCE(l.last_name, u.last_name) AS last_name,
+       COALESCE(l.iat, u.jwt_iat) AS jwt_iat, COALESCE(l.exp, u.jwt_exp) AS jwt_exp,
+       COALESCE(l.touched, u.updated_at) AS updated_at
+FROM app_users u LEFT JOIN last l ON l.user_id = u.id
+"""

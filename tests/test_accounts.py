@@ -239,3 +239,10 @@ def test_passcode_jobs_match_reference_sql(spark, small_dir, odd_dir, name, whic
     job, sql = PASSCODE_SQL_CASES[name]
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_account_sync_matches_reference_sql(spark, small_dir, odd_dir, scratch, which):
+    tables = small_dir if which == "small" else odd_dir
+    assert_same_rows(jobs.account_sync(spark, tables, f"{scratch}/sync-sql-{which}"),
+                     accounts.ACCOUNT_SYNC_SQL, tables)

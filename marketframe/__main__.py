@@ -4,7 +4,7 @@
 
 The job is named by its module path under ``marketframe`` and function name;
 it receives the session and the tables folder, and its result is written as
-parquet to the output path (replacing what is there).  Add ``--csv`` to write
+parquet to the output path, which must not exist yet.  Add ``--csv`` to write
 CSV with a header instead.
 """
 
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"marketframe.{module_name}"), func_name)
     spark = build_session(app_name=f"marketframe-{func_name}")
     result = job(spark, args.tables)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.csv:
         writer.option("header", True).csv(args.output)
     else:

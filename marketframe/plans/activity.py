@@ -54,7 +54,7 @@ def record_views(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     before = spark.read.parquet(previous) if previous else None
     recent = engagement.record_views(_views(spark, tables_dir),
                                      read_table(spark, tables_dir, "listings"), previous=before)
-    write_table(recent, out, mode="overwrite")
+    write_table(recent, out)
     return spark.read.parquet(out)
 
 
@@ -104,9 +104,9 @@ def bookmark_replay(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Replay all bookmark requests; write the bookmark table and one outcome per request."""
     out = out_dir or run_location(spark, "bookmarks")
     outcomes = bookmark_outcomes(spark, tables_dir)
-    write_table(outcomes, f"{out}/outcomes", mode="overwrite")
+    write_table(outcomes, f"{out}/outcomes")
     stored = spark.read.parquet(f"{out}/outcomes")
-    write_table(bookmarks.final_bookmarks(stored), f"{out}/bookmarks", mode="overwrite")
+    write_table(bookmarks.final_bookmarks(stored), f"{out}/bookmarks")
     return spark.read.parquet(f"{out}/bookmarks")
 
 

@@ -100,18 +100,18 @@ def billing_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out = out_dir or run_location(spark, "billing")
     requests, plans, promos = _tables(spark, tables_dir)
     orders = billing.create_payment_orders(requests, plans, promos)
-    write_table(orders, f"{out}/order_outcomes", mode="overwrite")
+    write_table(orders, f"{out}/order_outcomes")
     orders = spark.read.parquet(f"{out}/order_outcomes")
     reconciled = billing.reconcile_payments(requests, orders, gateway_key(spark))
     before = spark.read.parquet(transactions_before) if transactions_before else None
     posted = billing.post_transactions(
         billing.payment_candidates(requests, reconciled, plans, promos), before)
-    write_table(posted, f"{out}/transactions", mode="overwrite")
+    write_table(posted, f"{out}/transactions")
     posted = spark.read.parquet(f"{out}/transactions")
-    write_table(billing.mark_orders_paid(orders, posted), f"{out}/orders", mode="overwrite")
+    write_table(billing.mark_orders_paid(orders, posted), f"{out}/orders")
     write_table(billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"), posted,
-                                           plans), f"{out}/subscriptions", mode="overwrite")
+                                           plans), f"{out}/subscriptions")
     outcomes = (orders.select("request_id", "outcome")
                 .unionByName(reconciled.select("request_id", "outcome")))
-    write_table(outcomes, f"{out}/outcomes", mode="overwrite")
+    write_table(outcomes, f"{out}/outcomes")
     return posted.select(*billing.TRANSACTION_COLUMNS)

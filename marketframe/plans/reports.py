@@ -29,9 +29,8 @@ def market_snapshot_load(spark: SparkSession, tables_dir: str,
     for name in REFERENCE_TABLES:
         table = read_table(spark, tables_dir, name)
         key = table.columns[0]
-        write_table(table.filter(F.col(key).isNotNull()), f"{out}/{name}", mode="overwrite")
-        write_table(table.filter(F.col(key).isNull()), f"{out}/quarantine/{name}",
-                    mode="overwrite")
+        write_table(table.filter(F.col(key).isNotNull()), f"{out}/{name}")
+        write_table(table.filter(F.col(key).isNull()), f"{out}/quarantine/{name}")
         counts.append(reports.snapshot_counts(name, table, spark.read.parquet(f"{out}/{name}")))
     return reduce(DataFrame.unionByName, counts)
 

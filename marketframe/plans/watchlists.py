@@ -24,16 +24,16 @@ def watchlist_replay(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or run_location(spark, "watchlists")
 
     def stored(name: str, df: DataFrame) -> DataFrame:
-        write_table(df, f"{out}/{name}", mode="overwrite")
+        write_table(df, f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
     requests = distinct_requests(read_table(spark, tables_dir, "api_requests"))
     result = watchlists.replay(requests, read_table(spark, tables_dir, "listings"),
                                accounts.free_users(read_table(spark, tables_dir, "subscriptions")),
                                materialize=stored)
-    write_table(result["lists"], f"{out}/lists", mode="overwrite")
-    write_table(result["items"], f"{out}/items", mode="overwrite")
-    write_table(result["history"], f"{out}/history", mode="overwrite")
+    write_table(result["lists"], f"{out}/lists")
+    write_table(result["items"], f"{out}/items")
+    write_table(result["history"], f"{out}/history")
     return spark.read.parquet(f"{out}/items")
 
 

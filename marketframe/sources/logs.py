@@ -113,11 +113,12 @@ def request_outcomes(api_requests: DataFrame) -> DataFrame:
 def write_api_requests(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Write valid requests split by endpoint and quarantine the rest with their reason.
 
-    Overwrites both folders, so a rerun over the same log writes the same output.
+    Both folders must be new; a rerun over the same log into new folders
+    writes the same output.
     """
-    write_table(checked.filter("valid").drop("valid", "reason"), valid_path, mode="overwrite",
+    write_table(checked.filter("valid").drop("valid", "reason"), valid_path,
                 partition_by=["endpoint"])
-    write_table(checked.filter(~F.col("valid")), quarantine_path, mode="overwrite")
+    write_table(checked.filter(~F.col("valid")), quarantine_path)
 
 
 def endpoint_daily_outcomes(checked: DataFrame) -> DataFrame:

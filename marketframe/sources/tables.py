@@ -165,6 +165,27 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.save(path)
 
 
+def completed(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write (its ``_SUCCESS`` marker) is already at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``path`` unless a finished write is already there.
+
+    Stream sinks write one folder per micro-batch.  A micro-batch replayed
+    after a failure produces the same rows, so when its folder is complete it
+    is left as it is; when an earlier attempt died before committing, only its
+    hidden temporary files are there and the rows are appended beside them.
+    Nothing is deleted.
+    """
+    if not completed(df.sparkSession, path):
+        write_table(df, path, mode="append", partition_by=partition_by)
+
+
 def distinct_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
     """Count redelivered copies once: rows sharing ``key`` are identical copies.
 

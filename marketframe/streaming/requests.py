@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import accounts
 from marketframe.operators.engagement import blocked_user_ids
+from marketframe.sources.tables import write_once
 
 REDELIVERY_WINDOW = "1 hour"
 
@@ -36,7 +37,7 @@ def drop_blocked_requests_stream(spark: SparkSession, requests: DataFrame, users
         blocked = blocked_user_ids(spark.read.parquet(users_path))
         passed = batch.join(blocked, "user_id", "left_anti").select(
             "request_id", "ts", "user_id", "endpoint")
-        passed.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        write_once(passed, f"{output}/batch_id={batch_id}")
 
     writer = (distinct_stream(requests).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))
@@ -67,7 +68,7 @@ def throttle_passcode_stream(spark: SparkSession, requests: DataFrame, users_pat
         late = rows.filter(F.col("delay") > late_micros).select(
             "request_id", "ts", F.lower("email").alias("email_key"), F.lit("late").alias("outcome"),
             F.lit(None).cast("timestamp").alias("expires_at"))
-        late.write.mode("overwrite").parquet(f"{output}/late/batch_id={batch_id}")
+        write_once(late, f"{output}/late/batch_id={batch_id}")
         kept = rows.filter(F.col("delay") <= late_micros).drop("delay").withColumn(
             "day", F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("long"))
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,7 +76,7 @@ def throttle_passcode_stream(spark: SparkSession, requests: DataFrame, users_pat
          .partitionBy("day").parquet(f"{output}/pending"))
         pending_schema = kept.schema
         seen = batch.agg(F.max(F.unix_micros("received_at")).alias("max_received"))
-        seen.write.mode("overwrite").parquet(f"{output}/progress/batch_id={batch_id}")
+        write_once(seen, f"{output}/progress/batch_id={batch_id}")
         marks = (spark.read.parquet(f"{output}/progress")
                  .agg(F.max(F.when(F.col("batch_id") <= batch_id, F.col("max_received")))
                       .alias("bound"),
@@ -118,11 +119,10 @@ def _decide(spark: SparkSession, output: str, users_path: str, tag: str, lower,
         prior = None
     decided = accounts.throttle_passcode_requests(ready, spark.read.parquet(users_path),
                                                   prior=prior)
-    decided.write.mode("overwrite").parquet(f"{output}/decided/batch_id={tag}")
+    write_once(decided, f"{output}/decided/batch_id={tag}")
     ready.unpersist()
     stored = spark.read.parquet(f"{output}/decided/batch_id={tag}")
-    stored.filter(F.col("outcome") == "sent").write.mode("overwrite").parquet(
-        f"{output}/sent/batch_id={tag}")
+    write_once(stored.filter(F.col("outcome") == "sent"), f"{output}/sent/batch_id={tag}")
 
 
 def flush_passcode_sends(spark: SparkSession, output: str, users_path: str,

@@ -2,9 +2,9 @@
 
 Sources are folders (or globs) of parquet files read with the declared
 schema; progress is kept in a checkpoint folder, so a stopped query restarts
-where it left off.  Sinks write one folder per micro-batch id and overwrite
-it, so a micro-batch replayed after a failure replaces its own output and
-nothing is written twice.
+where it left off.  Sinks write one folder per micro-batch id once: a
+micro-batch replayed after a failure finds its finished folder and writes
+nothing again, so no output is lost or repeated and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
 from marketframe.operators.engagement import RECENT_VIEWS
-from marketframe.sources.tables import TABLE_SCHEMAS, table_path
+from marketframe.sources.tables import TABLE_SCHEMAS, table_path, write_once
 
 
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -84,8 +84,7 @@ def recent_views_changes(views: DataFrame, listings: DataFrame, n: int = RECENT_
 
 def _per_batch_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{output}/batch_id={batch_id}"))
+        write_once(batch, f"{output}/batch_id={batch_id}")
     return write
 
 
@@ -128,7 +127,7 @@ def view_counts_windowed_batches(spark: SparkSession, views: DataFrame, checkpoi
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("delay", F.unix_micros("received_at") - F.unix_micros("ts"))
         late = rows.filter(F.col("delay") > late_micros).drop("delay")
-        late.write.mode("overwrite").parquet(f"{output}/late/batch_id={batch_id}")
+        write_once(late, f"{output}/late/batch_id={batch_id}")
         window_key = F.floor(F.unix_micros("ts") / win_micros).cast("long") * win_micros
         kept = (rows.filter(F.col("delay") <= late_micros)
                 .select("request_id", "script_id", "user_id", window_key.alias("window_key"))
@@ -140,7 +139,7 @@ def view_counts_windowed_batches(spark: SparkSession, views: DataFrame, checkpoi
         (kept.repartitionByRange(parts, "window_day", "request_id").write.mode("append")
          .partitionBy("window_day").parquet(f"{output}/pending"))
         seen = batch.agg(F.max(F.unix_micros("received_at")).alias("max_received"))
-        seen.write.mode("overwrite").parquet(f"{output}/progress/batch_id={batch_id}")
+        write_once(seen, f"{output}/progress/batch_id={batch_id}")
         marks = (spark.read.parquet(f"{output}/progress")
                  .agg(F.max(F.when(F.col("batch_id") <= batch_id, F.col("max_received"))).alias("bound"),
                       F.max(F.when(F.col("batch_id") < batch_id, F.col("max_received"))).alias("before"))
@@ -165,7 +164,7 @@ def _emit_windows(spark: SparkSession, output: str, batch_id, before, bound, lat
     if before is not None:
         ready = ready.filter((closes > F.lit(before))
                              & (F.col("window_day") >= F.lit((before - span) // _DAY)))
-    _window_counts(ready).write.mode("overwrite").parquet(f"{output}/windows/emit={batch_id}")
+    write_once(_window_counts(ready), f"{output}/windows/emit={batch_id}")
 
 
 def _window_counts(rows: DataFrame) -> DataFrame:
@@ -184,7 +183,7 @@ def flush_view_windows(spark: SparkSession, output: str, late_after_minutes: int
     span = (window_minutes + late_after_minutes) * 60 * 1_000_000
     rest = spark.read.parquet(f"{output}/pending").filter(
         (closes > F.lit(last)) & (F.col("window_day") >= F.lit((last - span) // _DAY)))
-    _window_counts(rest).write.mode("overwrite").parquet(f"{output}/windows/emit=final")
+    write_once(_window_counts(rest), f"{output}/windows/emit=final")
 
 
 def emitted_windows(spark: SparkSession, output: str) -> DataFrame:

@@ -68,3 +68,32 @@ def test_monthly_states_match_brute_force(spark, small_dir, odd_dir, which):
            for r in reports.subscription_state_monthly(
                read_table(spark, tables, "subscriptions")).collect()}
     assert got == want
+
+
+def test_funnel_steps_match_model_and_billing_sql(spark, small_dir):
+    from test_watchlists import model
+
+    from marketframe.operators import billing
+    from marketframe.plans.billing import SAMPLE_GATEWAY_KEY
+
+    outcomes, _, _ = model(small_dir)
+    reqs = pq.read_table(f"{small_dir}/api_requests.parquet").to_pandas().drop_duplicates(
+        "request_id").set_index("request_id")
+    adders = {int(reqs.loc[rid, "user_id"]) for rid, (o, _) in outcomes.items() if o == "added"}
+    con = duck(small_dir)
+    orderers = {r[0] for r in con.execute(
+        f"SELECT DISTINCT user_id FROM ({billing.CREATE_PAYMENT_ORDERS_SQL}) WHERE outcome = 'created'"
+    ).fetchall()}
+    payers = {r[0] for r in con.execute(
+        f"SELECT DISTINCT user_id FROM ({billing.post_transactions_sql(SAMPLE_GATEWAY_KEY)})"
+    ).fetchall()}
+    users = pq.read_table(f"{small_dir}/app_users.parquet").to_pandas()
+    users["cohort"] = users["created_at"].dt.tz_convert("UTC").dt.tz_localize(None) \
+        .dt.to_period("M").dt.start_time.dt.date
+    want = {}
+    for cohort, g in users.groupby("cohort"):
+        ids = set(g["id"])
+        want[cohort] = (len(ids & adders), len(ids & orderers), len(ids & payers))
+    got = {r["cohort"]: (r["adders"], r["orderers"], r["payers"])
+           for r in jobs.conversion_funnel(spark, small_dir).collect()}
+    assert got == want

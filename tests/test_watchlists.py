@@ -179,3 +179,20 @@ def test_views_over_the_final_state(spark, small_dir):
     rows = flags.collect()
     assert len(rows) == 20 * len(want_lists)
     assert all(r["watchlist_status"] == ((r["watchlist_id"], r["script_id"]) in held) for r in rows)
+
+
+def test_contents_match_model_items(spark, small_dir):
+    _, want_items, _ = model(small_dir)
+    listings = _load(small_dir, "listings").set_index("script_id")
+    got = jobs.watchlist_contents(spark, small_dir).collect()
+    kept = [(w, s, t) for w, s, _, _, t in want_items if s in listings.index]
+    assert len(got) == len(kept)
+    by_list: dict = {}
+    for w, s, t in kept:
+        by_list.setdefault(w, []).append((-pd.Timestamp(t).value, s))
+    for r in got:
+        order = sorted(by_list[r["watchlist_id"]])
+        assert r["total_count"] == len(order)
+        assert order[r["position"] - 1][1] == r["script_id"]
+        name = listings.loc[r["script_id"], "companyname"]
+        assert r["companyname"] == ("" if name is None else name)

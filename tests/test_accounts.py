@@ -147,6 +147,7 @@ def test_throttle_timeline(spark):
     from datetime import datetime, timezone
 
     from marketframe.operators import accounts
+    # Made-up sends from one address, and one blocked user.
     t0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
     rows = [(i + 1, "generate_otp", t0 + timedelta(seconds=s), "A@x.io", f"{i:06d}")
             for i, s in enumerate([0, 59, 60, 120, 150, 180])]

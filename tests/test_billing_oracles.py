@@ -38,6 +38,7 @@ def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
 
 
 def test_hmac_matches_python(spark):
+    # Made-up messages signed with the sample key.
     msgs = ["order_1|pay_1", "", "ünïcode|ids", "x" * 300]
     df = spark.createDataFrame([(m,) for m in msgs], "m string")
     got = [r[0] for r in df.select(hmac_sha256_hex(KEY, F.col("m"))).collect()]
@@ -46,8 +47,9 @@ def test_hmac_matches_python(spark):
 
 
 def test_percent_discount_floors_binary_double(spark):
-    # 29% of 100: 29/100*100 is 28.999999999999996 in binary doubles, so the
-    # shown discount is 28 and the final price 83.
+    # Made-up plan, promo and quote rows.  29% of 100: 29/100*100 is
+    # 28.999999999999996 in binary doubles, so the shown discount is 28 and
+    # the final price 83.
     plans = spark.createDataFrame(
         [(1, "ANNUAL", 100.0, 365)], "id long, plan_name string, price_before_tax double, "
         "duration_days int").withColumn("price_before_tax", F.col("price_before_tax").cast(

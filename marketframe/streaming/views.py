@@ -42,18 +42,21 @@ _RECENT_STATE = T.StructType([T.StructField("script_ids", T.ArrayType(T.LongType
                               T.StructField("viewed_at", T.ArrayType(T.LongType()))])
 _RECENT_OUT = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("script_id", T.LongType()),
-    T.StructField("viewed_at", T.TimestampType()), T.StructField("position", T.IntegerType())])
+    T.StructField("viewed_micros", T.LongType()), T.StructField("position", T.IntegerType())])
 
 
 def _recent_views_update(n: int):
+    """State function: merge a user's new views into their newest ``n`` (listing, time) pairs.
+
+    Times travel as epoch microseconds, so nothing depends on the session time zone.
+    """
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         latest: dict[int, int] = {}
         if state.exists:
             sids, times = state.get
             latest = dict(zip(sids, times))
         for batch in batches:
-            micros = batch["ts"].astype("int64") // 1000
-            for sid, t in zip(batch["script_id"].tolist(), micros.tolist()):
+            for sid, t in zip(batch["script_id"].tolist(), batch["t"].tolist()):
                 if t > latest.get(sid, -(1 << 62)):
                     latest[sid] = t
         kept = sorted(latest.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
@@ -61,7 +64,7 @@ def _recent_views_update(n: int):
         yield pd.DataFrame({
             "user_id": [key[0]] * len(kept),
             "script_id": [s for s, _ in kept],
-            "viewed_at": pd.to_datetime([t for _, t in kept], unit="us"),
+            "viewed_micros": [t for _, t in kept],
             "position": list(range(1, len(kept) + 1)),
         })
     return update
@@ -77,9 +80,12 @@ def recent_views_changes(views: DataFrame, listings: DataFrame, n: int = RECENT_
     """
     known = views.filter(F.col("user_id").isNotNull()).join(
         listings.select("script_id").distinct(), "script_id", "left_semi")
-    return (known.select("user_id", "script_id", "ts").groupBy("user_id")
-            .applyInPandasWithState(_recent_views_update(n), _RECENT_OUT, _RECENT_STATE,
-                                    "update", "NoTimeout"))
+    changes = (known.select("user_id", "script_id", F.unix_micros("ts").alias("t"))
+               .groupBy("user_id")
+               .applyInPandasWithState(_recent_views_update(n), _RECENT_OUT, _RECENT_STATE,
+                                       "update", "NoTimeout"))
+    return changes.select("user_id", "script_id",
+                          F.timestamp_micros("viewed_micros").alias("viewed_at"), "position")
 
 
 def _per_batch_writer(output: str):

@@ -86,3 +86,23 @@ UNION ALL SELECT 'ratios', COUNT(*), COUNT(co_code) FROM ratios
 UNION ALL SELECT 'statements', COUNT(*), COUNT(co_code) FROM statements
 UNION ALL SELECT 'holdings', COUNT(*), COUNT(co_code) FROM holdings
 """
+
+
+def conversion_funnel_sql(key: str) -> str:
+    """Reference SQL (DuckDB) for the sign-up funnel, over the replayed watchlist adds and
+    the priced orders and posted payments."""
+    from marketframe.operators.billing import _payments_cte
+    from marketframe.operators.watchlists import _REPLAY_CTES
+    return f"""WITH {_REPLAY_CTES}, {_payments_cte(key)},
+steps AS (
+  SELECT u.id,
+         CAST(date_trunc('month', u.created_at AT TIME ZONE 'UTC') AS DATE) AS cohort,
+         u.id IN (SELECT user_id FROM view_events WHERE user_id IS NOT NULL) AS viewed,
+         u.id IN (SELECT user_id FROM item_outcomes WHERE outcome = 'added') AS added,
+         u.id IN (SELECT user_id FROM orders WHERE outcome = 'created') AS ordered,
+         u.id IN (SELECT user_id FROM posted) AS paid
+  FROM app_users u)
+SELECT cohort, COUNT(*) AS users, COUNT(*) FILTER (WHERE viewed) AS viewers,
+       COUNT(*) FILTER (WHERE added) AS adders, COUNT(*) FILTER (WHERE ordered) AS orderers,
+       COUNT(*) FILTER (WHERE paid) AS payers
+FROM steps GROUP BY 1"""

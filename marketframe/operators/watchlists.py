@@ -385,3 +385,226 @@ def watchlist_popularity(items: DataFrame) -> DataFrame:
     """Lists holding each listing and their distinct owners."""
     return items.groupBy("script_id").agg(F.count_distinct("watchlist_id").alias("lists"),
                                           F.count_distinct("user_id").alias("users"))
+
+
+# Reference SQL (DuckDB).  The replay is two recursive folds: per user over list
+# requests with a map of current lists (id -> lower-cased name) as state, then
+# per list over item requests with a map of current items (listing -> adding
+# request) as state.  Names are stripped of the same white space as in Spark.
+_NAME_WS = (r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}"
+            r"\x{2029}\x{202F}\x{205F}\x{3000}]")
+_REPLAY_CTES = r"""
+r AS (SELECT DISTINCT request_id, endpoint, ts, user_id, watchlist_id, watchlist_name, new_name,
+                      script_id, script_ids, body_user_id
+      FROM api_requests
+      WHERE endpoint IN ('create_watchlist', 'rename_watchlist', 'delete_watchlist',
+                         'add_stock_to_watchlist', 'delete_stock_from_watchlist',
+                         'delete_stocks_from_watchlist')),
+gov AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+              ORDER BY start_date DESC NULLS LAST, created_at DESC NULLS LAST, plan_id DESC NULLS LAST) AS rn
+    FROM subscriptions WHERE is_active IS NULL OR is_active) WHERE rn = 1),
+free AS (SELECT DISTINCT user_id FROM gov WHERE upper(trim(plan_type)) = 'FREE'),
+le AS (
+  SELECT r.request_id, r.endpoint, r.ts, r.user_id, r.watchlist_id, n.name,
+         r.endpoint = 'delete_watchlist' OR COALESCE(length(n.name) BETWEEN 1 AND 255, false) AS name_ok,
+         lower(n.name) AS name_key,
+         r.user_id IN (SELECT user_id FROM free) AS is_free,
+         row_number() OVER (PARTITION BY r.user_id ORDER BY r.ts, r.request_id) AS k
+  FROM r, LATERAL (SELECT regexp_replace(
+           CASE WHEN r.endpoint = 'create_watchlist' THEN r.watchlist_name
+                WHEN r.endpoint = 'rename_watchlist' THEN r.new_name END,
+           '^WS+|WS+$', '', 'g') AS name) n
+  WHERE r.endpoint IN ('create_watchlist', 'rename_watchlist', 'delete_watchlist')),
+lfold AS (
+  WITH RECURSIVE f(user_id, k, lists, request_id, outcome) AS (
+    SELECT DISTINCT user_id, 0::BIGINT, CAST(MAP {} AS MAP(BIGINT, VARCHAR)), NULL::BIGINT,
+           NULL::VARCHAR
+    FROM le WHERE user_id IS NOT NULL
+    UNION ALL
+    SELECT user_id, k,
+           CASE outcome
+             WHEN 'created' THEN map_concat(lists, MAP([request_id], [name_key]))
+             WHEN 'renamed' THEN map_concat(lists, MAP([watchlist_id], [name_key]))
+             WHEN 'deleted' THEN map_from_entries(
+               list_filter(map_entries(lists), lambda x: x.key <> watchlist_id))
+             ELSE lists END,
+           request_id, outcome
+    FROM (
+      SELECT f.user_id, e.k, f.lists, e.request_id, e.watchlist_id, e.name_key,
+             CASE
+               WHEN NOT e.name_ok THEN 'invalid_name'
+               WHEN e.endpoint = 'create_watchlist' AND e.is_free AND cardinality(f.lists) >= 10
+                 THEN 'over_quota'
+               WHEN e.endpoint <> 'delete_watchlist'
+                    AND list_contains(map_values(f.lists), e.name_key) THEN 'duplicate_name'
+               WHEN e.endpoint = 'create_watchlist' THEN 'created'
+               WHEN NOT COALESCE(list_contains(map_keys(f.lists), e.watchlist_id), false)
+                 THEN 'not_found'
+               WHEN e.endpoint = 'rename_watchlist' THEN 'renamed'
+               ELSE 'deleted' END AS outcome
+      FROM f JOIN le e ON e.user_id = f.user_id AND e.k = f.k + 1))
+  SELECT request_id, outcome FROM f WHERE k > 0),
+list_outcomes AS (
+  SELECT le.request_id, le.endpoint, le.ts, le.user_id, le.watchlist_id, le.name,
+         COALESCE(o.outcome,
+                  CASE WHEN le.endpoint = 'create_watchlist' THEN 'invalid'
+                       WHEN NOT le.name_ok THEN 'invalid_name' ELSE 'not_found' END) AS outcome
+  FROM le LEFT JOIN lfold o ON o.request_id = le.request_id),
+lifetimes AS (
+  SELECT c.request_id AS watchlist_id, c.user_id AS owner, c.ts AS created_at,
+         c.request_id AS created_rid, d.ts AS deleted_at, d.request_id AS deleted_rid,
+         COALESCE((SELECT arg_max(x.name, (x.ts, x.request_id)) FROM list_outcomes x
+                   WHERE x.outcome = 'renamed' AND x.watchlist_id = c.request_id), c.name)
+           AS watchlist_name
+  FROM list_outcomes c
+  LEFT JOIN list_outcomes d ON d.outcome = 'deleted' AND d.watchlist_id = c.request_id
+  WHERE c.outcome = 'created'),
+ie AS (
+  SELECT r.*, l.owner, r.user_id IN (SELECT user_id FROM free) AS is_free,
+         r.script_id IN (SELECT script_id FROM listings) AS listing_exists,
+         CASE
+           WHEN r.endpoint = 'add_stock_to_watchlist'
+                AND (r.watchlist_id IS NULL OR r.script_id IS NULL OR r.watchlist_id = 0
+                     OR r.script_id = 0) THEN 'invalid_id'
+           WHEN r.endpoint = 'delete_stocks_from_watchlist'
+                AND NOT COALESCE(r.body_user_id = r.user_id, false) THEN 'forbidden'
+           WHEN r.endpoint = 'delete_stocks_from_watchlist'
+                AND (r.script_ids IS NULL OR len(r.script_ids) = 0) THEN 'invalid'
+           WHEN NOT COALESCE(l.owner = r.user_id
+                             AND (l.created_at, l.created_rid) < (r.ts, r.request_id)
+                             AND (l.deleted_rid IS NULL
+                                  OR (r.ts, r.request_id) < (l.deleted_at, l.deleted_rid)), false)
+             THEN 'not_found' END AS precheck
+  FROM r LEFT JOIN lifetimes l ON l.watchlist_id = r.watchlist_id
+  WHERE r.endpoint IN ('add_stock_to_watchlist', 'delete_stock_from_watchlist',
+                       'delete_stocks_from_watchlist')),
+ready AS (
+  SELECT *, row_number() OVER (PARTITION BY watchlist_id ORDER BY ts, request_id) AS k
+  FROM ie WHERE precheck IS NULL),
+ifold AS (
+  WITH RECURSIVE g(watchlist_id, k, items, request_id, outcome, removed) AS (
+    SELECT DISTINCT watchlist_id, 0::BIGINT, CAST(MAP {} AS MAP(BIGINT, BIGINT)), NULL::BIGINT,
+           NULL::VARCHAR, CAST([] AS BIGINT[])
+    FROM ready
+    UNION ALL
+    SELECT watchlist_id, k,
+           CASE
+             WHEN outcome = 'added' THEN map_concat(items, MAP([script_id], [request_id]))
+             WHEN outcome = 'removed' THEN map_from_entries(
+               list_filter(map_entries(items), lambda x: NOT list_contains(removed, x.key)))
+             ELSE items END,
+           request_id, outcome, removed
+    FROM (
+      SELECT g.watchlist_id, e.k, g.items, e.request_id, e.script_id,
+             CASE
+               WHEN e.endpoint = 'add_stock_to_watchlist' AND e.is_free
+                    AND cardinality(g.items) >= 20 THEN 'over_quota'
+               WHEN e.endpoint = 'add_stock_to_watchlist' AND NOT e.listing_exists
+                 THEN 'unknown_listing'
+               WHEN e.endpoint = 'add_stock_to_watchlist'
+                    AND list_contains(map_keys(g.items), e.script_id) THEN 'duplicate'
+               WHEN e.endpoint = 'add_stock_to_watchlist' THEN 'added'
+               WHEN e.endpoint = 'delete_stock_from_watchlist'
+                    AND COALESCE(list_contains(map_keys(g.items), e.script_id), false) THEN 'removed'
+               WHEN e.endpoint = 'delete_stock_from_watchlist' THEN 'not_in_list'
+               WHEN len(list_filter(list_distinct(e.script_ids),
+                                    lambda s: list_contains(map_keys(g.items), s))) > 0
+                 THEN 'removed'
+               ELSE 'not_in_list' END AS outcome,
+             CASE
+               WHEN e.endpoint = 'delete_stock_from_watchlist' THEN [e.script_id]
+               WHEN e.endpoint = 'delete_stocks_from_watchlist'
+                 THEN list_filter(list_distinct(e.script_ids),
+                                  lambda s: list_contains(map_keys(g.items), s))
+               ELSE CAST([] AS BIGINT[]) END AS removed
+      FROM g JOIN ready e ON e.watchlist_id = g.watchlist_id AND e.k = g.k + 1))
+  SELECT * FROM g),
+item_outcomes AS (
+  SELECT ie.request_id, ie.endpoint, ie.ts, ie.user_id, ie.watchlist_id, ie.script_id,
+         COALESCE(ie.precheck, f.outcome) AS outcome,
+         CAST(CASE WHEN ie.endpoint = 'delete_stocks_from_watchlist' AND f.outcome = 'removed'
+                   THEN len(f.removed) ELSE 0 END AS INTEGER) AS removed_count
+  FROM ie LEFT JOIN ifold f ON f.request_id = ie.request_id AND f.k > 0),
+final_state AS (
+  SELECT watchlist_id, arg_max(items, k) AS items FROM ifold GROUP BY 1),
+final_items AS (
+  SELECT s.watchlist_id, e.key AS script_id, e.value AS added_rid
+  FROM final_state s, LATERAL (SELECT unnest(map_entries(s.items)) AS e) t(e)),
+lists AS (SELECT watchlist_id, owner AS user_id, watchlist_name, created_at FROM lifetimes
+          WHERE deleted_rid IS NULL),
+items AS (
+  SELECT i.watchlist_id, l.user_id, l.watchlist_name, i.script_id, p.latest_price AS added_price,
+         a.ts AS added_date
+  FROM final_items i JOIN lists l USING (watchlist_id)
+  JOIN r a ON a.request_id = i.added_rid
+  LEFT JOIN listings p ON p.script_id = i.script_id)""".replace("WS", _NAME_WS)
+
+WATCHLIST_REPLAY_SQL = f"""WITH {_REPLAY_CTES}
+SELECT watchlist_id, user_id, watchlist_name, script_id,
+       CAST(added_price AS DECIMAL(18,6)) AS added_price, added_date
+FROM items"""
+
+CREATE_WATCHLISTS_SQL = f"""WITH {_REPLAY_CTES}
+SELECT request_id, user_id, outcome,
+       CASE WHEN outcome = 'created' THEN request_id END AS watchlist_id,
+       CASE WHEN outcome = 'created' THEN name END AS watchlist_name
+FROM list_outcomes WHERE endpoint = 'create_watchlist'"""
+
+RENAME_WATCHLISTS_SQL = f"""WITH {_REPLAY_CTES}
+SELECT request_id, user_id, watchlist_id, outcome
+FROM list_outcomes WHERE endpoint = 'rename_watchlist'"""
+
+DELETE_WATCHLISTS_SQL = f"""WITH {_REPLAY_CTES}
+SELECT request_id, user_id, watchlist_id, outcome
+FROM list_outcomes WHERE endpoint = 'delete_watchlist'"""
+
+ADD_WATCHLIST_ITEMS_SQL = f"""WITH {_REPLAY_CTES}
+SELECT o.request_id, o.user_id, o.watchlist_id, o.script_id, o.outcome,
+       CAST(CASE WHEN o.outcome = 'added' THEN p.latest_price END AS DECIMAL(18,6)) AS added_price
+FROM item_outcomes o LEFT JOIN listings p ON p.script_id = o.script_id
+WHERE o.endpoint = 'add_stock_to_watchlist'"""
+
+REMOVE_WATCHLIST_ITEM_SQL = f"""WITH {_REPLAY_CTES}
+SELECT request_id, user_id, watchlist_id, script_id, outcome
+FROM item_outcomes WHERE endpoint = 'delete_stock_from_watchlist'"""
+
+REMOVE_WATCHLIST_ITEMS_AUDITED_SQL = f"""WITH {_REPLAY_CTES}
+SELECT request_id, user_id, watchlist_id, outcome, removed_count
+FROM item_outcomes WHERE endpoint = 'delete_stocks_from_watchlist'"""
+
+USER_WATCHLISTS_SQL = f"""WITH {_REPLAY_CTES}
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, watchlist_id)
+            AS INTEGER) AS position,
+       watchlist_id, watchlist_name, created_at
+FROM lists"""
+
+WATCHLIST_CONTENTS_SQL = f"""WITH {_REPLAY_CTES}
+SELECT i.watchlist_id,
+       CAST(row_number() OVER (PARTITION BY i.watchlist_id ORDER BY i.added_date DESC, i.script_id)
+            AS INTEGER) AS position,
+       i.script_id, COALESCE(p.companyname, '') AS companyname, COALESCE(p.sector, '') AS sector,
+       COALESCE(p.company_size, '') AS company_size,
+       COALESCE(CAST(p.latest_price AS DOUBLE), 0) AS latest_price,
+       COALESCE(CAST(p.changed_percentage AS DOUBLE), 0) AS changed_percentage,
+       CAST(i.added_price AS DOUBLE) AS added_price, i.added_date,
+       COUNT(*) OVER (PARTITION BY i.watchlist_id) AS total_count
+FROM items i JOIN listings p ON p.script_id = i.script_id"""
+
+WATCHLIST_POPULARITY_SQL = f"""WITH {_REPLAY_CTES}
+SELECT script_id, COUNT(DISTINCT watchlist_id) AS lists, COUNT(DISTINCT user_id) AS users
+FROM items GROUP BY 1"""
+
+FLAG_WATCHLISTED_SQL = f"""WITH {_REPLAY_CTES},
+page AS (
+  SELECT script_id FROM listings
+  WHERE exchange = 'NSE' AND latest_price IS NOT NULL AND latest_price <> 0
+    AND market_cap IS NOT NULL AND market_cap <> 0
+    AND trim(company_size) IS NOT NULL AND trim(company_size) NOT IN ('', '0', '0.0')
+  ORDER BY market_cap DESC, script_id LIMIT 20)
+SELECT l.watchlist_id, p.script_id,
+       EXISTS (SELECT 1 FROM items i WHERE i.watchlist_id = l.watchlist_id
+               AND i.script_id = p.script_id) AS watchlist_status
+FROM lists l, page p"""

@@ -97,3 +97,11 @@ def test_funnel_steps_match_model_and_billing_sql(spark, small_dir):
     got = {r["cohort"]: (r["adders"], r["orderers"], r["payers"])
            for r in jobs.conversion_funnel(spark, small_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_funnel_matches_reference_sql(spark, small_dir, odd_dir, which):
+    from marketframe.plans.billing import SAMPLE_GATEWAY_KEY
+    tables = small_dir if which == "small" else odd_dir
+    assert_same_rows(jobs.conversion_funnel(spark, tables),
+                     reports.conversion_funnel_sql(SAMPLE_GATEWAY_KEY), tables)

@@ -196,3 +196,28 @@ def test_contents_match_model_items(spark, small_dir):
         assert order[r["position"] - 1][1] == r["script_id"]
         name = listings.loc[r["script_id"], "companyname"]
         assert r["companyname"] == ("" if name is None else name)
+
+
+SQL_CASES = {
+    "watchlist_replay": (jobs.watchlist_replay, watchlists.WATCHLIST_REPLAY_SQL),
+    "create_watchlists": (jobs.create_watchlists, watchlists.CREATE_WATCHLISTS_SQL),
+    "rename_watchlists": (jobs.rename_watchlists, watchlists.RENAME_WATCHLISTS_SQL),
+    "delete_watchlists": (jobs.delete_watchlists, watchlists.DELETE_WATCHLISTS_SQL),
+    "add_watchlist_items": (jobs.add_watchlist_items, watchlists.ADD_WATCHLIST_ITEMS_SQL),
+    "remove_watchlist_item": (jobs.remove_watchlist_item, watchlists.REMOVE_WATCHLIST_ITEM_SQL),
+    "remove_watchlist_items_audited": (jobs.remove_watchlist_items_audited,
+                                       watchlists.REMOVE_WATCHLIST_ITEMS_AUDITED_SQL),
+    "user_watchlists": (jobs.user_watchlists, watchlists.USER_WATCHLISTS_SQL),
+    "watchlist_contents": (jobs.watchlist_contents, watchlists.WATCHLIST_CONTENTS_SQL),
+    "watchlist_popularity": (jobs.watchlist_popularity, watchlists.WATCHLIST_POPULARITY_SQL),
+    "flag_watchlisted": (jobs.flag_watchlisted, watchlists.FLAG_WATCHLISTED_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SQL_CASES))
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
+    from conftest import assert_same_rows
+    job, sql = SQL_CASES[name]
+    tables = small_dir if which == "small" else odd_dir
+    assert_same_rows(job(spark, tables), sql, tables)

@@ -696,3 +696,40 @@ SELECT u.id, COALESCE(l.email, u.email) AS email, COALESCE(l.phone_number, u.pho
        COALESCE(l.touched, u.updated_at) AS updated_at
 FROM app_users u LEFT JOIN last l ON l.user_id = u.id
 """
+
+# Reference SQL (DuckDB): new users, by one recursive pass over the logins that
+# match no stored user, in time order, carrying the keys of users created so far.
+PROVISION_USERS_SQL = RESOLVE_IDENTITIES_SQL.rsplit("SELECT request_id, endpoint, outcome,", 1)[0] \
+    + """,
+fresh AS (
+  SELECT o.request_id, q.ts, q.endpoint, q.email, q.platform, q.provider_user_id, q.first_name,
+         q.last_name, q.phone_number,
+         CASE WHEN q.endpoint = 'social_login' THEN q.email ELSE lower(q.email) END AS email_key,
+         CASE WHEN q.endpoint = 'social_login' AND q.provider_user_id IS NOT NULL
+              THEN lower(q.platform) || chr(0) || q.provider_user_id END AS pkey,
+         row_number() OVER (ORDER BY q.ts, o.request_id) AS k
+  FROM o JOIN (SELECT DISTINCT request_id, ts, endpoint, email, platform, provider_user_id,
+                      first_name, last_name, phone_number FROM api_requests) q USING (request_id)
+  WHERE o.outcome = 'new'),
+made AS (
+  WITH RECURSIVE m(k, emails, pkeys, request_id, creates) AS (
+    SELECT 0::BIGINT, CAST([] AS VARCHAR[]), CAST([] AS VARCHAR[]), NULL::BIGINT, NULL::BOOLEAN
+    UNION ALL
+    SELECT k, CASE WHEN creates AND email_key IS NOT NULL THEN list_append(emails, email_key)
+                   ELSE emails END,
+           CASE WHEN creates AND pkey IS NOT NULL THEN list_append(pkeys, pkey) ELSE pkeys END,
+           request_id, creates
+    FROM (
+      SELECT f.k, m.emails, m.pkeys, f.request_id, f.email_key, f.pkey,
+             NOT (COALESCE(list_contains(m.emails, f.email_key), false)
+                  OR COALESCE(list_contains(m.pkeys, f.pkey), false)) AS creates
+      FROM m JOIN fresh f ON f.k = m.k + 1))
+  SELECT request_id FROM m WHERE creates)
+SELECT request_id, email_key AS email,
+       CASE WHEN endpoint = 'social_login' THEN lower(platform) ELSE 'email' END AS provider,
+       CASE WHEN endpoint = 'social_login' THEN provider_user_id END AS provider_user_id,
+       CASE WHEN endpoint = 'social_login' THEN first_name END AS first_name,
+       CASE WHEN endpoint = 'social_login' THEN last_name END AS last_name,
+       NULLIF(phone_number, '') AS phone_number, ts AS created_at
+FROM fresh WHERE request_id IN (SELECT request_id FROM made)
+"""

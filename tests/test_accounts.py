@@ -247,3 +247,9 @@ def test_account_sync_matches_reference_sql(spark, small_dir, odd_dir, scratch,
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(jobs.account_sync(spark, tables, f"{scratch}/sync-sql-{which}"),
                      accounts.ACCOUNT_SYNC_SQL, tables)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_provision_users_match_reference_sql(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
+    assert_same_rows(jobs.provision_users(spark, tables), accounts.PROVISION_USERS_SQL, tables)

@@ -25,8 +25,8 @@ WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 # and the pieces that the vocabulary's split pattern makes of them in lower case.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
-TABLE_WORDS = 400_000      # words, and pieces, a worker remembers before it starts a new table
-SLICE_CHARS = 2_000_000    # text split at a time
+TABLE_WORDS = 300_000      # words, and pieces, a worker remembers before it starts a new table
+SLICE_CHARS = 1_000_000    # text split at a time
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -126,3 +126,18 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
             yield pd.Series([table.decode(v or b"") for v in values], dtype=object)
 
     return text(ids)
+
+
+def round_trip(text: Column, vocabulary_path: str) -> Column:
+    """``encode`` and ``decode`` of whole texts in one pass: a struct of ``ids`` and ``decoded``."""
+    vocabulary = _read(vocabulary_path)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = word_table(vocabulary)
+        for texts in batches:
+            ids = list(table.encode(texts.fillna("").tolist()))
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(list(map(table.decode, ids)), dtype=object)})
+
+    return both(text)

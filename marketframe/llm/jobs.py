@@ -54,8 +54,6 @@ def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
-    path = bpe.vocabulary_file()
-    return (docs.select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-            .withColumn("decoded", bpe.decode(F.col("ids"), path))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    return (docs.select("doc_id", bpe.round_trip(F.col("text"), bpe.vocabulary_file()).alias("of"))
+            .select("doc_id", (F.octet_length("of.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("of.ids", 256).alias("ids_sha256"), F.sha2("of.decoded", 256).alias("decoded_sha256")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, credentials, licences, quality, toxicity
+from marketframe.llm import bpe, credentials, licences, minhash, quality, toxicity
 from marketframe.llm.corpus import held_out, read_corpus
 
 TOXIC_FROM = 0.3
@@ -57,3 +57,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (docs.select("doc_id", bpe.round_trip(F.col("text"), bpe.vocabulary_file()).alias("of"))
             .select("doc_id", (F.octet_length("of.ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("of.ids", 256).alias("ids_sha256"), F.sha2("of.decoded", 256).alias("decoded_sha256")))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their word shingles."""
+    return minhash.near_duplicates(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, credentials, licences, minhash, quality, toxicity
+from marketframe.llm import bpe, credentials, embeddings, licences, minhash, quality, toxicity
 from marketframe.llm.corpus import held_out, read_corpus
 
 TOXIC_FROM = 0.3
@@ -62,3 +62,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their word shingles."""
     return minhash.near_duplicates(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of at least 0.98."""
+    return embeddings.near_duplicate_vectors(read_corpus(spark, tables_dir, "embeddings", "vec_id", "embedding", "label"))

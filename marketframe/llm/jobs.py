@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, credentials, embeddings, licences, minhash, quality, toxicity
+from marketframe.llm import bpe, credentials, decontamination, embeddings, licences, minhash, quality, toxicity
 from marketframe.llm.corpus import held_out, read_corpus
 
 TOXIC_FROM = 0.3
@@ -67,3 +67,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equally labelled vectors with a cosine of at least 0.98."""
     return embeddings.near_duplicate_vectors(read_corpus(spark, tables_dir, "embeddings", "vec_id", "embedding", "label"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per benchmark item found in a document; clean documents have none."""
+    docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
+    items = read_corpus(spark, tables_dir, "benchmark", "item_id", "text")
+    return docs.select("doc_id", F.explode(decontamination.leaks(F.col("text"), items)).alias("leak")).select("doc_id", "leak.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, credentials, decontamination, embeddings, licences, minhash, quality, toxicity
+from marketframe.llm import bpe, credentials, decontamination, embeddings, licences, minhash, quality, repeats, toxicity
 from marketframe.llm.corpus import held_out, read_corpus
 
 TOXIC_FROM = 0.3
@@ -74,3 +74,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
     items = read_corpus(spark, tables_dir, "benchmark", "item_id", "text")
     return docs.select("doc_id", F.explode(decontamination.leaks(F.col("text"), items)).alias("leak")).select("doc_id", "leak.*")
+
+
+def without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once passages of 13 words that an earlier document has are gone."""
+    kept = repeats.remove_repeated_words(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once passages of 50 bytes that an earlier document has are gone."""
+    kept = repeats.remove_repeated_bytes(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -46,18 +46,33 @@ def hmac_sha256_hex(key: str, message: Column) -> Column:
 
 
 def version_parts(version: Column) -> Column:
-    """Dotted version text as an array of integers; NULL unless every part is ASCII digits.
+    """Dotted version text as an array of comparable parts; NULL unless every part is ASCII digits.
 
-    Parts are compared as unbounded integers by casting to ``decimal(38,0)``;
-    arrays compare element by element and a proper prefix is smaller, so
+    A part is its length without leading zeros and its digits, which order like the number itself
+    at any length.  Arrays compare element by element and a proper prefix is smaller, so
     ``4.1 < 4.1.0`` and ``3.9 < 3.10.0``.
     """
     parts = F.split(version, r"\.", -1)
-    all_digits = F.forall(parts, lambda p: p.rlike("^[0-9]+$") & (F.length(p) <= 38))
-    return F.when(all_digits, F.transform(parts, lambda p: p.cast("decimal(38,0)")))
+
+    def comparable(part: Column) -> Column:
+        digits = F.regexp_replace(part, "^0+(?=[0-9])", "")
+        return F.struct(F.length(digits).alias("length"), digits.alias("digits"))
+
+    return F.when(F.forall(parts, lambda p: p.rlike("^[0-9]+$")), F.transform(parts, comparable))
 
 
 def version_literal(text: str) -> Column:
     """A fixed dotted version as the same array type :func:`version_parts` yields."""
-    parts = [int(p) for p in text.split(".")]
-    return F.array(*[F.lit(p).cast("decimal(38,0)") for p in parts])
+    return version_parts(F.lit(text))
+
+
+def strict_json(text: Column) -> Column:
+    """The parsed value of a text that is one JSON value; NULL for anything else.
+
+    The parser stops after the first value.  Text after it would also break the list and the
+    object that the value is put into, or show up as a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = listed.isNotNull() & named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_parse_json(text))

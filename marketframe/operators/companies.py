@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.ordering import first_per_key, numbered, top_per_key
+from marketframe.functions.text import strict_json
 
 RATIO_COLUMNS = ["pe", "pbv", "pricetosalesratio", "pegratio", "debt_equity", "interestcover",
                  "roe", "roce", "roa", "netprofitmargin_perc", "operatingmargin_perc"]
@@ -33,15 +34,15 @@ _JSON_WS = "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$"
 def decoded_analysis_text(text):
     """JSON text of a stored analysis, unwrapping text encoded twice.
 
-    The text is parsed with ``try_parse_json``; when it holds a JSON string,
+    The text must be one JSON value with nothing after it; when it holds a JSON string,
     that string is parsed once more.  A failed parse, a NULL or empty text, a
     JSON null or a value still a string after unwrapping gives NULL.
     Otherwise the decoded JSON text is returned with its own key order.
     """
-    first = F.try_parse_json(text)
+    first = strict_json(text)
     first_is_string = F.schema_of_variant(first) == F.lit("STRING")
     inner = F.variant_get(first, "$", "string")
-    second = F.try_parse_json(inner)
+    second = strict_json(inner)
     chosen_text = F.when(first_is_string, inner).otherwise(text)
     chosen = F.when(first_is_string, second).otherwise(first)
     usable = (chosen.isNotNull() & ~F.is_variant_null(chosen)
@@ -319,3 +320,36 @@ SELECT script_id, CAST(rn AS INTEGER) AS position, peer_script_id, peer_co_code,
        peer_market_cap
 FROM pairs WHERE rn <= 5
 """
+
+
+VALUATION_RATIOS = ["pe", "pbv", "roe", "debt_equity"]
+
+
+def sector_valuation(ratios: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each company's newest valuation ratios beside the exact median of its sector.
+
+    A company belongs to the sector of its lowest-numbered listing that has one; companies without
+    a sector are left out.  Of several rows for the newest year end, the largest known ratio counts.
+    """
+    sector = (listings.filter(F.col("sector").isNotNull() & F.col("co_code").isNotNull())
+              .groupBy("co_code").agg(F.min(F.struct("script_id", "sector"))["sector"].alias("sector")))
+    known = ratios.select("co_code", "yearend", *[F.col(c).cast("double").alias(c) for c in VALUATION_RATIOS])
+    by_year = known.groupBy("co_code", "yearend").agg(*[F.max(c).alias(c) for c in VALUATION_RATIOS])
+    newest = (by_year.groupBy("co_code").agg(F.max(F.struct("yearend", *VALUATION_RATIOS)).alias("r"))
+              .select("co_code", "r.*").join(sector, "co_code"))
+    medians = newest.groupBy("sector").agg(*[F.median(c).alias(f"sector_{c}") for c in VALUATION_RATIOS])
+    pairs = [name for c in VALUATION_RATIOS for name in (c, f"sector_{c}")]
+    return newest.join(medians, "sector").select("co_code", "sector", "yearend", *pairs)
+
+
+SECTOR_VALUATION_SQL = """
+WITH s AS (SELECT co_code, arg_min(sector, script_id) AS sector FROM listings
+           WHERE sector IS NOT NULL AND co_code IS NOT NULL GROUP BY co_code),
+y AS (SELECT co_code, max(yearend) AS yearend FROM ratios GROUP BY co_code),
+n AS (SELECT r.co_code, s.sector, r.yearend, max(CAST(pe AS DOUBLE)) AS pe, max(CAST(pbv AS DOUBLE)) AS pbv,
+             max(CAST(roe AS DOUBLE)) AS roe, max(CAST(debt_equity AS DOUBLE)) AS debt_equity
+      FROM ratios r JOIN y USING (co_code, yearend) JOIN s USING (co_code) GROUP BY ALL)
+SELECT co_code, sector, yearend, pe, median(pe) OVER w AS sector_pe, pbv, median(pbv) OVER w AS sector_pbv,
+       roe, median(roe) OVER w AS sector_roe, debt_equity, median(debt_equity) OVER w AS sector_debt_equity
+FROM n WINDOW w AS (PARTITION BY sector)
+"""

@@ -40,10 +40,13 @@ def record_views(view_events: DataFrame, listings: DataFrame, n: int = RECENT_VI
 
     ``previous`` is an earlier result (``user_id, script_id, viewed_at``); new
     views merge into it, so applying the log in time slices gives the same
-    table as applying it whole.  Only event time matters, not arrival order.
+    table as applying it whole.  Only event time matters, not arrival order,
+    and redelivered copies cannot change a maximum, so the log is reduced to
+    one row per user and listing before anything else is shuffled.
     """
-    pairs = (known_views(view_events, listings)
-             .groupBy("user_id", "script_id").agg(F.max("ts").alias("viewed_at")))
+    pairs = (view_events.filter(F.col("user_id").isNotNull())
+             .groupBy("user_id", "script_id").agg(F.max("ts").alias("viewed_at"))
+             .join(listings.select("script_id").distinct(), "script_id", "left_semi"))
     if previous is not None:
         pairs = (pairs.unionByName(previous.select("user_id", "script_id", "viewed_at"))
                  .groupBy("user_id", "script_id").agg(F.max("viewed_at").alias("viewed_at")))

@@ -120,3 +120,13 @@ def remove_bookmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_scanners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookmarks.top_scanners(bookmarks.final_bookmarks(bookmark_outcomes(spark, tables_dir)))
+
+
+def scanner_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bookmarks.scanner_catalog(read_table(spark, tables_dir, "scanners"))
+
+
+def bookmarked_scanners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows of every user's bookmarks; scanners missing from the catalog are left out."""
+    final = bookmarks.final_bookmarks(bookmark_outcomes(spark, tables_dir))
+    return bookmarks.bookmarked_scanners(final, read_table(spark, tables_dir, "scanners"))

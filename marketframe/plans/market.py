@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import companies, investors, screens, search, sectors
+from marketframe.operators import companies, investors, screens, search, sectors, technicals
 from marketframe.sources.tables import read_table
 
 # Time of the company snapshot: the 52-week screens count a year back from it.
@@ -147,3 +147,19 @@ def company_dossiers(spark: SparkSession, tables_dir: str) -> DataFrame:
         _listings(spark, tables_dir), read_table(spark, tables_dir, "company_analysis"),
         read_table(spark, tables_dir, "ratios"), read_table(spark, tables_dir, "holdings"),
         read_table(spark, tables_dir, "statements"))
+
+
+def shareholding_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return technicals.shareholding_history(read_table(spark, tables_dir, "shareholding"))
+
+
+def technical_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return technicals.technical_snapshots(read_table(spark, tables_dir, "technicals"))
+
+
+def indicator_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return technicals.indicator_catalog(read_table(spark, tables_dir, "indicators"))
+
+
+def sector_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.sector_valuation(read_table(spark, tables_dir, "ratios"), read_table(spark, tables_dir, "listings"))

@@ -45,6 +45,17 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         *[(c, DEC) for c in ("pe", "pbv", "pricetosalesratio", "pegratio", "debt_equity",
                              "interestcover", "roe", "roce", "roa", "netprofitmargin_perc",
                              "operatingmargin_perc")]),
+    "shareholding": _schema(
+        ("co_code", T.LongType()), ("yearandmonth", T.IntegerType()),
+        *[(c, DEC) for c in ("promoters", "dii", "fii", "public")]),
+    "technicals": _schema(
+        ("script_id", T.LongType()),
+        *[(c, DEC) for c in ("alltime_high", "alltime_low", "high_52_week", "low_52_week")],
+        ("result_json", T.StringType())),
+    "indicators": _schema(
+        ("id", T.LongType()), ("indicator", T.StringType()), ("indicator_type", T.StringType()),
+        ("indicator_description", T.StringType())),
+    "scanners": _schema(("scanner_id", T.LongType()), ("scanner_name", T.StringType())),
     "company_analysis": _schema(("co_code", T.LongType()), ("analysis_json", T.StringType())),
     "app_users": _schema(
         ("id", T.LongType()), ("email", T.StringType()), ("phone_number", T.StringType()),
@@ -189,7 +200,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def distinct_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
     """Count redelivered copies once: rows sharing ``key`` are identical copies.
 
-    A hash aggregate on the key with map-side combining, so a burst of copies
-    of one request collapses before the shuffle.
+    Copies agree on their endpoint too.  With it among the grouping keys, a later filter on the
+    endpoint is pushed below this step and into the scan, so only the wanted requests are shuffled.
     """
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([key, "endpoint"] if "endpoint" in df.columns else [key])

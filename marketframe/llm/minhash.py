@@ -23,6 +23,7 @@ from marketframe.llm.hashing import U, combine, mix, word_hashes
 WORDS = 5                # words in a shingle
 SIMILAR = (75, 100)      # linked when intersection / union is at least this
 BANDS, ROWS = 36, 5      # a pair at the threshold shares no band once in 17,000 times
+CENTRES = 6              # further members that a bucket's texts are compared to before pairs are listed
 PLAUSIBLE = 0.5          # signature agreement below which a pair at the threshold is out of the question
 
 _random = np.random.default_rng(5)
@@ -117,17 +118,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _confirmed(places.where("a < b").select("a", "b").distinct(), texts, docs, job)
     parts = connected_components(links, job)
 
-    # Buckets that still hold several components: compare across them.
-    part = places.select("key", "b").join(parts.withColumnRenamed("id", "b"), "b", "left") \
-        .select("key", "b", F.coalesce("component_id", "b").alias("part"))
-    split = part.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("key")
-    part = stored(part.join(split, "key", "left_semi"), job)
+    def joined(more: DataFrame) -> DataFrame:
+        return connected_components(parts.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionAll(more), job)
+
+    # Buckets that still hold several components: compare them to other members, one at a time, until
+    # few pairs are left across components, then compare those.
+    for turn in range(CENTRES + 1):
+        part = places.select("key", "b").join(parts.withColumnRenamed("id", "b"), "b", "left") \
+            .select("key", "b", F.coalesce("component_id", "b").alias("part"))
+        split = part.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("key")
+        part = stored(part.join(split, "key", "left_semi"), job)
+        sizes = part.groupBy("key", "part").agg(F.count("*").cast("double").alias("n")).groupBy("key") \
+            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        members, pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
+        if not members or pairs <= 2 * members or turn == CENTRES:
+            break
+        centre = part.groupBy("key").agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)), "b", "part")).alias("c")) \
+            .select("key", F.col("c.b").alias("centre"), F.col("c.part").alias("centre_part"))
+        parts = joined(_confirmed(
+            part.join(centre, "key").where("part <> centre_part")
+            .select(F.least("b", "centre").alias("a"), F.greatest("b", "centre").alias("b")).distinct(), texts, docs, job))
     across = (part.select("key", F.col("b").alias("a"), F.col("part").alias("part_a")).join(part, "key")
               .where("part_a < part").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
               .join(places.select("a", "b").distinct(), ["a", "b"], "left_anti"))
     more = _confirmed(across, texts, docs, job)
     if not more.isEmpty():
-        parts = connected_components(parts.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionAll(more), job)
+        parts = joined(more)
 
     return (named.join(parts.withColumnRenamed("id", "text_id"), "text_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "text_id").alias("component_id"))

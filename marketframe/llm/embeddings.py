@@ -10,7 +10,6 @@ several further rotations.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.llm.cells import compare, deal
 from marketframe.llm.components import connected_components
 from marketframe.llm.corpus import stored
 from marketframe.llm.hashing import U, mix
@@ -69,9 +69,7 @@ def linked_pairs(x: np.ndarray, left: np.ndarray, right: np.ndarray, threshold:
 
 
 def _link_cells(threshold: float):
-    """Count links inside each group of rows with equal (key, low, high), streaming over sorted rows."""
-    columns = ["key", "low", "high", "id", "copies", "part", "table", "keys", "vector"]
-
+    """Count the links inside one group of rows with equal (key, low, high)."""
     def links(cell: pd.DataFrame) -> pd.DataFrame:
         x = np.stack(cell.vector.to_numpy()).astype(float)
         low, high, table = cell.low.iat[0], cell.high.iat[0], cell.table.iat[0]
@@ -96,19 +94,7 @@ def _link_cells(threshold: float):
         pairs = pd.DataFrame({"id": np.maximum(ids[i], ids[j])[apart], "links": 0, "near": np.minimum(ids[i], ids[j])[apart]})
         return pd.concat([own, pairs.drop_duplicates()])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            cut = (rows[columns[:3]] != rows[columns[:3]].shift()).any(axis=1).to_numpy().nonzero()[0]
-            rest = rows.iloc[cut[-1]:] if len(cut) else rows
-            out = [links(rows.iloc[a:b]) for a, b in zip(cut, cut[1:]) if b - a > 1]
-            if out:
-                yield pd.concat(out)
-        if rest is not None and len(rest) > 1:
-            yield links(rest)
-
-    return run
+    return links
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -148,15 +134,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     places = keyed.select("first", "label", F.size("vector").alias("dim"), F.posexplode("keys").alias("table", "bucket")) \
         .select("first", "table", F.xxhash64("label", "dim", "table", "bucket").alias("key"))
     full = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / CELL).cast("int")
-    cells = (places.join(full, "key").select("key", "table", "first", parts.alias("parts"))
-             .withColumn("part", F.pmod(F.xxhash64("first"), "parts").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "first", "part", "table"))
-    found = stored(cells.join(keyed, "first")
-                   .select("key", "low", "high", F.col("first").alias("id"), "copies", "part", "table", "keys", "vector")
-                   .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-                   .mapInPandas(_link_cells(threshold), "id long, links long, near long"), job)
+    cells = deal(places, full, "first", CELL).join(keyed, "first")
+    found = stored(compare(cells.select("key", "low", "high", F.col("first").alias("id"), "copies", "part", "table", "keys", "vector"),
+                           _link_cells(threshold), "id long, links long, near long"), job)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")), job)
     answered = (distinct.join(links.withColumnRenamed("id", "first"), "first", "left")

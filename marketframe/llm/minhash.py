@@ -14,8 +14,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BinaryType, BooleanType
 
+from marketframe.llm.cells import compare, deal
 from marketframe.llm.components import connected_components
 from marketframe.llm.corpus import stored
 from marketframe.llm.hashing import U, combine, mix, word_hashes
@@ -23,8 +24,10 @@ from marketframe.llm.hashing import U, combine, mix, word_hashes
 WORDS = 5                # words in a shingle
 SIMILAR = (75, 100)      # linked when intersection / union is at least this
 BANDS, ROWS = 36, 5      # a pair at the threshold shares no band once in 17,000 times
-CENTRES = 6              # further members that a bucket's texts are compared to before pairs are listed
-PLAUSIBLE = 0.5          # signature agreement below which a pair at the threshold is out of the question
+FIRST_BANDS = 6          # bands that the first comparisons use; most copies meet in one of them
+CELL = 1024              # texts of one bucket that one group holds at most, on average
+CELL_SHINGLES = 1 << 20  # shingles that these texts have together at most, on average
+PLAUSIBLE = 0.6          # signature agreement that a pair at the threshold misses twice in 10^6 times
 
 _random = np.random.default_rng(5)
 _FACTOR = _random.integers(0, 2**64, BANDS * ROWS, np.uint64) | U(1)
@@ -83,17 +86,76 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series(out, dtype=bool)
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, job: str) -> DataFrame:
-    """The pairs (a, b) whose signatures, then full shingle sets, are similar enough."""
-    minima = signed.select(F.col("doc_id").alias("a"), F.col("minima").alias("minima_a"))
-    likely = stored(pairs.join(minima, "a").join(minima.toDF("b", "minima_b"), "b")
-                    .where(_plausible("minima_a", "minima_b")).select("a", "b"), job)
-    wanted = likely.select(F.col("a").alias("doc_id")).unionAll(likely.select("b")).distinct()
+def _confirmed(pairs: DataFrame, docs: DataFrame, job: str) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
     texts = stored(docs.join(wanted, "doc_id"), job).select("doc_id", "text")
-    return stored(likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    return stored(pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
                   .where(_similar("text_a", "text_b")).select("a", "b"), job)
 
 
+def _to_smallest(texts: DataFrame) -> DataFrame:
+    """Plausible pairs (a, b) of a text and the smallest one in a bucket of the first bands."""
+    places = texts.select(F.col("doc_id").alias("b"), F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("key"))
+    least = places.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1")
+    minima = texts.select(F.col("doc_id").alias("a"), F.col("minima").alias("minima_a"))
+    return (places.join(least, "key").where("a < b").select("a", "b").distinct()
+            .join(minima, "a").join(minima.toDF("b", "minima_b"), "b")
+            .where(_plausible("minima_a", "minima_b")).select("a", "b"))
+
+
+@F.pandas_udf(BinaryType())
+def _packed_shingles(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingles(words).tobytes() for words in word_hashes(texts.tolist(), lower=True)], dtype=object)
+
+
+def _overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of a sorted set with each of the others; none may be empty."""
+    flat, sizes = np.concatenate(others), np.array([len(o) for o in others])
+    hit = one[np.minimum(np.searchsorted(one, flat), len(one) - 1)] == flat
+    return np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
+
+
+def _linked_in_group(group: pd.DataFrame) -> pd.DataFrame:
+    """Similar pairs (a, b) across components in one group of a bucket's texts.
+
+    Signatures decide which full sets are compared.  A pair that meets in several buckets is compared
+    in that of its first common band.
+    """
+    minima = np.frombuffer(b"".join(group.minima), np.uint8).reshape(len(group), -1)
+    bands, key = np.stack(group.bands.to_numpy()), group.key.iat[0]
+    sets = [np.frombuffer(s, np.uint64) for s in group.shingles]
+    sizes = np.array([len(s) for s in sets])
+    ids, component, part = group.doc_id.to_numpy(), group.component.to_numpy(), group.part.to_numpy()
+    low, high = group.low.iat[0], group.high.iat[0]
+    right = np.flatnonzero(part == high)
+    found = [np.empty((0, 2), np.int64)]
+    for i in np.flatnonzero(part == low):
+        j = right[component[right] != component[i]]
+        if low == high:
+            j = j[j > i]
+        j = j[(minima[j] == minima[i]).mean(1) >= PLAUSIBLE]
+        j = j[bands[i][(bands[j] == bands[i]).argmax(1)] == key]
+        if len(j):
+            both = _overlaps(sets[i], [sets[k] for k in j])
+            j = j[SIMILAR[1] * both >= SIMILAR[0] * (sizes[i] + sizes[j] - both)]
+            found.append(np.sort(np.stack([np.full(len(j), ids[i]), ids[j]], 1), 1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def _across(texts: DataFrame, components: DataFrame, docs: DataFrame, job: str) -> DataFrame:
+    """All similar pairs (a, b) that share a bucket but no component."""
+    places = (texts.select("doc_id", "n_shingles", "bands").join(components.toDF("doc_id", "component"), "doc_id", "left")
+              .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.explode("bands").alias("key")))
+    split = (places.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                       F.greatest(F.count("*") / CELL, F.sum("n_shingles") / CELL_SHINGLES).alias("n"))
+             .where("lo < hi"))
+    cells = stored(deal(places.drop("n_shingles"), split, "doc_id", 1), job)
+    sets = stored(docs.join(cells.select("doc_id").distinct(), "doc_id").select("doc_id", _packed_shingles("text").alias("shingles")), job)
+    members = texts.select("doc_id", "minima", "bands").join(sets, "doc_id")
+    return stored(compare(cells.join(members, "doc_id"), _linked_in_group, "a long, b long"), job)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -101,8 +163,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bears it.  Documents without words have no shingles and no links.  Rows without an id are left
     out; rows that repeat an id are answered each.
 
-    Within a bucket every text is compared to the smallest one first.  Only texts that this leaves in
-    different components are compared to each other, so a group of copies costs one comparison each.
+    Texts are first compared to the smallest one in each of a few buckets.  Then all pairs that share
+    a bucket and are not yet in one component have their signatures compared, and the plausible ones
+    their full sets, so a group of copies costs about one full comparison each.
     """
     job = "near_duplicates"
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
@@ -110,40 +173,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = signed.where("n_shingles > 0").groupBy("sequence").agg(F.min("doc_id").alias("text_id"))
     named = stored(signed.select("doc_id", "n_shingles", "sequence").join(first, "sequence", "left")
                    .select("doc_id", "n_shingles", F.coalesce("text_id", "doc_id").alias("text_id")), job)
-    texts = signed.join(named.where("doc_id = text_id and n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi")
-
-    places = texts.select("doc_id", F.explode("bands").alias("key"))
-    shared = places.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    places = stored(places.join(shared.select("key", "a"), "key").select("key", "a", F.col("doc_id").alias("b")), job)
-    links = _confirmed(places.where("a < b").select("a", "b").distinct(), texts, docs, job)
-    parts = connected_components(links, job)
-
-    def joined(more: DataFrame) -> DataFrame:
-        return connected_components(parts.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionAll(more), job)
-
-    # Buckets that still hold several components: compare them to other members, one at a time, until
-    # few pairs are left across components, then compare those.
-    for turn in range(CENTRES + 1):
-        part = places.select("key", "b").join(parts.withColumnRenamed("id", "b"), "b", "left") \
-            .select("key", "b", F.coalesce("component_id", "b").alias("part"))
-        split = part.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("key")
-        part = stored(part.join(split, "key", "left_semi"), job)
-        sizes = part.groupBy("key", "part").agg(F.count("*").cast("double").alias("n")).groupBy("key") \
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        members, pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-        if not members or pairs <= 2 * members or turn == CENTRES:
-            break
-        centre = part.groupBy("key").agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)), "b", "part")).alias("c")) \
-            .select("key", F.col("c.b").alias("centre"), F.col("c.part").alias("centre_part"))
-        parts = joined(_confirmed(
-            part.join(centre, "key").where("part <> centre_part")
-            .select(F.least("b", "centre").alias("a"), F.greatest("b", "centre").alias("b")).distinct(), texts, docs, job))
-    across = (part.select("key", F.col("b").alias("a"), F.col("part").alias("part_a")).join(part, "key")
-              .where("part_a < part").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(places.select("a", "b").distinct(), ["a", "b"], "left_anti"))
-    more = _confirmed(across, texts, docs, job)
-    if not more.isEmpty():
-        parts = joined(more)
+    texts = stored(signed.join(named.where("doc_id = text_id and n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi")
+                   .select("doc_id", "n_shingles", "minima", "bands"), job)
+
+    parts = connected_components(_confirmed(stored(_to_smallest(texts), job), docs, job), job)
+    parts = connected_components(parts.toDF("a", "b").unionAll(_across(texts, parts, docs, job)), job)
 
     return (named.join(parts.withColumnRenamed("id", "text_id"), "text_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "text_id").alias("component_id"))

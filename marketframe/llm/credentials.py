@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -44,6 +45,11 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def furthest(parts: list[tuple[int, int]]) -> list[int]:
+    """For each part, sorted by start, the largest end up to it; an earlier part may contain later ones."""
+    return list(accumulate((e for _, e in parts), max))
+
+
 def linked_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Weak parts with a complementary part in scope.
 
@@ -51,11 +57,11 @@ def linked_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str,
     any base finding counts too.  Parts inside a base finding are not reported again.
     """
     taken = sorted((s, e) for _, s, e in base)
-    starts = [s for s, _ in taken]
+    starts, ends = [s for s, _ in taken], furthest(taken)
 
     def free(start: int, end: int) -> bool:
         at = bisect_left(starts, end)
-        return at == 0 or max(e for _, e in taken[max(0, at - len(BASE_KINDS)):at]) <= start
+        return at == 0 or ends[at - 1] <= start
 
     names = [("identifier", *m.span()) for m in IDENTIFIER.finditer(text) if free(*m.span())]
     names += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text) if free(*m.span())]
@@ -69,20 +75,18 @@ def linked_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str,
             secrets.append(("secret", *m.span()))
     breaks = [m.start() for m in re.finditer(r"\n[ \t]*\n", text)]
 
-    def near(part: tuple[str, int, int], others: list[tuple[int, int]], other_starts: list[int]) -> bool:
-        """Only the nearest neighbour on each side can be the first in scope: no pairs are listed."""
+    def near(part: tuple[str, int, int], other_starts: list[int], other_ends: list[int]) -> bool:
+        """Of the parts that start before this one the last to end is nearest, of the others the first to start."""
         _, start, end = part
         at = bisect_right(other_starts, start)
-        for s, e in others[max(0, at - 1):at + 1]:
-            gap = (e, start) if s <= start else (end, s)
-            if gap[1] - gap[0] <= SCOPE and bisect_left(breaks, gap[0]) == bisect_left(breaks, gap[1]):
-                return True
-        return False
+        gaps = [(e, start) for e in other_ends[max(0, at - 1):at]] + [(end, s) for s in other_starts[at:at + 1]]
+        return any(b - a <= SCOPE and bisect_left(breaks, a) == bisect_left(breaks, b) for a, b in gaps)
 
     keys = sorted(taken + [(s, e) for _, s, e in secrets])
-    key_starts, name_starts = [s for s, _ in keys], [s for s, _ in covered]
-    return ([p for p in names if near(p, keys, key_starts)]
-            + [p for p in secrets if near(p, covered, name_starts)])
+    key_starts, key_ends = [s for s, _ in keys], furthest(keys)
+    name_starts, name_ends = [s for s, _ in covered], furthest(covered)
+    return ([p for p in names if near(p, key_starts, key_ends)]
+            + [p for p in secrets if near(p, name_starts, name_ends)])
 
 
 def find(text: str) -> list[tuple[str, int, int]]:

@@ -27,7 +27,7 @@ from marketframe.llm.corpus import draw, learnable_labels
 
 SAMPLE = 1_500           # labelled documents drawn at most of each class
 SAMPLE_CHARS = 20_000    # longer texts are scored, but not learned from
-LANDMARKS = 240
+LANDMARKS = 400
 ROUNDS = 3
 GAP = 0.7
 SPAN = 7                 # letters that a subsequence may spread over

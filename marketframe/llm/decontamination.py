@@ -16,25 +16,26 @@ from pyspark.sql import functions as F
 from marketframe.llm.hashing import IS_SPACE, LOWER
 
 Q = 12
-EDITS = 0.05              # edits allowed per byte of an item
+EDITS = 0.05              # edits allowed per character of an item
 BLOCK_BYTES = 16 << 20    # benchmark text that one pass over the documents looks for
 LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 TABLE_BITS = 22
 
 
 def plain(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes with A to Z folded and white space runs as one space, and where each byte was."""
-    data = LOWER[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
-    space = IS_SPACE[data]
+    """Code points with A to Z folded and white space runs as one space, and where each one was."""
+    data = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    low = np.minimum(data, 255).astype(np.uint8)
+    space = IS_SPACE[low]
     keep = ~space
     keep[1:] |= ~space[:-1]
     at = np.flatnonzero(keep)
-    return np.where(space[at], np.uint8(32), data[at]), at
+    return np.where(space, np.uint32(32), np.where(data < 255, LOWER[low], data))[at], at
 
 
 def grams(data: np.ndarray) -> np.ndarray:
-    """32-bit hash of the ``Q`` bytes from each position, doubling the width step by step."""
-    two = data[:-1].astype(np.uint32) * np.uint32(0x01000193) + data[1:]
+    """32-bit hash of the ``Q`` characters from each position, doubling the width step by step."""
+    two = data[:-1] * np.uint32(0x01000193) + data[1:]
     four = two[:-2] * np.uint32(0x9E3779B1) + two[2:]
     eight = four[:-4] * np.uint32(0x85EBCA77) + four[4:]
     out = eight[:-4] * np.uint32(0xC2B2AE3D) + four[8:]
@@ -47,7 +48,7 @@ def edits_within(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int,
     The stretch may start at any of the first ``3 * most + 1`` places; None beyond ``most`` edits.
     """
     width = 4 * most + 1
-    padded = np.concatenate([region, np.zeros(width + len(item), np.uint8)])
+    padded = np.concatenate([region, np.zeros(width + len(item), np.uint32)])
     valid = len(region)
     step = np.arange(width)
     cost = np.maximum(0, step - 3 * most)
@@ -73,7 +74,7 @@ class Items:
             if len(data) >= Q:
                 texts.setdefault(data.tobytes(), item_id)
         self.ids = list(texts.values())
-        self.texts = [np.frombuffer(t, np.uint8) for t in texts]
+        self.texts = [np.frombuffer(t, np.uint32) for t in texts]
         self.edits = np.array([min(int(EDITS * len(t)), (len(t) - Q) // Q) for t in self.texts], int)
         self.bound = np.array([len(t) + 1 - Q - k * Q for t, k in zip(self.texts, self.edits)], int)
         found = [grams(t) for t in self.texts]
@@ -109,13 +110,15 @@ class Items:
                 regions.add((int(key[i, 0]), int(key[i, 1] * width[where.ravel() == i][0] - half * width[where.ravel() == i][0] // 2)))
         for which, low in sorted(regions):
             k, wanted = int(self.edits[which]), self.texts[which]
-            for begin in sorted({max(0, b) for b in range(low - 2 * k, low + 2 * k + 3, 2 * k + 1)}):
-                found = edits_within(wanted, data[begin:begin + len(wanted) + 4 * k + 1], k)
+            for begin in sorted({max(-k, b) for b in range(low - 2 * k, low + 2 * k + 3, 2 * k + 1)}):
+                before = np.zeros(max(0, -begin), np.uint32)  # room for letters missing from a copy at the very start
+                region = np.concatenate([before, data[max(0, begin):begin + len(wanted) + 4 * k + 1]])
+                found = edits_within(wanted, region, k)
                 if found:
                     out.append((self.ids[which], begin, begin + found[1], found[0]))
-        return self._placed(text, at, out)
+        return self._placed(at, out)
 
-    def _placed(self, text: str, at: np.ndarray, found: list[tuple[int, int, int, int]]) -> list[dict[str, int]]:
+    def _placed(self, at: np.ndarray, found: list[tuple[int, int, int, int]]) -> list[dict[str, int]]:
         """One finding per item and place, in code points of the text as it was."""
         best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
         for f in found:
@@ -125,10 +128,8 @@ class Items:
                 best[key] = f
             elif f[3] < best[near[0]][3]:
                 best[near[0]] = f
-        raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-        point = np.cumsum((raw & 0xC0) != 0x80) if best else None
         length = {i: len(t) for i, t in zip(self.ids, self.texts)}
-        return [{"item_id": i, "start": int(point[at[max(0, end - length[i])]] - 1), "end": int(point[at[end - 1]]), "edits": e}
+        return [{"item_id": i, "start": int(at[max(0, end - length[i])]), "end": int(at[end - 1] + 1), "edits": e}
                 for i, _, end, e in sorted(best.values(), key=lambda f: (f[2], f[0]))]
 
 
@@ -151,7 +152,7 @@ def blocks(benchmark: DataFrame) -> list[Items]:
 def leaks(text: Column, benchmark: DataFrame) -> Column:
     """All benchmark items found in a whole text: item, start, end (code points) and edits.
 
-    Case and white space don't count.  Items of fewer than ``Q`` bytes are too short to tell and are
+    Case and white space don't count.  Items of fewer than ``Q`` characters are too short to tell and are
     not looked for; of items with equal texts the first id is reported.  NULL texts hold none.
     """
     return F.concat(*[_leaks(text, items) for items in blocks(benchmark)])

@@ -52,12 +52,16 @@ def _answers(marks: np.ndarray, docs: np.ndarray, groups: int) -> list[tuple[int
 
 
 def _settle(marks: np.ndarray, docs: np.ndarray, earlier: bool) -> tuple[np.ndarray, np.ndarray]:
-    """For marks sorted with their documents: the first row of each mark, and the rows to report."""
+    """For marks sorted with their documents: the first row of each mark, and the rows to report.
+
+    Rows that repeat a document's id are one document.
+    """
     first = np.concatenate(([True], marks[1:] != marks[:-1]))
+    start = np.flatnonzero(first)
+    size = np.diff(start, append=len(marks))
     if earlier:
-        return first, ~first
-    alone = first & np.concatenate((first[1:], [True]))
-    return first, ~alone
+        return first, docs > np.repeat(docs[start], size)
+    return first, np.repeat(docs[start + size - 1] > docs[start], size)
 
 
 def _ask(parts: int, groups: int, earlier: bool) -> Callable:

@@ -142,7 +142,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, schema: str) -> DataFrame:
     """One row per document with what its text keeps.
 
     A symbol goes if a window that covers it also starts in a document with a smaller doc_id; windows
-    are judged on the texts as they came.  NULL texts are empty.  Rows without an id are left out.
+    are judged on the texts as they came.  Rows that repeat an id take nothing from each other.  NULL
+    texts are empty.  Rows without an id are left out.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     parts = parts_for(docs)

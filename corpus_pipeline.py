@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = read_corpus(spark, tables_dir, "benchmark", "item_id", "text")
-    return docs.where(F.size(decontamination.leaks(F.col("text"), items)) == 0)
+    return decontamination.without_leaks(docs, items)
 
 
 def remove_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,11 +8,15 @@ aligned within a band of ``k`` to count their edits.
 
 from __future__ import annotations
 
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.llm.corpus import stored
 from marketframe.llm.hashing import IS_SPACE, LOWER
 
 Q = 12
@@ -140,19 +144,38 @@ def _leaks(text: Column, items: Items) -> Column:
     return column(text)
 
 
-def blocks(benchmark: DataFrame) -> list[Items]:
-    """The benchmark in blocks of bounded size; a usual benchmark is a single block."""
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark in blocks of bounded size, equal texts together; a usual benchmark is a single block."""
     rows = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + size // BLOCK_BYTES
-    return [Items([tuple(r) for r in rows.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == i).orderBy("item_id").collect()])
-            for i in range(count)]
+    letters = F.translate(F.regexp_replace("text", r"(?U)[\s\x1c-\x1f]+", ""), ascii_uppercase, ascii_lowercase)
+    return [rows.where(F.pmod(F.xxhash64(letters), F.lit(count)) == i) for i in range(count)]
+
+
+def _items(block: DataFrame) -> Items:
+    return Items([tuple(r) for r in block.orderBy("item_id").collect()])
 
 
-def leaks(text: Column, benchmark: DataFrame) -> Column:
-    """All benchmark items found in a whole text: item, start, end (code points) and edits.
+def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per benchmark item found in a document: doc_id, item_id, start, end (code points) and edits.
 
-    Case and white space don't count.  Items of fewer than ``Q`` characters are too short to tell and are
-    not looked for; of items with equal texts the first id is reported.  NULL texts hold none.
+    Case and white space don't count.  Items of fewer than ``Q`` characters are too short to tell and
+    are not looked for; of items with equal texts the first id is reported.  NULL texts hold none.
+    Every block of the benchmark takes a pass of its own, so no worker holds more than one.
     """
-    return F.concat(*[_leaks(text, items) for items in blocks(benchmark)])
+    def found(block: DataFrame) -> DataFrame:
+        return docs.select("doc_id", F.explode(_leaks(F.col("text"), _items(block))).alias("leak")).select("doc_id", "leak.*")
+
+    blocks = _blocks(benchmark)
+    if len(blocks) == 1:
+        return found(blocks[0])
+    return reduce(DataFrame.unionAll, [stored(found(block), "benchmark_leaks") for block in blocks])
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which ``leaks`` finds nothing; each pass reads what the one before it kept."""
+    *others, last = _blocks(benchmark)
+    for block in others:
+        docs = stored(docs.where(F.size(_leaks(F.col("text"), _items(block))) == 0), "without_leaks")
+    return docs.where(F.size(_leaks(F.col("text"), _items(last))) == 0)

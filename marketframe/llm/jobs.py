@@ -73,7 +73,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per benchmark item found in a document; clean documents have none."""
     docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
     items = read_corpus(spark, tables_dir, "benchmark", "item_id", "text")
-    return docs.select("doc_id", F.explode(decontamination.leaks(F.col("text"), items)).alias("leak")).select("doc_id", "leak.*")
+    return decontamination.leaks(docs, items)
 
 
 def without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:

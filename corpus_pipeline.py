@@ -1,7 +1,7 @@
 """Preparation of a text corpus for training, in stages.
 
 Every stage reads what the stage before it kept.  All but the last return the columns of the
-documents table; the last adds the token ids.
+documents table; the last adds the token ids and the text they decode to.
 """
 
 from __future__ import annotations
@@ -39,9 +39,11 @@ def remove_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their token ids (little-endian unsigned 32-bit) and the ids' number."""
-    return (docs.withColumn("token_ids", bpe.encode(F.col("text"), bpe.vocabulary_file()))
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))
+    """All documents with their token ids (little-endian unsigned 32-bit), the ids' number and the text they decode to."""
+    return (docs.withColumn("tokens", bpe.round_trip(F.col("text"), bpe.vocabulary_file()))
+            .select(*docs.columns, F.col("tokens.ids").alias("token_ids"),
+                    (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+                    F.col("tokens.decoded").alias("decoded_text")))
 
 
 STAGES = [

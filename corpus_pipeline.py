@@ -21,9 +21,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies; documents without an id are kept."""
+    """One document of each group of near copies; documents without an id are kept.
+
+    Of rows that repeat both id and text one stays.  Rows with one id and different texts stay or go
+    together.
+    """
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "corpus/repeated_ids")
+    once = (docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .unionAll(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
     copies = minhash.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return once.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str, *columns: str)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet").select(*columns)
 
 
-def held_out(doc_id: Column) -> Column:
-    """True for the quarter of documents whose labels no classifier may learn from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % HOLD_OUT_FOLDS == HOLD_OUT_FOLD
+def held_out(doc_id: Column, folds: int = HOLD_OUT_FOLDS, fold: int = HOLD_OUT_FOLD) -> Column:
+    """True for the one of ``folds`` equal shares of documents whose labels no classifier may learn from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
 
 
 def learnable_labels(labels: DataFrame, label: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, credentials, decontamination, embeddings, licences, minhash, quality, repeats, toxicity
+from marketframe.llm import (
+    bpe, credentials, decontamination, embeddings, language, licences, minhash, quality, ranking, repeats, toxicity,
+)
 from marketframe.llm.corpus import held_out, read_corpus
 
 TOXIC_FROM = 0.3
@@ -86,3 +88,17 @@ def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps once passages of 50 bytes that an earlier document has are gone."""
     kept = repeats.remove_repeated_bytes(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.best_documents(read_corpus(spark, tables_dir, "benchmark", "item_id", "text"),
+                                  read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of them."""
+    docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    unseen = held_out(F.col("doc_id"), folds=3, fold=1)
+    model = language.train(docs.where(F.col("doc_id").isNotNull() & ~unseen))
+    return docs.select("doc_id", unseen.alias("held_out"), language.predict(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 GROUP = ["key", "low", "high"]
 
@@ -27,7 +28,7 @@ def deal(places: DataFrame, sizes: DataFrame, member: str, size: int) -> DataFra
             .drop("parts", "other"))
 
 
-def compare(rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def compare(rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to every group of two rows or more, streaming over sorted partitions."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None

@@ -116,20 +116,16 @@ def _overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
 
 
-def _linked_in_group(group: pd.DataFrame) -> pd.DataFrame:
-    """Similar pairs (a, b) across components in one group of a bucket's texts.
+def _plausible_in_group(group: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text of one group of a bucket, the texts of other components whose signatures are close.
 
-    Signatures decide which full sets are compared.  A pair that meets in several buckets is compared
-    in that of its first common band.
+    A pair that meets in several buckets counts in that of its first common band.
     """
     minima = np.frombuffer(b"".join(group.minima), np.uint8).reshape(len(group), -1)
     bands, key = np.stack(group.bands.to_numpy()), group.key.iat[0]
-    sets = [np.frombuffer(s, np.uint64) for s in group.shingles]
-    sizes = np.array([len(s) for s in sets])
-    ids, component, part = group.doc_id.to_numpy(), group.component.to_numpy(), group.part.to_numpy()
+    component, part = group.component.to_numpy(), group.part.to_numpy()
     low, high = group.low.iat[0], group.high.iat[0]
     right = np.flatnonzero(part == high)
-    found = [np.empty((0, 2), np.int64)]
     for i in np.flatnonzero(part == low):
         j = right[component[right] != component[i]]
         if low == high:
@@ -137,9 +133,24 @@ def _linked_in_group(group: pd.DataFrame) -> pd.DataFrame:
         j = j[(minima[j] == minima[i]).mean(1) >= PLAUSIBLE]
         j = j[bands[i][(bands[j] == bands[i]).argmax(1)] == key]
         if len(j):
-            both = _overlaps(sets[i], [sets[k] for k in j])
-            j = j[SIMILAR[1] * both >= SIMILAR[0] * (sizes[i] + sizes[j] - both)]
-            found.append(np.sort(np.stack([np.full(len(j), ids[i]), ids[j]], 1), 1))
+            yield i, j
+
+
+def _with_partner(group: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a group whose full sets are worth comparing there."""
+    found = [np.append(j, i) for i, j in _plausible_in_group(group)]
+    return group.iloc[np.unique(np.concatenate(found))] if found else group.iloc[:0]
+
+
+def _linked_in_group(group: pd.DataFrame) -> pd.DataFrame:
+    """Similar pairs (a, b) across components in one group of a bucket's texts."""
+    sets = [np.frombuffer(s, np.uint64) for s in group.shingles]
+    sizes, ids = np.array([len(s) for s in sets]), group.doc_id.to_numpy()
+    found = [np.empty((0, 2), np.int64)]
+    for i, j in _plausible_in_group(group):
+        both = _overlaps(sets[i], [sets[k] for k in j])
+        j = j[SIMILAR[1] * both >= SIMILAR[0] * (sizes[i] + sizes[j] - both)]
+        found.append(np.sort(np.stack([np.full(len(j), ids[i]), ids[j]], 1), 1))
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
@@ -151,9 +162,10 @@ def _across(texts: DataFrame, components: DataFrame, docs: DataFrame, job: str)
                                        F.greatest(F.count("*") / CELL, F.sum("n_shingles") / CELL_SHINGLES).alias("n"))
              .where("lo < hi"))
     cells = stored(deal(places.drop("n_shingles"), split, "doc_id", 1), job)
-    sets = stored(docs.join(cells.select("doc_id").distinct(), "doc_id").select("doc_id", _packed_shingles("text").alias("shingles")), job)
-    members = texts.select("doc_id", "minima", "bands").join(sets, "doc_id")
-    return stored(compare(cells.join(members, "doc_id"), _linked_in_group, "a long, b long"), job)
+    signed = cells.join(texts.select("doc_id", "minima", "bands"), "doc_id")
+    near = stored(compare(signed, _with_partner, signed.schema), job)
+    sets = docs.join(near.select("doc_id").distinct(), "doc_id").select("doc_id", _packed_shingles("text").alias("shingles"))
+    return stored(compare(near.join(stored(sets, job), "doc_id"), _linked_in_group, "a long, b long"), job)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -164,13 +176,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     out; rows that repeat an id are answered each.
 
     Texts are first compared to the smallest one in each of a few buckets.  Then all pairs that share
-    a bucket and are not yet in one component have their signatures compared, and the plausible ones
-    their full sets, so a group of copies costs about one full comparison each.
+    a bucket and are not yet in one component have their signatures compared, so a group of copies costs
+    about one full comparison each.  Only texts with a plausible partner send their full sets there.
     """
     job = "near_duplicates"
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     signed = stored(docs.select("doc_id", signatures(F.col("text")).alias("s")).select("doc_id", "s.*"), job)
-    first = signed.where("n_shingles > 0").groupBy("sequence").agg(F.min("doc_id").alias("text_id"))
+    first = stored(signed.where("n_shingles > 0").groupBy("sequence").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), job)
     named = stored(signed.select("doc_id", "n_shingles", "sequence").join(first, "sequence", "left")
                    .select("doc_id", "n_shingles", F.coalesce("text_id", "doc_id").alias("text_id")), job)
     texts = stored(signed.join(named.where("doc_id = text_id and n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi")

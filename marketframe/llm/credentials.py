@@ -68,10 +68,11 @@ def linked_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str,
     if not names:
         return []
     covered = sorted((s, e) for _, s, e in names)
+    name_starts, name_ends = [s for s, _ in covered], furthest(covered)
     secrets = []
     for m in WEAK_SECRET.finditer(text):
-        at = bisect_left(covered, (m.end(),))
-        if free(*m.span()) and (at == 0 or covered[at - 1][1] <= m.start()):
+        at = bisect_left(name_starts, m.end())
+        if free(*m.span()) and (at == 0 or name_ends[at - 1] <= m.start()):
             secrets.append(("secret", *m.span()))
     breaks = [m.start() for m in re.finditer(r"\n[ \t]*\n", text)]
 
@@ -84,7 +85,6 @@ def linked_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str,
 
     keys = sorted(taken + [(s, e) for _, s, e in secrets])
     key_starts, key_ends = [s for s, _ in keys], furthest(keys)
-    name_starts, name_ends = [s for s, _ in covered], furthest(covered)
     return ([p for p in names if near(p, key_starts, key_ends)]
             + [p for p in secrets if near(p, name_starts, name_ends)])
 

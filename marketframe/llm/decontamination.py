@@ -20,6 +20,7 @@ from marketframe.llm.corpus import stored
 from marketframe.llm.hashing import IS_SPACE, LOWER
 
 Q = 12
+SHORT_Q = 8               # for items so short that an edit could touch all their longer q-grams
 EDITS = 0.05              # edits allowed per character of an item
 BLOCK_BYTES = 16 << 20    # benchmark text that one pass over the documents looks for
 LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
@@ -37,12 +38,12 @@ def plain(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.where(space, np.uint32(32), np.where(data < 255, LOWER[low], data))[at], at
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """32-bit hash of the ``Q`` characters from each position, doubling the width step by step."""
+def grams(data: np.ndarray, q: int = Q) -> np.ndarray:
+    """32-bit hash of the ``q`` characters (8 or 12) from each position, doubling the width step by step."""
     two = data[:-1] * np.uint32(0x01000193) + data[1:]
     four = two[:-2] * np.uint32(0x9E3779B1) + two[2:]
     eight = four[:-4] * np.uint32(0x85EBCA77) + four[4:]
-    out = eight[:-4] * np.uint32(0xC2B2AE3D) + four[8:]
+    out = eight[:-4] * np.uint32(0xC2B2AE3D) + four[8:] if q == Q else eight
     return (out ^ (out >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
 
 
@@ -71,17 +72,21 @@ def edits_within(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int,
 class Items:
     """The q-grams of a block of benchmark items."""
 
-    def __init__(self, rows: list[tuple[int, str]]):
-        texts = {}
+    def __init__(self, rows: list[tuple[int, str]], q: int = Q):
+        texts, short = {}, []
         for item_id, text in rows:
             data = plain((text or "").strip())[0]
-            if len(data) >= Q:
+            if q == Q and 1 / EDITS <= len(data) < 2 * Q:
+                short.append((item_id, text))
+            elif len(data) >= Q:
                 texts.setdefault(data.tobytes(), item_id)
+        self.q = q
+        self.short = Items(short, SHORT_Q) if short else None
         self.ids = list(texts.values())
         self.texts = [np.frombuffer(t, np.uint32) for t in texts]
-        self.edits = np.array([min(int(EDITS * len(t)), (len(t) - Q) // Q) for t in self.texts], int)
-        self.bound = np.array([len(t) + 1 - Q - k * Q for t, k in zip(self.texts, self.edits)], int)
-        found = [grams(t) for t in self.texts]
+        self.edits = np.array([min(int(EDITS * len(t)), (len(t) - q) // q) for t in self.texts], int)
+        self.bound = np.array([len(t) + 1 - q - k * q for t, k in zip(self.texts, self.edits)], int)
+        found = [grams(t, q) for t in self.texts]
         self.gram = np.concatenate(found) if found else np.empty(0, np.uint32)
         self.item = np.repeat(np.arange(len(found)), list(map(len, found)))
         self.place = np.concatenate([np.arange(len(g)) for g in found]) if found else np.empty(0, int)
@@ -91,12 +96,16 @@ class Items:
         self.known[self.gram >> np.uint32(32 - TABLE_BITS)] = True
 
     def find(self, text: str) -> list[dict[str, int]]:
+        found = self._find(text)
+        return sorted(found + self.short.find(text), key=lambda f: (f["end"], f["item_id"])) if self.short else found
+
+    def _find(self, text: str) -> list[dict[str, int]]:
         if len(text) < Q or not self.ids:
             return []
         data, at = plain(text)
         if len(data) < Q:
             return []
-        hashes = grams(data)
+        hashes = grams(data, self.q)
         hit = np.flatnonzero(self.known[hashes >> np.uint32(32 - TABLE_BITS)])
         first = np.searchsorted(self.gram, hashes[hit], "left")
         count = np.searchsorted(self.gram, hashes[hit], "right") - first

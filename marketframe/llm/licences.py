@@ -12,7 +12,10 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright\b|©|\(c\)).*$"
+# A line is a notice if a sign or "copyright" is followed by a year or a further sign.  Notices whose year and
+# owner are placeholders may stand anywhere.  A sentence that breaks before "copyright" or "(c)" is no notice.
+COPYRIGHT_NOTICE = (r"copyright\s*(?:©|\(c\))?\s*[<\[{](?:year|yyyy)[>\]}]\s*[<\[{][^>\]}]*[>\]}]"
+                    r"|(?m:^[^\p{L}\p{N}©(\n]*(?:copyright[ \t]*(?:©|\(c\)|(?:19|20)\d\d)|(?:©|\(c\))[ \t]*(?:copyright\b|(?:19|20)\d\d)).*$)")
 # Spellings that licence matching treats as equal.
 SPELLINGS = {
     "acknowledgement": "acknowledgment", "authorisation": "authorization", "authorised": "authorized",
@@ -26,8 +29,8 @@ NOTICE = r"licen[cs]e|released under"
 
 
 def canonical(text: Column) -> Column:
-    """Lower case without copyright lines, punctuation and spelling variants; NULL counts as empty."""
-    out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, " ")
+    """Lower case without copyright notices, punctuation and spelling variants; NULL counts as empty."""
+    out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_NOTICE, " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     variants = r"\b(?:" + "|".join(sorted(SPELLINGS, key=len, reverse=True)) + r")\b"
 

@@ -97,10 +97,10 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(min(ratio), 0.05, 0.99))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray) -> Model:
-    """Fit on feature rows of trusted positives and of unlabelled text."""
+def fit(positive: np.ndarray, unlabelled: np.ndarray) -> Model | None:
+    """Fit on feature rows of trusted positives and of unlabelled text; None if either has no row."""
     if not len(positive) or not len(unlabelled):
-        raise ValueError("trusted positives and unlabelled text are both needed")
+        return None
     both = expand(np.vstack([positive, unlabelled]).astype(float))
     mean, scale = both.mean(0), both.std(0) + 1e-6
     both = (both - mean) / scale
@@ -129,7 +129,7 @@ def _feature_column(text: Column) -> Column:
     return column(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | None:
     """Learn from at most ``sample`` documents labelled good and ``sample`` unlabelled ones.
 
     Labels of the held-out quarter are never read, and no label of a bad document is used at all.
@@ -144,8 +144,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     return fit(x[is_good], x[~is_good])
 
 
-def score(text: Column, model: Model) -> Column:
-    """Probability that a whole text is good; NULL and blank texts score as documents without words."""
+def score(text: Column, model: Model | None) -> Column:
+    """Probability that a whole text is good; NULL and blank texts score as documents without words.
+
+    Without a model, as when no document is labelled good, every text scores 1, so none is rejected.
+    """
+    if model is None:
+        return F.lit(1.0)
+
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         if not len(texts):

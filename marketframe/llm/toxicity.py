@@ -35,7 +35,9 @@ LETTERS = 32
 REMEMBERED = 400_000     # word scores that a worker keeps
 
 TRIPLES = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
-SPELLED = re.compile(r"(?<!\S)(?:\w[\s.*_-]+){3,}\w(?!\S)")
+# Separators and letters have no character in common, so a long line of one kind is read once.
+SPELLED = re.compile(r"(?<!\S)(?:[^\W_][\s.*_-]+){3,}[^\W_](?!\S)")
+MAYBE_SPELLED = re.compile(r"(?<!\S)[^\W_][\s.*_-]+[^\W_][\s.*_-]")
 
 
 def letters(words: list[str]) -> np.ndarray:
@@ -101,7 +103,7 @@ def tokens(text: str) -> list[str]:
     text = text.lower()
     words = [w.strip(".,;:!?\"'()[]") for w in text.split()]
     words += [re.sub(r"[\W\d_]+", "", w) for w in words if not w.isalpha()]
-    spelled = [re.sub(r"[\s.*_-]+", "", m[0]) for m in SPELLED.finditer(text)] if re.search(r"(?<!\S)\w[\s.*_-]+\w[\s.*_-]", text) else []
+    spelled = [re.sub(r"[\s.*_-]+", "", m[0]) for m in SPELLED.finditer(text)] if MAYBE_SPELLED.search(text) else []
     return words + spelled
 
 
@@ -161,13 +163,13 @@ def _svm(x: np.ndarray, y: np.ndarray, steps: int = 600) -> tuple[np.ndarray, fl
     return w[:-1], w[-1]
 
 
-def fit(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Model:
-    """Learn word weights and the calibration from labelled documents."""
+def fit(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Model | None:
+    """Learn word weights and the calibration from labelled documents; None unless both classes have some."""
     random = np.random.default_rng(seed)
     docs = [sorted({p for p in pieces(tokens(t)) if len(p) > 2}) for t in texts]
     rows = distinct_documents(docs)
     if not (toxic[rows].any() and (~toxic[rows]).any()):
-        raise ValueError("documents of both classes are needed")
+        return None
     # First guess: the word holding the five letters (or the whole short word) most bound to toxic documents.
     grams = {w: {w, *(w[i:i + 5] for i in range(len(w) - 4))} for i in rows for w in docs[i]}
     seen = {True: Counter(), False: Counter()}
@@ -234,7 +236,7 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 1e-3)), float(w[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | None:
     """Learn from at most ``sample`` labelled documents of each class, none of the held-out quarter."""
     known = learnable_labels(labels, "toxic")
     short = docs.select("doc_id").where(F.length("text") <= SAMPLE_CHARS)
@@ -269,8 +271,14 @@ def highest_scores(texts: list[str], model: Model) -> np.ndarray:
     return np.array(out)
 
 
-def score(text: Column, model: Model) -> Column:
-    """Probability that a whole text is toxic; NULL and empty texts score as a text without insults."""
+def score(text: Column, model: Model | None) -> Column:
+    """Probability that a whole text is toxic; NULL and empty texts score as a text without insults.
+
+    Without a model, as when there are no labelled documents, every text scores 0.
+    """
+    if model is None:
+        return F.lit(0.0)
+
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         return pd.Series(model.probability(highest_scores(texts.fillna("").tolist(), model)), dtype=float)

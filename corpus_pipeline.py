@@ -46,10 +46,13 @@ def remove_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their token ids (little-endian unsigned 32-bit), the ids' number and the text they decode to."""
-    return (docs.withColumn("tokens", bpe.round_trip(F.col("text"), bpe.vocabulary_file()))
-            .select(*docs.columns, F.col("tokens.ids").alias("token_ids"),
-                    (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+    """All documents with their token ids (little-endian unsigned 32-bit), the ids' number and the text they decode to.
+
+    Columns of the documents with the names of these three are replaced.
+    """
+    kept = docs.drop("token_ids", "n_tokens", "decoded_text")
+    return (kept.select(F.struct("*").alias("doc"), bpe.round_trip(F.col("text"), bpe.vocabulary_file()).alias("tokens"))
+            .select("doc.*", F.col("tokens.ids").alias("token_ids"), (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
                     F.col("tokens.decoded").alias("decoded_text")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.corpus import stored
+from marketframe.session import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -53,21 +53,21 @@ def check_promos(requests: DataFrame, promos: DataFrame) -> DataFrame:
     upper-cased plan type, else ``not_applicable``; otherwise ``valid``.
     """
     has_code = F.col("promocode").isNotNull() & (F.col("promocode") != "")
-    coded = requests.filter(has_code).select("request_id", "ts",
-                                             F.lower("promocode").alias("code_key"))
-    catalog = promos.filter(F.col("status") == "active").select(
-        F.lower("promocode").alias("code_key"), F.col("promocode").alias("matched_code"),
-        "valid_from", "valid_to", "applicable_plan", "promocode_type",
-        F.col("promocode_value").cast("double").alias("promocode_value"))
-    hits = coded.join(catalog, "code_key").filter(
-        (F.col("valid_from") <= F.col("ts")) & (F.col("ts") <= F.col("valid_to")))
-    best = first_per_key(hits.drop("ts", "code_key"), ["request_id"],
-                         [-F.unix_micros("valid_from"), F.col("matched_code")])
+    window = F.struct((-F.unix_micros("valid_from")).alias("newest_first"), "promocode", "valid_from",
+                      "valid_to", "applicable_plan", "promocode_type",
+                      F.col("promocode_value").cast("double").alias("promocode_value"))
+    catalog = (promos.filter(F.col("status") == "active").groupBy(F.lower("promocode").alias("_code"))
+               .agg(F.sort_array(F.collect_list(window)).alias("_windows")))
+    # One catalog row per code: a lookup adds no rows, so requests need no regrouping afterwards.
+    match = F.get(F.filter("_windows", lambda w: (w["valid_from"] <= F.col("ts"))
+                           & (F.col("ts") <= w["valid_to"])), F.lit(0))
     applicable = F.upper(F.col("applicable_plan"))
     applies = (applicable.isNull() | (applicable == "") | (applicable == "ALL")
                | (applicable == F.upper(F.col("check_plan_type"))))
-    joined = requests.join(best.select("request_id", "applicable_plan", "promocode_type",
-                                       "promocode_value"), "request_id", "left")
+    joined = (requests.join(catalog, F.lower("promocode") == F.col("_code"), "left")
+              .withColumn("_match", match)
+              .select(*requests.columns, *[F.col(f"_match.{c}").alias(c) for c in (
+                  "applicable_plan", "promocode_type", "promocode_value")]))
     outcome = (F.when(~has_code | F.col("promocode").isNull(), F.lit("no_promo"))
                .when(F.col("promocode_type").isNull(), F.lit("invalid"))
                .when(~F.coalesce(applies, F.lit(False)), F.lit("not_applicable"))
@@ -210,6 +210,7 @@ def payment_candidates(requests: DataFrame, reconciled: DataFrame, plans: DataFr
     return checked.withColumn("postable", postable)
 
 
+# A stored transaction also names the request that posted it.
 TRANSACTION_COLUMNS = ["payment_id", "user_id", "order_id", "plan_id", "payment_type", "amount",
                        "claimed_amount", "currency", "payment_status", "ts"]
 
@@ -232,7 +233,28 @@ def post_transactions(candidates: DataFrame, posted_before: DataFrame | None = N
                         F.col("final_price").alias("amount"),
                         F.col("amount").alias("claimed_amount"),
                         F.lit("INR").alias("currency"), F.lit("captured").alias("payment_status"),
-                        "ts")
+                        "ts", "request_id")
+
+
+def payment_outcomes(reconciled: DataFrame, candidates: DataFrame,
+                     transactions: DataFrame) -> DataFrame:
+    """One (request_id, outcome) per payment request of either channel.
+
+    A gateway payment that fails its checks keeps that outcome.  Others are
+    ``posted``, ``already_posted`` if another request posted the same payment,
+    or say why they cannot be: ``no_payment_id``, ``unknown_plan``, the promo
+    code's ``invalid`` or ``not_applicable``, or ``no_price`` for free days.
+    """
+    posted = transactions.select("payment_id", F.col("request_id").alias("posted_by"))
+    decided = candidates.join(posted, "payment_id", "left")
+    reason = (F.when(F.col("posted_by") == F.col("request_id"), F.lit("posted"))
+              .when(F.col("payment_id").isNull(), F.lit("no_payment_id"))
+              .when(F.col("plan_name").isNull(), F.lit("unknown_plan"))
+              .when(F.col("promo_outcome").isin("invalid", "not_applicable"), F.col("promo_outcome"))
+              .when(~F.col("postable"), F.lit("no_price"))
+              .otherwise(F.lit("already_posted")))
+    return (reconciled.filter(F.col("outcome") != "verified").select("request_id", "outcome")
+            .unionByName(decided.select("request_id", reason.alias("outcome"))))
 
 
 def mark_orders_paid(order_outcomes: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -250,8 +272,8 @@ def validate_promos(requests: DataFrame, order_outcomes: DataFrame, plans: DataF
     """Promo check of every quote, order and payment request at its own time.
 
     The plan type is the caller's for quotes and the plan's name otherwise
-    (for gateway payments, the plan of their order; unknown order or plan is
-    ``unknown_plan``).
+    (for gateway payments, the plan of their order).  An unknown order or plan
+    is ``unknown_plan`` whatever the code.
     """
     endpoints = (QUOTE, ORDER, GATEWAY_PAYMENT, STORE_PAYMENT)
     reqs = requests.filter(F.col("endpoint").isin(*endpoints)).select(
@@ -264,7 +286,7 @@ def validate_promos(requests: DataFrame, order_outcomes: DataFrame, plans: DataF
         "check_plan_type",
         F.when(F.col("endpoint") == QUOTE, F.col("plan_type")).otherwise(F.col("plan_name")))
     checked = check_promos(with_plan, promos)
-    outcome = F.when((F.col("endpoint") != QUOTE) & F.col("plan_name").isNull(),
+    outcome = F.when(F.col("plan_name").isNull(),
                      F.lit("unknown_plan")).otherwise(F.col("promo_outcome"))
     valid = F.col("outcome") == "valid"
     return checked.withColumn("outcome", outcome).select(
@@ -513,11 +535,11 @@ vq AS (
                        'verify_apple_payment')),
 {_promo_cte("vq", "vc")}
 SELECT request_id,
-       CASE WHEN endpoint <> 'apply_promocode' AND plan_name IS NULL THEN 'unknown_plan'
+       CASE WHEN plan_name IS NULL THEN 'unknown_plan'
             ELSE promo_outcome END AS outcome,
-       CASE WHEN endpoint <> 'apply_promocode' AND plan_name IS NULL THEN NULL
+       CASE WHEN plan_name IS NULL THEN NULL
             WHEN promo_outcome = 'valid' THEN promocode_type END AS promocode_type,
-       CASE WHEN endpoint <> 'apply_promocode' AND plan_name IS NULL THEN NULL
+       CASE WHEN plan_name IS NULL THEN NULL
             WHEN promo_outcome = 'valid' THEN promocode_value END AS promocode_value
 FROM vc
 """
@@ -535,7 +557,7 @@ vq AS (
                        'verify_apple_payment')),
 {_promo_cte("vq", "vc")}
 SELECT lower(promocode) AS code_key, endpoint,
-       CASE WHEN endpoint <> 'apply_promocode' AND plan_name IS NULL THEN 'unknown_plan'
+       CASE WHEN plan_name IS NULL THEN 'unknown_plan'
             ELSE promo_outcome END AS outcome,
        COUNT(*) AS requests
 FROM vc WHERE promocode IS NOT NULL AND promocode <> ''

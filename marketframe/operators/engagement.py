@@ -158,31 +158,53 @@ def co_viewed_listings(view_events: DataFrame, listings: DataFrame, k: int = 10,
     listings are dealt into chunks of about ``chunk`` by hash, and the join key
     is (user, chunk, partner chunk): every row is copied once per partner
     chunk of its own user, so a user who viewed everything is spread over
-    many tasks of at most ``chunk`` x ``chunk`` pairs instead of one.  Pair
-    counts aggregate map-side right after the join; pairs below
-    ``min_common`` are dropped before the top-k cut.
+    many tasks of at most ``chunk`` x ``chunk`` pairs instead of one.  Each
+    pair is counted in one direction, with map-side partial counts right after
+    the join, and mirrored once pairs below ``min_common`` are gone.
     """
     seen = known_views(view_events, listings).select("user_id", "script_id").distinct()
     degree = seen.groupBy("user_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("chunks"))
     dealt = (seen.join(degree, "user_id")
-             .withColumn("part", F.pmod(F.xxhash64("script_id"), F.col("chunks")).cast("int"))
-             .withColumn("partners", F.sequence(F.lit(0), F.col("chunks") - 1)))
+             .withColumn("part", F.pmod(F.xxhash64("script_id"), F.col("chunks")).cast("int")))
     left = dealt.select("user_id", F.col("part").alias("a_part"),
-                        F.explode("partners").alias("b_part"), "script_id")
-    right = dealt.select("user_id", F.explode("partners").alias("a_part"),
-                         F.col("part").alias("b_part"),
-                         F.col("script_id").alias("other_script_id"))
-    pairs = (left.join(right, ["user_id", "a_part", "b_part"])
-             .filter(F.col("script_id") != F.col("other_script_id"))
-             .groupBy("script_id", "other_script_id")
-             .agg(F.count(F.lit(1)).alias("common_viewers"))
-             .filter(F.col("common_viewers") >= min_common))
+                        F.explode(F.sequence("part", F.col("chunks") - 1)).alias("b_part"),
+                        F.col("script_id").alias("a"))
+    right = dealt.select("user_id", F.explode(F.sequence(F.lit(0), "part")).alias("a_part"),
+                         F.col("part").alias("b_part"), F.col("script_id").alias("b"))
+    once = (left.join(right, ["user_id", "a_part", "b_part"])
+            .filter((F.col("a_part") < F.col("b_part")) | (F.col("a") < F.col("b")))
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("common_viewers"))
+            .filter(F.col("common_viewers") >= min_common))
+    pairs = once.select(F.inline(F.array(
+        F.struct(F.col("a").alias("script_id"), F.col("b").alias("other_script_id"), "common_viewers"),
+        F.struct(F.col("b").alias("script_id"), F.col("a").alias("other_script_id"), "common_viewers"))))
     top = top_per_key(pairs, ["script_id"],
                       [F.col("common_viewers").desc(), F.col("other_script_id").asc()], k)
     return top.select("script_id", "position", "other_script_id", "common_viewers")
 
 
+def recommended_listings(view_events: DataFrame, recent: DataFrame, co_viewed: DataFrame,
+                         k: int = 10) -> DataFrame:
+    """For each user the ``k`` best listings they never opened.
+
+    Candidates are the neighbours (``co_viewed``) of a user's recent listings
+    (``recent``), scored by the sum of common viewers over the recent listings
+    they neighbour.  Whatever the user opened at any time is left out.  A user
+    has at most recent times neighbour candidates, and the history is looked up
+    by (user, listing), so a heavy viewer's is spread over many tasks.
+    """
+    scored = (recent.select("user_id", "script_id")
+              .join(co_viewed.select("script_id", "other_script_id", "common_viewers"), "script_id")
+              .groupBy("user_id", F.col("other_script_id").alias("script_id"))
+              .agg(F.sum("common_viewers").alias("score")))
+    unseen = scored.join(view_events.select("user_id", "script_id").distinct(),
+                         ["user_id", "script_id"], "left_anti")
+    top = top_per_key(unseen, ["user_id"], [F.col("score").desc(), F.col("script_id").asc()], k)
+    return top.select("user_id", "position", "script_id", "score")
+
+
 def approx_distinct_viewers(view_events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact views and approximate distinct viewers per listing (HyperLogLog++)."""
     views = distinct_requests(view_events).filter(F.col("user_id").isNotNull())
@@ -277,3 +299,12 @@ r AS (SELECT *, row_number() OVER (PARTITION BY script_id ORDER BY common_viewer
       FROM p)
 SELECT script_id, CAST(rn AS INTEGER) AS position, other_script_id, common_viewers FROM r WHERE rn <= 10
 """
+
+RECOMMENDED_LISTINGS_SQL = f"""
+WITH recent AS ({RECORD_VIEWS_SQL}), near AS ({CO_VIEWED_LISTINGS_SQL}),
+c AS (SELECT r.user_id, n.other_script_id AS script_id, CAST(SUM(n.common_viewers) AS BIGINT) AS score
+      FROM recent r JOIN near n USING (script_id) GROUP BY 1, 2),
+o AS (SELECT c.*, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, script_id) AS rn FROM c
+      WHERE NOT EXISTS (SELECT 1 FROM view_events v WHERE v.user_id = c.user_id AND v.script_id = c.script_id))
+SELECT user_id, CAST(rn AS INTEGER) AS position, script_id, score FROM o WHERE rn <= 10
+"""

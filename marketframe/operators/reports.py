@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.ordering import first_per_key
+from marketframe.functions.ordering import first_per_key, sort_key
+from marketframe.functions.text import strip_ws
 from marketframe.functions.time import utc_month
 
 
@@ -35,39 +38,38 @@ def conversion_funnel(app_users: DataFrame, view_events: DataFrame, item_outcome
         F.count("ordered").alias("orderers"), F.count("paid").alias("payers"))
 
 
-def subscription_state_monthly(subscriptions: DataFrame) -> DataFrame:
-    """Users on each plan type at every month end of the subscription history.
+def subscription_state_daily(subscriptions: DataFrame, through: date = date(2025, 12, 31)) -> DataFrame:
+    """Users on each plan type on every day from the earliest start date to ``through``.
+
+    On a day a user is on their row with the latest start date up to it; of rows
+    that start together the one created last, then with the highest plan id, then
+    the first plan type counts.  End dates and ``is_active`` don't matter, so a
+    row holds until a later one starts.  Plan types are stripped and upper-cased.
 
-    A row covers the dates from its start up to (not including) its end date;
-    an open end covers the rest of the history.  At each month end a user is
-    on the covering row with the latest start (then creation, then plan id);
-    plan types are trimmed and upper-cased.  The history spans the months from
-    the earliest to the latest start date.  Each row is expanded only over the
-    month ends it covers inside that span, so the work grows with rows times
-    months covered, not users times all months.
+    A day's counts are sums of the moves up to it: each start adds its user to
+    one plan and takes them from the one before.  Only days with moves are
+    computed, so the work grows with subscriptions, not with users times days.
     """
-    span = subscriptions.agg(F.last_day(F.min("start_date")).alias("first_end"),
-                             F.last_day(F.max("start_date")).alias("last_end"),
-                             F.lit(1).alias("_one"))
-    rows = (subscriptions.filter(F.col("start_date").isNotNull())
-            .withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one"))
-    first_end = F.last_day(F.col("start_date"))
-    stop = F.least(F.col("last_end"),
-                   F.coalesce(F.date_sub(F.col("end_date"), 1), F.col("last_end")))
-    covered = rows.filter(first_end <= stop).withColumn(
-        "month_end", F.explode(F.transform(
-            F.sequence(F.lit(0), F.months_between(F.last_day(stop), first_end).cast("int")),
-            lambda i: F.last_day(F.add_months(first_end, i)))))
-    covered = covered.filter((F.col("month_end") >= F.col("start_date"))
-                             & (F.col("month_end") <= stop))
-    current = first_per_key(
-        covered.select("user_id", "month_end", "start_date", "created_at", "plan_id",
-                       F.upper(F.trim(F.col("plan_type"))).alias("plan_type")),
-        ["user_id", "month_end"],
-        [-F.unix_date("start_date"), F.col("created_at").isNull().cast("int"),
-         -F.coalesce(F.unix_micros("created_at"), F.lit(0)),
-         F.col("plan_id").isNull().cast("int"), -F.coalesce(F.col("plan_id"), F.lit(0))])
-    return current.groupBy("month_end", "plan_type").agg(F.count(F.lit(1)).alias("users"))
+    rows = subscriptions.filter(F.col("start_date").isNotNull()).select(
+        "user_id", "start_date", "created_at", "plan_id",
+        F.upper(strip_ws(F.col("plan_type"))).alias("plan_type"))
+    starts = first_per_key(rows, ["user_id", "start_date"], [
+        *sort_key(F.unix_micros("created_at"), descending=True, nulls_first=False),
+        *sort_key("plan_id", descending=True, nulls_first=False), *sort_key("plan_type")])
+    by_user = Window.partitionBy("user_id").orderBy("start_date")
+    moves = starts.select("start_date", "plan_type", F.lag("plan_type").over(by_user).alias("left"),
+                          F.lag(F.lit(-1), 1, 0).over(by_user).alias("leaves"))
+    changes = (moves.select("start_date", F.inline(F.array(
+        F.struct("plan_type", F.lit(1).alias("n")),
+        F.struct(F.col("left").alias("plan_type"), F.col("leaves").alias("n")))))
+        .filter(F.col("n") != 0).groupBy("plan_type", "start_date").agg(F.sum("n").alias("n")))
+    by_plan = Window.partitionBy("plan_type").orderBy("start_date")
+    until = F.least(F.coalesce(F.date_sub(F.lead("start_date").over(by_plan), 1), F.lit(through)),
+                    F.lit(through))
+    spans = changes.select("start_date", "plan_type", F.sum("n").over(by_plan).alias("users"),
+                           until.alias("until"))
+    return spans.filter((F.col("users") > 0) & (F.col("start_date") <= F.col("until"))).select(
+        F.explode(F.sequence("start_date", "until")).alias("state_date"), "plan_type", "users")
 
 
 def snapshot_counts(name: str, read: DataFrame, written: DataFrame) -> DataFrame:
@@ -106,3 +108,16 @@ SELECT cohort, COUNT(*) AS users, COUNT(*) FILTER (WHERE viewed) AS viewers,
        COUNT(*) FILTER (WHERE added) AS adders, COUNT(*) FILTER (WHERE ordered) AS orderers,
        COUNT(*) FILTER (WHERE paid) AS payers
 FROM steps GROUP BY 1"""
+
+
+def subscription_state_daily_sql(key: str) -> str:
+    """Reference SQL (DuckDB): looks every user up on every day."""
+    from marketframe.operators.billing import roll_subscriptions_sql
+    return f"""WITH s AS ({roll_subscriptions_sql(key)}),
+days AS (SELECT CAST(unnest(generate_series((SELECT MIN(start_date) FROM s), DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE)
+           AS state_date),
+r AS (SELECT d.state_date, s.user_id, upper(trim(s.plan_type)) AS plan_type,
+             row_number() OVER (PARTITION BY d.state_date, s.user_id ORDER BY s.start_date DESC, s.created_at DESC NULLS LAST,
+                                s.plan_id DESC NULLS LAST, upper(trim(s.plan_type))) AS rn
+      FROM days d JOIN s ON s.start_date <= d.state_date)
+SELECT state_date, plan_type, COUNT(*) AS users FROM r WHERE rn = 1 GROUP BY 1, 2"""

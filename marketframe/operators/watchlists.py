@@ -381,6 +381,17 @@ def watchlist_pages(lists: DataFrame, contents: DataFrame, page: int, limit: int
                         F.lit(page > 1).alias("has_prev_page"))
 
 
+def watchlist_page_table(lists: DataFrame, contents: DataFrame, per_page: int = 10) -> DataFrame:
+    """Every page of every existing list, with the list's totals; an empty list has one page."""
+    rows = contents.groupBy("watchlist_id").agg(F.count(F.lit(1)).alias("total_stocks"))
+    totals = (lists.select("watchlist_id").join(rows, "watchlist_id", "left")
+              .withColumn("total_stocks", F.coalesce("total_stocks", F.lit(0)))
+              .withColumn("total_pages", F.greatest(F.ceil(F.col("total_stocks") / per_page), F.lit(1))))
+    return totals.withColumn("page", F.explode(F.sequence(F.lit(1), F.col("total_pages").cast("int")))).select(
+        "watchlist_id", "page", "total_stocks", "total_pages",
+        (F.col("page") < F.col("total_pages")).alias("has_next_page"), (F.col("page") > 1).alias("has_prev_page"))
+
+
 def watchlist_popularity(items: DataFrame) -> DataFrame:
     """Lists holding each listing and their distinct owners."""
     return items.groupBy("script_id").agg(F.count_distinct("watchlist_id").alias("lists"),
@@ -608,3 +619,13 @@ SELECT l.watchlist_id, p.script_id,
        EXISTS (SELECT 1 FROM items i WHERE i.watchlist_id = l.watchlist_id
                AND i.script_id = p.script_id) AS watchlist_status
 FROM lists l, page p"""
+
+WATCHLIST_PAGES_SQL = f"""
+WITH c AS ({WATCHLIST_CONTENTS_SQL}), l AS ({USER_WATCHLISTS_SQL}),
+t AS (SELECT l.watchlist_id, COUNT(c.script_id) AS total_stocks,
+             greatest(CAST(ceil(COUNT(c.script_id) / 10.0) AS BIGINT), 1) AS total_pages
+      FROM l LEFT JOIN c USING (watchlist_id) GROUP BY 1)
+SELECT watchlist_id, CAST(page AS INTEGER) AS page, total_stocks, total_pages,
+       page < total_pages AS has_next_page, page > 1 AS has_prev_page
+FROM (SELECT *, unnest(range(1, total_pages + 1)) AS page FROM t)
+"""

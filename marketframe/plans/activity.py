@@ -87,6 +87,12 @@ def co_viewed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          read_table(spark, tables_dir, "listings"))
 
 
+def recommended_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, listings = _views(spark, tables_dir), read_table(spark, tables_dir, "listings")
+    return engagement.recommended_listings(views, engagement.record_views(views, listings),
+                                           engagement.co_viewed_listings(views, listings))
+
+
 def approx_distinct_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.approx_distinct_viewers(_views(spark, tables_dir))
 

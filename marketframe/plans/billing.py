@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.operators import billing
 from marketframe.session import checkpoint_root, run_location
@@ -70,17 +71,29 @@ def posted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions posted over the whole log, checkpointed for the reports built on them."""
     requests, plans, promos = _tables(spark, tables_dir)
     cands = billing.payment_candidates(requests, _reconciled(spark, tables_dir), plans, promos)
-    return billing.post_transactions(cands).checkpoint()
+    return billing.post_transactions(cands).select(*billing.TRANSACTION_COLUMNS).checkpoint()
 
 
-def post_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posted_transactions(spark, tables_dir)
+def post_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Post payments; write the transactions, and the orders with those paid marked."""
+    out = out_dir or run_location(spark, "transactions")
+    requests, plans, promos = _tables(spark, tables_dir)
+    orders = _orders(spark, tables_dir)
+    reconciled = billing.reconcile_payments(requests, orders, gateway_key(spark))
+    write_table(billing.post_transactions(
+        billing.payment_candidates(requests, reconciled, plans, promos)), f"{out}/transactions")
+    posted = spark.read.parquet(f"{out}/transactions")
+    write_table(billing.mark_orders_paid(orders, posted), f"{out}/orders")
+    return posted.select(*billing.TRANSACTION_COLUMNS)
 
 
-def roll_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"),
-                                      posted_transactions(spark, tables_dir),
-                                      read_table(spark, tables_dir, "plans"))
+def roll_subscriptions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the posted payments to the subscriptions and write them as a new snapshot."""
+    out = out_dir or run_location(spark, "subscriptions")
+    write_table(billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"),
+                                           posted_transactions(spark, tables_dir),
+                                           read_table(spark, tables_dir, "plans")), out)
+    return spark.read.parquet(out)
 
 
 def revenue_by_plan_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,29 +102,42 @@ def revenue_by_plan_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def billing_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                transactions_before: str | None = None) -> DataFrame:
+                previous: str | None = None) -> DataFrame:
     """Price and record orders, verify and post payments, mark orders paid, roll subscriptions.
 
-    Writes ``orders`` (created or paid), ``transactions`` (each payment id
-    once; ids already in ``transactions_before`` are not posted again),
-    ``subscriptions`` as a new snapshot and ``outcomes`` (one per request).
-    Returns the transactions posted by this run, read back from storage.
+    Writes one version of the billing tables: ``order_outcomes``, ``orders``
+    (created or paid), ``transactions`` (each payment id once),
+    ``subscriptions`` and ``outcomes`` (one per request of this log).
+
+    ``previous`` is the folder of the version to start from.  Its orders and
+    transactions are carried over and never decided again, and subscriptions
+    follow from the stored table and all transactions.  So a rerun over the
+    same log writes the same tables, and a log may be processed in slices.
+    Returns the transactions that this run posted.
     """
     out = out_dir or run_location(spark, "billing")
     requests, plans, promos = _tables(spark, tables_dir)
-    orders = billing.create_payment_orders(requests, plans, promos)
-    write_table(orders, f"{out}/order_outcomes")
-    orders = spark.read.parquet(f"{out}/order_outcomes")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    def carried(name: str) -> DataFrame | None:
+        return spark.read.parquet(f"{previous}/{name}") if previous else None
+
+    orders, before = billing.create_payment_orders(requests, plans, promos), carried("order_outcomes")
+    if before is not None:
+        orders = before.unionByName(orders.join(before.select("request_id"), "request_id", "left_anti"))
+    orders = saved(orders, "order_outcomes")
     reconciled = billing.reconcile_payments(requests, orders, gateway_key(spark))
-    before = spark.read.parquet(transactions_before) if transactions_before else None
-    posted = billing.post_transactions(
-        billing.payment_candidates(requests, reconciled, plans, promos), before)
-    write_table(posted, f"{out}/transactions")
-    posted = spark.read.parquet(f"{out}/transactions")
-    write_table(billing.mark_orders_paid(orders, posted), f"{out}/orders")
-    write_table(billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"), posted,
-                                           plans), f"{out}/subscriptions")
-    outcomes = (orders.select("request_id", "outcome")
-                .unionByName(reconciled.select("request_id", "outcome")))
-    write_table(outcomes, f"{out}/outcomes")
+    candidates = billing.payment_candidates(requests, reconciled, plans, promos)
+    before = carried("transactions")
+    posted = saved(billing.post_transactions(candidates, before), "posted")
+    transactions = saved(posted if before is None else before.unionByName(posted), "transactions")
+    saved(billing.mark_orders_paid(orders, transactions), "orders")
+    saved(billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"), transactions,
+                                     plans), "subscriptions")
+    asked = requests.filter(F.col("endpoint") == billing.ORDER).select("request_id")
+    saved(orders.join(asked, "request_id", "left_semi").select("request_id", "outcome")
+          .unionByName(billing.payment_outcomes(reconciled, candidates, transactions)), "outcomes")
     return posted.select(*billing.TRANSACTION_COLUMNS)

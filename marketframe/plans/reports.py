@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import accounts, billing, reports, watchlists
+from marketframe.operators import accounts, billing, integrity, reports, watchlists
 from marketframe.plans import billing as billing_jobs
 from marketframe.session import run_location
 from marketframe.sources.tables import distinct_requests, read_table, write_table
@@ -35,6 +35,16 @@ def market_snapshot_load(spark: SparkSession, tables_dir: str,
     return reduce(DataFrame.unionByName, counts)
 
 
+def audit_references(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the keys that lead nowhere, per reference, and write each of them with its rows."""
+    out = out_dir or run_location(spark, "references")
+    names = dict.fromkeys(n for table, _, owner, _ in integrity.REFERENCES for n in (table, owner))
+    write_table(integrity.referring_keys({n: read_table(spark, tables_dir, n) for n in names}), f"{out}/keys")
+    keys = spark.read.parquet(f"{out}/keys")
+    write_table(integrity.orphans(keys), f"{out}/orphans")
+    return integrity.audit_references(keys)
+
+
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = distinct_requests(read_table(spark, tables_dir, "api_requests"))
     listings = read_table(spark, tables_dir, "listings")
@@ -48,8 +58,8 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscription_state_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users per plan type at each month end, over the subscriptions after billing."""
+    """Users per plan type on every day, over the subscriptions after billing."""
     rolled = billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"),
                                         billing_jobs.posted_transactions(spark, tables_dir),
                                         read_table(spark, tables_dir, "plans"))
-    return reports.subscription_state_monthly(rolled)
+    return reports.subscription_state_daily(rolled)

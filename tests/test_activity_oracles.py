@@ -20,6 +20,7 @@ CASES = {
     "view_sessions": (activity.view_sessions, engagement.VIEW_SESSIONS_SQL),
     "trending_listings": (activity.trending_listings, engagement.TRENDING_LISTINGS_SQL),
     "co_viewed_listings": (activity.co_viewed_listings, engagement.CO_VIEWED_LISTINGS_SQL),
+    "recommended_listings": (activity.recommended_listings, engagement.RECOMMENDED_LISTINGS_SQL),
     "bookmark_replay": (activity.bookmark_replay, bookmarks.BOOKMARK_REPLAY_SQL),
     "add_bookmarks": (activity.add_bookmarks, bookmarks.ADD_BOOKMARKS_SQL),
     "remove_bookmarks": (activity.remove_bookmarks, bookmarks.REMOVE_BOOKMARKS_SQL),

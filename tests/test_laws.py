@@ -15,7 +15,7 @@ CUT = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
 def _rows(df) -> list:
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_view_log_loads_the_same_in_slices(spark, small_dir, scratch):
@@ -49,8 +49,16 @@ def test_billing_rerun_posts_nothing_twice(spark, small_dir, scratch):
     first = billing.billing_run(spark, small_dir, f"{scratch}/billing-1")
     assert first.count() == first.select("payment_id").distinct().count() > 0
     again = billing.billing_run(spark, small_dir, f"{scratch}/billing-2",
-                                transactions_before=f"{scratch}/billing-1/transactions")
+                                previous=f"{scratch}/billing-1")
     assert again.count() == 0
+    for name in ("orders", "transactions", "subscriptions", "outcomes"):
+        one, two = (spark.read.parquet(f"{scratch}/billing-{i}/{name}") for i in (1, 2))
+        assert one.count() > 0 and _rows(one) == _rows(two), name
+    asked = read_table(spark, small_dir, "api_requests").filter(F.col("endpoint").isin(
+        "razorpay_create_order", "razorpay_verify_payment", "verify_apple_payment"))
+    outcomes = spark.read.parquet(f"{scratch}/billing-1/outcomes")
+    assert sorted(r.request_id for r in outcomes.collect()) == sorted(
+        r.request_id for r in asked.select("request_id").distinct().collect())
     orders = spark.read.parquet(f"{scratch}/billing-1/orders")
     paid = orders.filter(F.col("status") == "paid").select("order_id").distinct().count()
     gateway = first.filter(F.col("payment_type") == "Razorpay").select("order_id").distinct()

@@ -1,15 +1,16 @@
-"""Cross-domain reports: snapshot counts, the funnel's base counts, monthly plan states."""
+"""Cross-domain reports: snapshot counts, the funnel, daily plan states, references between tables."""
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from datetime import date
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from marketframe.operators import reports
+from marketframe.operators import integrity, reports
 from marketframe.plans import reports as jobs
 from marketframe.sources.tables import read_table
 
@@ -38,36 +39,34 @@ def test_funnel_counts_users_and_viewers(spark, small_dir):
         assert row["orderers"] >= row["payers"] or row["payers"] >= 0
 
 
-def _month_ends(first: date, last: date) -> list[date]:
-    out, d = [], pd.Timestamp(first) + pd.offsets.MonthEnd(0)
-    while d.date() <= last:
-        out.append(d.date())
-        d = d + pd.offsets.MonthEnd(1)
-    return out
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_daily_subscription_states(spark, small_dir, odd_dir, which):
+    from marketframe.plans.billing import SAMPLE_GATEWAY_KEY
+    tables = small_dir if which == "small" else odd_dir
+    assert_same_rows(jobs.subscription_state_daily(spark, tables),
+                     reports.subscription_state_daily_sql(SAMPLE_GATEWAY_KEY), tables)
+
+
+def test_daily_counts_add_up_to_the_users_who_started(spark, small_dir):
+    subs = read_table(spark, small_dir, "subscriptions")
+    got: dict[date, int] = {}
+    for r in reports.subscription_state_daily(subs).collect():
+        got[r["state_date"]] = got.get(r["state_date"], 0) + r["users"]
+    first = sorted(r["d"] for r in subs.groupBy("user_id").agg(F.min("start_date").alias("d")).collect())
+    assert len(got) == (date(2025, 12, 31) - first[0]).days + 1
+    assert all(n == bisect_right(first, day) for day, n in got.items())
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_monthly_states_match_brute_force(spark, small_dir, odd_dir, which):
+def test_references(spark, small_dir, odd_dir, scratch, which):
     tables = small_dir if which == "small" else odd_dir
-    subs = pq.read_table(f"{tables}/subscriptions.parquet").to_pandas()
-    subs = subs[subs["start_date"].notna()]
-    ends = _month_ends(subs["start_date"].min(), (pd.Timestamp(subs["start_date"].max())
-                                                  + pd.offsets.MonthEnd(0)).date())
-    want: dict[tuple, int] = {}
-    for uid, g in subs.groupby("user_id"):
-        for d in ends:
-            cov = g[(g["start_date"] <= d) & (g["end_date"].isna() | (g["end_date"] > d))]
-            if cov.empty:
-                continue
-            cov = cov.assign(c=cov["created_at"].fillna(pd.Timestamp(0, tz="UTC")),
-                             p=cov["plan_id"].fillna(0))
-            best = cov.sort_values(["start_date", "c", "p"], ascending=False).iloc[0]
-            key = (d, str(best["plan_type"]).strip().upper())
-            want[key] = want.get(key, 0) + 1
-    got = {(r["month_end"], r["plan_type"]): r["users"]
-           for r in reports.subscription_state_monthly(
-               read_table(spark, tables, "subscriptions")).collect()}
-    assert got == want
+    out = f"{scratch}/references-{which}"
+    assert assert_same_rows(jobs.audit_references(spark, tables, out), integrity.AUDIT_REFERENCES_SQL, tables) == 14
+    lost = spark.read.parquet(f"{out}/orphans").groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("keys"))
+    summary = integrity.audit_references(spark.read.parquet(f"{out}/keys")).filter("orphan_keys > 0")
+    assert sorted(map(tuple, lost.collect())) == sorted(
+        map(tuple, summary.select("table_name", "column_name", "orphan_rows", "orphan_keys").collect()))
 
 
 def test_funnel_steps_match_model_and_billing_sql(spark, small_dir):

@@ -209,6 +209,7 @@ SQL_CASES = {
                                        watchlists.REMOVE_WATCHLIST_ITEMS_AUDITED_SQL),
     "user_watchlists": (jobs.user_watchlists, watchlists.USER_WATCHLISTS_SQL),
     "watchlist_contents": (jobs.watchlist_contents, watchlists.WATCHLIST_CONTENTS_SQL),
+    "watchlist_pages": (jobs.watchlist_pages, watchlists.WATCHLIST_PAGES_SQL),
     "watchlist_popularity": (jobs.watchlist_popularity, watchlists.WATCHLIST_POPULARITY_SQL),
     "flag_watchlisted": (jobs.flag_watchlisted, watchlists.FLAG_WATCHLISTED_SQL),
 }

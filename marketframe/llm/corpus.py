@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.session import run_location
-
 HOLD_OUT_FOLDS, HOLD_OUT_FOLD = 4, 2
 
 
@@ -32,14 +30,3 @@ def learnable_labels(labels: DataFrame, label: str) -> DataFrame:
 def draw(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of their doc_id: a repeatable random sample."""
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once to the cluster's shared folder and read it back.
-
-    Later steps then neither repeat its work nor depend on executors that may be lost.
-    """
-    spark = df.sparkSession
-    path = run_location(spark, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

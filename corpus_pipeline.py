@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import bpe, credentials, decontamination, minhash, quality
-from marketframe.llm.corpus import read_corpus, stored
+from marketframe.llm.corpus import read_corpus
 from marketframe.llm.jobs import GOOD_FROM
+from marketframe.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

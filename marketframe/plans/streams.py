@@ -24,12 +24,11 @@ def record_views_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def view_counts_windowed(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     out = out_dir or run_location(spark, "view_counts_stream")
-    query = view_streams.view_counts_windowed_batches(
-        spark, view_streams.read_stream(spark, tables_dir, "view_events"), f"{out}/checkpoint",
-        f"{out}/table")
-    query.awaitTermination()
-    view_streams.flush_view_windows(spark, f"{out}/table")
-    return view_streams.emitted_windows(spark, f"{out}/table")
+    for query in view_streams.view_counts_windowed(view_streams.read_stream(spark, tables_dir, "view_events"),
+                                                   f"{out}/checkpoint", f"{out}/table"):
+        query.awaitTermination()
+    closed = view_streams.closed_windows(spark, f"{out}/table")
+    return closed.unionByName(view_streams.open_windows(read_table(spark, tables_dir, "view_events"), closed))
 
 
 def drop_blocked_requests_stream(spark: SparkSession, tables_dir: str,
@@ -46,9 +45,7 @@ def throttle_passcode_stream(spark: SparkSession, tables_dir: str, out_dir: str
                              ) -> DataFrame:
     out = out_dir or run_location(spark, "passcode_stream")
     users = table_path(tables_dir, "app_users")
-    query = request_streams.throttle_passcode_stream(
-        spark, view_streams.read_stream(spark, tables_dir, "api_requests"), users,
-        f"{out}/checkpoint", f"{out}/table")
-    query.awaitTermination()
-    request_streams.flush_passcode_sends(spark, f"{out}/table", users)
-    return request_streams.passcode_outcomes(spark, f"{out}/table")
+    for query in request_streams.throttle_passcode_stream(
+            spark, view_streams.read_stream(spark, tables_dir, "api_requests"), users, f"{out}/checkpoint", f"{out}/table"):
+        query.awaitTermination()
+    return request_streams.passcode_outcomes(spark, f"{out}/table", read_table(spark, tables_dir, "api_requests"), users)

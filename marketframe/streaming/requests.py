@@ -1,144 +1,126 @@
-"""Streaming jobs over the API request log.
-
-Redelivered copies are identical rows, arrival time included, so they are
-dropped with ``dropDuplicatesWithinWatermark`` on ``request_id`` under an
-arrival-time watermark: a copy inside the watermark meets the kept original
-in the deduplication state, and a copy behind it is dropped as late, after
-its original already passed.  The log arrives in arrival order, so no
-original falls behind the watermark.
-"""
+"""Streaming jobs over the API request log: the blocked-user filter and passcode sends."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
+from marketframe.functions.time import utc_date
 from marketframe.operators import accounts
 from marketframe.operators.engagement import blocked_user_ids
 from marketframe.sources.tables import write_once
+from marketframe.streaming.views import is_late, watermark
 
-REDELIVERY_WINDOW = "1 hour"
-
-
-def distinct_stream(requests: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    return (requests.withWatermark("received_at", window)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+PASSED = "request_id long, ts timestamp, user_id long, endpoint string, event_date date, batch_id long"
 
 
 def drop_blocked_requests_stream(spark: SparkSession, requests: DataFrame, users_path: str,
-                                 checkpoint: str, output: str, trigger: dict | None = None):
+                                 checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the blocked-user filter; returns the running query.
 
-    Each micro-batch re-reads the users table at ``users_path``, so the
-    blocked set is never older than one trigger interval (keep it at or under
-    four hours).  Passing requests are written to ``output/batch_id=<id>``.
+    Each micro-batch re-reads the users table at ``users_path``, so the blocked set is never older
+    than one trigger interval (keep it at or under four hours).  Passing requests are written to
+    ``output/batch_id=<id>``, by event date.
+
+    A redelivered copy has the event time of its original, however late it comes.  So a request is
+    looked up among those of its own days that passed before, without a time limit, and files may be
+    read in any order.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         blocked = blocked_user_ids(spark.read.parquet(users_path))
-        passed = batch.join(blocked, "user_id", "left_anti").select(
-            "request_id", "ts", "user_id", "endpoint")
-        write_once(passed, f"{output}/batch_id={batch_id}")
+        passed = (batch.dropDuplicates(["request_id"]).join(blocked, "user_id", "left_anti")
+                  .select("request_id", "ts", "user_id", "endpoint", utc_date(F.col("ts")).alias("event_date")))
+        if batch_id:
+            days = [r[0] for r in batch.select(utc_date(F.col("ts"))).distinct().collect()]
+            before = (spark.read.schema(PASSED).parquet(output)
+                      .filter((F.col("batch_id") < batch_id) & F.col("event_date").isin(days)))
+            passed = passed.join(before.select("request_id"), "request_id", "left_anti")
+        write_once(passed, f"{output}/batch_id={batch_id}", partition_by=["event_date"])
 
-    writer = (distinct_stream(requests).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(process))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return (requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def passed_requests(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("request_id", "ts", "user_id", "endpoint")
+    return spark.read.schema(PASSED).parquet(output).select("request_id", "ts", "user_id", "endpoint")
 
 
-def throttle_passcode_stream(spark: SparkSession, requests: DataFrame, users_path: str,
-                             checkpoint: str, output: str, late_after_minutes: int = 10,
-                             trigger: dict | None = None):
-    """Start the passcode-send stream; returns the running query.
+SEND = "request_id long, t long, email_key string, outcome string, code string"
+SENDS_OF_EMAIL = ("sent int, last_t long, waiting array<struct<t:long,request_id:long,code:string,blocked:boolean>>")
 
-    A send arriving more than ``late_after_minutes`` after its event time is
-    ``late`` and takes no part.  Others wait in ``output/pending`` until no
-    earlier non-late send can still arrive (event time below the largest
-    arrival time seen minus the lateness bound), then are decided by the batch
-    rule seeded with each email's accepted sends so far (``output/sent``).
-    ``flush_passcode_sends`` decides the rest at end of input.
-    """
-    late_micros = late_after_minutes * 60 * 1_000_000
-    sends = distinct_stream(requests.filter(F.col("endpoint") == accounts.PASSCODE_SEND))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("delay", F.unix_micros("received_at") - F.unix_micros("ts"))
-        late = rows.filter(F.col("delay") > late_micros).select(
-            "request_id", "ts", F.lower("email").alias("email_key"), F.lit("late").alias("outcome"),
-            F.lit(None).cast("timestamp").alias("expires_at"))
-        write_once(late, f"{output}/late/batch_id={batch_id}")
-        kept = rows.filter(F.col("delay") <= late_micros).drop("delay").withColumn(
-            "day", F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("long"))
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (kept.repartitionByRange(parts, "day", "request_id").write.mode("append")
-         .partitionBy("day").parquet(f"{output}/pending"))
-        pending_schema = kept.schema
-        seen = batch.agg(F.max(F.unix_micros("received_at")).alias("max_received"))
-        write_once(seen, f"{output}/progress/batch_id={batch_id}")
-        marks = (spark.read.parquet(f"{output}/progress")
-                 .agg(F.max(F.when(F.col("batch_id") <= batch_id, F.col("max_received")))
-                      .alias("bound"),
-                      F.max(F.when(F.col("batch_id") < batch_id, F.col("max_received")))
-                      .alias("before"))
-                 .first())
-        if marks["bound"] is None or marks["bound"] == marks["before"]:
-            return
-        upper = marks["bound"] - late_micros
-        lower = None if marks["before"] is None else marks["before"] - late_micros
-        _decide(spark, output, users_path, str(batch_id), lower, upper, pending_schema)
-
-    writer = sends.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def _decide(spark: SparkSession, output: str, users_path: str, tag: str, lower, upper,
-            schema) -> None:
-    """Decide pending sends with event time in ``[lower, upper)`` (open ends when None).
-
-    The seed is every send accepted by earlier decisions; a decision replayed
-    after a failure ignores its own earlier output.
+def _decide(cooldown_seconds: int = 60, limit: int = 3):
+    """State function: decide an email's sends in order of event time once the watermark has passed them.
+
+    The state is the number of accepted sends, the time of the last one, and the sends that wait.
+    """
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sent, last_t, waiting = state.get if state.exists else (0, None, [])
+        found = {row[1]: tuple(row) for row in waiting}
+        for batch in batches:
+            found.update((row[1], row) for row in zip(batch.t.tolist(), batch.request_id.tolist(), batch.code, batch.blocked.tolist()))
+        bound = state.getCurrentWatermarkMs() * 1000
+        out, rest = [], []
+        for t, request_id, code, blocked in sorted(found.values(), key=lambda row: row[:2]):
+            if t > bound:
+                rest.append((t, request_id, code, blocked))
+                continue
+            outcome = ("blocked" if blocked else "invalid" if key[0] is None
+                       else "cooldown" if last_t is not None and t - last_t < cooldown_seconds * 1_000_000
+                       else "limit" if sent >= limit else "sent")
+            if outcome == "sent":
+                sent, last_t = sent + 1, t
+            out.append((request_id, t, key[0], outcome, code))
+        state.update((sent, last_t, rest))
+        if rest:
+            state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
+        yield pd.DataFrame(out, columns=["request_id", "t", "email_key", "outcome", "code"])
+    return update
+
+
+def throttle_passcode_stream(spark: SparkSession, requests: DataFrame, users_path: str, checkpoint: str, output: str,
+                             late_after_minutes: int = 10, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the passcode-send stream; returns its two running queries.
+
+    A send that arrives more than ``late_after_minutes`` after its event time takes no part and goes
+    to ``output/late``.  The others wait in their email's state until no earlier one can still arrive,
+    are then decided by the batch rule, and go to ``output/decided``.  A redelivered copy either meets
+    its original in the state or is behind the watermark.
     """
-    pending = spark.read.schema(schema).parquet(f"{output}/pending")
-    t = F.unix_micros("ts")
-    if lower is not None:
-        pending = pending.filter((F.col("day") >= lower // 86_400_000_000) & (t >= F.lit(lower)))
-    if upper is not None:
-        pending = pending.filter((F.col("day") <= upper // 86_400_000_000) & (t < F.lit(upper)))
-    # The rounds of the throttle rule read these rows several times; they are
-    # one micro-batch's worth, so they are kept in memory for the decision.
-    ready = pending.drop("day").dropDuplicates(["request_id"]).persist()
-    try:
-        earlier = spark.read.parquet(f"{output}/sent").filter(
-            F.col("batch_id").cast("string") != F.lit(tag))
-        prior = accounts.accepted_send_state(earlier)
-    except Exception as err:  # no send accepted yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        prior = None
-    decided = accounts.throttle_passcode_requests(ready, spark.read.parquet(users_path),
-                                                  prior=prior)
-    write_once(decided, f"{output}/decided/batch_id={tag}")
-    ready.unpersist()
-    stored = spark.read.parquet(f"{output}/decided/batch_id={tag}")
-    write_once(stored.filter(F.col("outcome") == "sent"), f"{output}/sent/batch_id={tag}")
-
-
-def flush_passcode_sends(spark: SparkSession, output: str, users_path: str,
-                         late_after_minutes: int = 10) -> None:
-    """At end of input, decide the sends still waiting."""
-    bound = spark.read.parquet(f"{output}/progress").agg(F.max("max_received")).first()[0]
-    lower = None if bound is None else bound - late_after_minutes * 60 * 1_000_000
-    schema = spark.read.parquet(f"{output}/pending").schema
-    _decide(spark, output, users_path, "final", lower, None, schema)
-
-
-def passcode_outcomes(spark: SparkSession, output: str) -> DataFrame:
-    cols = ["request_id", "email_key", "outcome", "expires_at"]
-    decided = spark.read.parquet(f"{output}/decided").select(*cols)
-    late = spark.read.parquet(f"{output}/late").select(*cols)
-    return decided.unionByName(late)
+    sends = requests.filter(F.col("endpoint") == accounts.PASSCODE_SEND)
+    blocked = (spark.read.parquet(users_path).filter("is_blocked").select(F.col("email").alias("email_key")).distinct()
+               .withColumn("blocked", F.lit(True)))
+    timely = (sends.filter(~is_late(late_after_minutes)).withWatermark("ts", watermark(late_after_minutes))
+              .select("ts", "request_id", F.unix_micros("ts").alias("t"), F.lower("email").alias("email_key"), F.col("otp").alias("code"))
+              .join(blocked, "email_key", "left").withColumn("blocked", F.coalesce("blocked", F.lit(False))))
+    decided = timely.groupBy("email_key").applyInPandasWithState(_decide(), SEND, SENDS_OF_EMAIL, "append", "EventTimeTimeout")
+
+    def start(df: DataFrame, name: str) -> StreamingQuery:
+        return (df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
+                .trigger(**(trigger or {"availableNow": True})).start(f"{output}/{name}"))
+
+    late = sends.filter(is_late(late_after_minutes)).select("request_id", F.lower("email").alias("email_key"))
+    return [start(decided, "decided"), start(late, "late")]
+
+
+def passcode_outcomes(spark: SparkSession, output: str, requests: DataFrame, users_path: str,
+                      late_after_minutes: int = 10) -> DataFrame:
+    """Outcome of every send in ``requests``: as the stream decided it, or for sends that still wait in
+    its state, by the batch rule continued from the sends accepted so far."""
+    decided = spark.read.schema(SEND).parquet(f"{output}/decided").withColumn("ts", F.timestamp_micros("t"))
+    waiting = (requests.filter(~is_late(late_after_minutes)).dropDuplicates(["request_id"])
+               .join(decided.select("request_id"), "request_id", "left_anti"))
+    rest = accounts.throttle_passcode_requests(waiting, spark.read.parquet(users_path), prior=accounts.accepted_send_state(decided))
+    columns = ["request_id", "email_key", "outcome", "expires_at"]
+    expires = F.when(F.col("outcome") == "sent", F.col("ts") + F.make_dt_interval(mins=F.lit(5))).alias("expires_at")
+    late = (spark.read.schema("request_id long, email_key string").parquet(f"{output}/late").distinct()
+            .select("request_id", "email_key", F.lit("late").alias("outcome"), F.lit(None).cast("timestamp").alias("expires_at")))
+    return decided.select("request_id", "email_key", "outcome", expires).unionByName(rest.select(columns)).unionByName(late)
 
 
 # Reference SQL (DuckDB): requests of users who are not blocked, each once.

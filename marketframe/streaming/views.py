@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from marketframe.operators.engagement import RECENT_VIEWS
@@ -36,8 +37,6 @@ def read_stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(folder)
 
 
-_DAY = 86_400_000_000
-
 _RECENT_STATE = T.StructType([T.StructField("script_ids", T.ArrayType(T.LongType())),
                               T.StructField("viewed_at", T.ArrayType(T.LongType()))])
 _RECENT_OUT = T.StructType([
@@ -115,86 +114,52 @@ def record_views_stream(spark: SparkSession, views: DataFrame, listings: DataFra
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def view_counts_windowed_batches(spark: SparkSession, views: DataFrame, checkpoint: str,
-                                 output: str, late_after_minutes: int = 60,
-                                 window_minutes: int = 60, trigger: dict | None = None):
-    """Start the hourly view-count stream; returns the running query.
+def is_late(minutes: int) -> Column:
+    """Whether a row arrived more than ``minutes`` after its event time."""
+    return F.unix_micros("received_at") - F.unix_micros("ts") > minutes * 60_000_000
+
+
+def watermark(minutes: int) -> str:
+    """Watermark delay that no timely row falls behind when rows are read in order of arrival."""
+    return f"{minutes * 60 + 1} seconds"
+
 
-    Rows arriving more than ``late_after_minutes`` after their event time go to
-    ``output/late``.  Kept rows accumulate in ``output/pending`` partitioned by
-    window start.  A window is closed once the largest arrival time seen is
-    past its end by the lateness bound (no kept row can still arrive for it);
-    each closed window's distinct views and viewers are then written once to
-    ``output/windows``.  ``flush_view_windows`` closes the rest at end of input.
+def hourly_views(views: DataFrame, late_after_minutes: int = 60) -> DataFrame:
+    """Views and distinct viewers per listing and hour, without late rows; for streams and tables.
+
+    Views are first counted per viewer, then per listing, so a stream keeps small states for each
+    viewer instead of a set of viewers per listing.
     """
-    late_micros = late_after_minutes * 60 * 1_000_000
-    win_micros = window_minutes * 60 * 1_000_000
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("delay", F.unix_micros("received_at") - F.unix_micros("ts"))
-        late = rows.filter(F.col("delay") > late_micros).drop("delay")
-        write_once(late, f"{output}/late/batch_id={batch_id}")
-        window_key = F.floor(F.unix_micros("ts") / win_micros).cast("long") * win_micros
-        kept = (rows.filter(F.col("delay") <= late_micros)
-                .select("request_id", "script_id", "user_id", window_key.alias("window_key"))
-                .withColumn("window_day", F.floor(F.col("window_key") / F.lit(_DAY)).cast("long")))
-        # Appended by day of the window, so a replayed micro-batch only repeats
-        # rows that the distinct counts below ignore, and closing a window
-        # reads only the days it can lie in.
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (kept.repartitionByRange(parts, "window_day", "request_id").write.mode("append")
-         .partitionBy("window_day").parquet(f"{output}/pending"))
-        seen = batch.agg(F.max(F.unix_micros("received_at")).alias("max_received"))
-        write_once(seen, f"{output}/progress/batch_id={batch_id}")
-        marks = (spark.read.parquet(f"{output}/progress")
-                 .agg(F.max(F.when(F.col("batch_id") <= batch_id, F.col("max_received"))).alias("bound"),
-                      F.max(F.when(F.col("batch_id") < batch_id, F.col("max_received"))).alias("before"))
-                 .first())
-        _emit_windows(spark, output, batch_id, marks["before"], marks["bound"], late_micros,
-                      win_micros)
-
-    writer = (views.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    kept = views.filter(~is_late(late_after_minutes)).withWatermark("ts", watermark(late_after_minutes))
+    per_viewer = (kept.dropDuplicates(["request_id", "ts"]).groupBy(F.window("ts", "1 hour"), "script_id", "user_id")
+                  .agg(F.count("*").alias("n")))
+    return (per_viewer.groupBy(F.window("window", "1 hour").alias("hour"), "script_id")
+            .agg(F.sum("n").alias("views"), F.count("user_id").alias("viewers"))
+            .select("script_id", F.col("hour.start").alias("window_start"), "views", "viewers"))
+
+
+def view_counts_windowed(views: DataFrame, checkpoint: str, output: str, late_after_minutes: int = 60,
+                         trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the hourly view-count stream; returns its two running queries.
+
+    One writes each hour to ``output/windows`` once the watermark has closed it, the other the late
+    rows to ``output/late``.
+    """
+    def start(df: DataFrame, name: str) -> StreamingQuery:
+        return (df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
+                .trigger(**(trigger or {"availableNow": True})).start(f"{output}/{name}"))
+
+    return [start(hourly_views(views, late_after_minutes), "windows"), start(views.filter(is_late(late_after_minutes)), "late")]
+
+
+def closed_windows(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema("script_id long, window_start timestamp, views long, viewers long").parquet(f"{output}/windows")
 
 
-def _emit_windows(spark: SparkSession, output: str, batch_id, before, bound, late_micros: int,
-                  win_micros: int) -> None:
-    """Write counts for windows that closed between the ``before`` and ``bound`` arrival times."""
-    if bound is None:
-        return
-    pending = spark.read.parquet(f"{output}/pending")
-    closes = F.col("window_key") + F.lit(win_micros + late_micros)
-    span = win_micros + late_micros
-    ready = pending.filter((closes <= F.lit(bound))
-                           & (F.col("window_day") <= F.lit((bound - span) // _DAY)))
-    if before is not None:
-        ready = ready.filter((closes > F.lit(before))
-                             & (F.col("window_day") >= F.lit((before - span) // _DAY)))
-    write_once(_window_counts(ready), f"{output}/windows/emit={batch_id}")
-
-
-def _window_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("script_id", F.timestamp_micros("window_key").alias("window_start")).agg(
-        F.count_distinct("request_id").alias("views"),
-        F.count_distinct("user_id").alias("viewers"))
-
-
-def flush_view_windows(spark: SparkSession, output: str, late_after_minutes: int = 60,
-                       window_minutes: int = 60) -> None:
-    """At end of input, write the windows still open."""
-    last = spark.read.parquet(f"{output}/progress").agg(F.max("max_received").alias("m")).first()["m"]
-    if last is None:
-        return
-    closes = F.col("window_key") + F.lit((window_minutes + late_after_minutes) * 60 * 1_000_000)
-    span = (window_minutes + late_after_minutes) * 60 * 1_000_000
-    rest = spark.read.parquet(f"{output}/pending").filter(
-        (closes > F.lit(last)) & (F.col("window_day") >= F.lit((last - span) // _DAY)))
-    write_once(_window_counts(rest), f"{output}/windows/emit=final")
-
-
-def emitted_windows(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/windows").select("script_id", "window_start", "views",
-                                                          "viewers")
+def open_windows(views: DataFrame, closed: DataFrame, late_after_minutes: int = 60) -> DataFrame:
+    """Counts of the hours that the stream hasn't closed yet, from the rows stored so far."""
+    return hourly_views(views, late_after_minutes).join(closed.select("window_start").distinct(), "window_start", "left_anti") \
+        .select(closed.columns)
 
 
 # Reference SQL (DuckDB): hourly counts over the rows that were not late.

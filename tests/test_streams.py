@@ -51,10 +51,11 @@ def request_parts(small_dir, scratch):
 
 def _run_twice(start, paths, source):
     """Stream the first half of the files, stop, add the rest, restart from the checkpoint."""
-    _feed(paths[:2], source)
-    start().awaitTermination()
-    _feed(paths[2:], source)
-    start().awaitTermination()
+    for part in (paths[:2], paths[2:]):
+        _feed(part, source)
+        queries = start()
+        for query in queries if isinstance(queries, list) else [queries]:
+            query.awaitTermination()
 
 
 def test_recent_views_stream_equals_batch(spark, small_dir, scratch, view_parts):
@@ -79,16 +80,38 @@ def test_hourly_view_counts_stream(spark, small_dir, scratch, view_parts):
 
     def start():
         views = view_streams.read_stream_folder(spark, f"{base}/source", "view_events")
-        return view_streams.view_counts_windowed_batches(spark, views, f"{base}/ckpt",
-                                                         f"{base}/out")
+        return view_streams.view_counts_windowed(views, f"{base}/ckpt", f"{base}/out")
 
     _run_twice(start, copies, f"{base}/source")
-    view_streams.flush_view_windows(spark, f"{base}/out")
-    got = view_streams.emitted_windows(spark, f"{base}/out")
+    closed = view_streams.closed_windows(spark, f"{base}/out")
+    views = read_table(spark, small_dir, "view_events")
+    hours = views.select(F.date_trunc("hour", "ts")).distinct().count()
+    assert closed.select("window_start").distinct().count() > 0.9 * hours  # the stream itself closes nearly all
+    got = closed.unionByName(view_streams.open_windows(views, closed))
+    late = distinct_requests(spark.read.parquet(f"{base}/out/late"))
+    assert late.count() == distinct_requests(views.filter(view_streams.is_late(60))).count() > 0
     assert got.groupBy("script_id", "window_start").count().filter("count > 1").count() == 0
     assert_same_rows(got, view_streams.VIEW_COUNTS_WINDOWED_SQL, small_dir)
 
 
+def test_view_counts_when_only_late_rows_come_first(spark, scratch):
+    base = f"{scratch}/late-first"
+    rows = [[(1, "2025-03-01 10:00:00", "2025-03-01 13:00:00")],
+            [(2, "2025-03-01 13:10:00", "2025-03-01 13:10:05"), (3, "2025-03-01 18:00:00", "2025-03-01 18:00:01")]]
+    for part in rows:
+        df = spark.createDataFrame(part, "request_id long, ts string, received_at string").selectExpr(
+            "request_id", "cast(ts as timestamp) ts", "cast(received_at as timestamp) received_at", "7L user_id", "8L script_id",
+            "'web' platform", "'1' appversion")
+        df.coalesce(1).write.mode("append").parquet(f"{base}/source")
+        views = view_streams.read_stream_folder(spark, f"{base}/source", "view_events")
+        for query in view_streams.view_counts_windowed(views, f"{base}/ckpt", f"{base}/out"):
+            query.awaitTermination()
+    closed = view_streams.closed_windows(spark, f"{base}/out")
+    assert [(r.window_start.hour, r.views, r.viewers) for r in closed.collect()] == [(13, 1, 1)]
+    rest = view_streams.open_windows(spark.read.parquet(f"{base}/source"), closed)
+    assert [(r.window_start.hour, r.views) for r in rest.collect()] == [(18, 1)]
+
+
 def test_blocked_filter_stream_equals_batch(spark, small_dir, scratch, request_parts):
     base = f"{scratch}/blocked-stream"
     users = table_path(small_dir, "app_users")
@@ -98,7 +121,7 @@ def test_blocked_filter_stream_equals_batch(spark, small_dir, scratch, request_p
         return request_streams.drop_blocked_requests_stream(spark, reqs, users, f"{base}/ckpt",
                                                             f"{base}/out")
 
-    _run_twice(start, list(request_parts), f"{base}/source")
+    _run_twice(start, request_parts[::-1], f"{base}/source")  # the newest files first
     got = request_streams.passed_requests(spark, f"{base}/out")
     want = engagement.drop_blocked_users(read_table(spark, small_dir, "api_requests"),
                                          read_table(spark, small_dir, "app_users"),
@@ -117,10 +140,11 @@ def test_passcode_stream_equals_batch_on_timely_rows(spark, small_dir, scratch):
                                                         f"{base}/out")
 
     _run_twice(start, copies, f"{base}/source")
-    request_streams.flush_passcode_sends(spark, f"{base}/out", users)
-    got = {r["request_id"]: r["outcome"]
-           for r in request_streams.passcode_outcomes(spark, f"{base}/out").collect()}
     requests = distinct_requests(read_table(spark, small_dir, "api_requests"))
+    assert spark.read.parquet(f"{base}/out/decided").count() > 0.9 * requests.filter(
+        (F.col("endpoint") == accounts.PASSCODE_SEND) & ~view_streams.is_late(10)).count()
+    got = {r["request_id"]: r["outcome"]
+           for r in request_streams.passcode_outcomes(spark, f"{base}/out", requests, users).collect()}
     late = F.unix_micros("received_at") - F.unix_micros("ts") > 600_000_000
     timely = requests.filter(~late | (F.col("endpoint") != accounts.PASSCODE_SEND))
     want = {r["request_id"]: r["outcome"] for r in accounts.throttle_passcode_requests(

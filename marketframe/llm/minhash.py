@@ -27,6 +27,7 @@ BANDS, ROWS = 36, 5      # a pair at the threshold shares no band once in 17,000
 FIRST_BANDS = 6          # bands that the first comparisons use; most copies meet in one of them
 CELL = 1024              # texts of one bucket that one group holds at most, on average
 CELL_SHINGLES = 1 << 20  # shingles that these texts have together at most, on average
+FILTER_BITS = 1 << 25    # of the table that keeps texts nobody asks for out of a shuffle
 PLAUSIBLE = 0.6          # signature agreement that a pair at the threshold misses twice in 10^6 times
 
 _random = np.random.default_rng(5)
@@ -86,10 +87,25 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series(out, dtype=bool)
 
 
+def _wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among the distinct ``ids``.
+
+    Only few texts are wanted, yet a join would shuffle all of them once the ids are too many to
+    broadcast.  So a bit table of fixed size, at most ``FILTER_BITS`` / 64 rows, sorts out nearly all
+    others first; the join then decides.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    table = (ids.select(word.alias("word"), bit.alias("bit")).groupBy("word")
+             .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    likely = docs.join(F.broadcast(table), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+    return likely.join(ids, "doc_id")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, job: str) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
-    texts = stored(docs.join(wanted, "doc_id"), job).select("doc_id", "text")
+    ids = stored(pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct(), job)
+    texts = stored(_wanted(docs, ids), job).select("doc_id", "text")
     return stored(pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
                   .where(_similar("text_a", "text_b")).select("a", "b"), job)
 
@@ -164,7 +180,8 @@ def _across(texts: DataFrame, components: DataFrame, docs: DataFrame, job: str)
     cells = stored(deal(places.drop("n_shingles"), split, "doc_id", 1), job)
     signed = cells.join(texts.select("doc_id", "minima", "bands"), "doc_id")
     near = stored(compare(signed, _with_partner, signed.schema), job)
-    sets = docs.join(near.select("doc_id").distinct(), "doc_id").select("doc_id", _packed_shingles("text").alias("shingles"))
+    ids = stored(near.select("doc_id").distinct(), job)
+    sets = _wanted(docs, ids).select("doc_id", _packed_shingles("text").alias("shingles"))
     return stored(compare(near.join(stored(sets, job), "doc_id"), _linked_in_group, "a long, b long"), job)
 
 

@@ -7,6 +7,7 @@ go to a quarantine with the reason.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,18 @@ def load_view_events(view_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def _not_stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows whose request is not in the table at ``path`` yet; a missing table holds none."""
+    try:
+        stored = rows.sparkSession.read.parquet(path).select(F.col("request_id").alias("_id"), F.col("event_date").alias("_date"))
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return rows
+    same = F.col("request_id").eqNullSafe(F.col("_id")) & F.col("event_date").eqNullSafe(F.col("_date"))
+    return rows.join(stored, same, "left_anti")
+
+
 def append_view_events(spark: SparkSession, view_events: DataFrame, table: str,
                        quarantine: str) -> None:
     """Append a slice of the view log to the clean table partitioned by ``event_date``.
@@ -45,12 +58,7 @@ def append_view_events(spark: SparkSession, view_events: DataFrame, table: str,
     rerun of the same slice writes nothing new.
     """
     clean, bad = load_view_events(view_events)
-    try:
-        stored = spark.read.parquet(table).select("request_id", "event_date")
-        clean = clean.join(stored, ["request_id", "event_date"], "left_anti")
-    except Exception as err:  # the first slice creates the table
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    clean, bad = _not_stored(clean, table), _not_stored(bad, quarantine)
     # Contiguous (date, request) ranges per task: each task writes a few date
     # folders instead of every task writing every date, and a large day still
     # spreads over several tasks.

@@ -79,3 +79,12 @@ def test_co_views_do_not_depend_on_chunk_size(spark, small_dir):
     listings = read_table(spark, small_dir, "listings")
     assert_same_rows(engagement.co_viewed_listings(views, listings, chunk=3),
                      engagement.CO_VIEWED_LISTINGS_SQL, small_dir)
+
+
+def test_loading_views_again_adds_nothing(spark, odd_dir, scratch):
+    views, out = read_table(spark, odd_dir, "view_events"), f"{scratch}/views-again"
+    sizes = []
+    for _ in range(2):
+        logs.append_view_events(spark, views, f"{out}/clean", f"{out}/quarantine")
+        sizes.append([spark.read.parquet(f"{out}/{name}").count() for name in ("clean", "quarantine")])
+    assert sizes[0] == sizes[1] and min(sizes[0]) > 0

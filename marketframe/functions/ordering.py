@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.session import stored
+
 ColumnLike = Column | str
 
 
@@ -29,6 +31,26 @@ def numbered(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[Column],
     return df.withColumn(name, F.row_number().over(w))
 
 
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str,
+                  counted: Column | None = None) -> DataFrame:
+    """Add ``name``: how many rows of the key, up to this one in ``order``, are ``counted`` (default all).
+
+    For keys that may hold any share of the rows.  Rows are dealt out in ranges of (key, order), each
+    range counts its own rows, and the totals of a key's earlier ranges are added.  No task holds
+    more than one range.  ``keys`` must not be NULL, and ``order`` must tell a key's rows apart.
+    The ranges are stored once, since Spark draws their borders from a sample.
+    """
+    ranged = stored(df.withColumn("_counted", F.lit(1) if counted is None else counted.cast("int"))
+                    .repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy(*keys, "_range").agg(F.sum("_counted").alias("_total"))
+              .select(*keys, "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")))
+    within = (Window.partitionBy(*keys, "_range").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.withColumn(name, F.sum("_counted").over(within)).join(before, [*keys, "_range"])
+            .withColumn(name, F.col(name) + F.col("_before")).select(*df.columns, name))
+
+
 def top_per_key(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[Column], k: int,
                 name: str = "position", offset: int = 0) -> DataFrame:
     """Rows ranked ``offset+1 .. offset+k`` within each key, numbered from ``offset+1``."""

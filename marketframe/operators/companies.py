@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.ordering import first_per_key, numbered, top_per_key
+from marketframe.functions.ordering import first_per_key, numbered, running_count, top_per_key
 from marketframe.functions.text import strict_json
+from marketframe.operators.technicals import SHAREHOLDING_COLUMNS, shareholding_history
 
 RATIO_COLUMNS = ["pe", "pbv", "pricetosalesratio", "pegratio", "debt_equity", "interestcover",
                  "roe", "roce", "roa", "netprofitmargin_perc", "operatingmargin_perc"]
@@ -126,60 +127,39 @@ def similar_companies(listings: DataFrame, k: int = 5) -> DataFrame:
     lowest ``script_id``).  Peers rank by absolute cap difference, then
     ``co_code``; an anchor with a NULL cap ranks by ``co_code`` only.
 
-    No pairwise join: candidates are numbered per sector by cap in both
-    directions; each anchor finds its insertion point with a running count,
-    and only the next ``k+1`` ranks on each side (one may be its own company)
-    are fetched by an equi-join on (sector, rank).
+    No pairwise join: anchors and candidates are counted through together by cap, once upwards and
+    once downwards, which numbers the candidates and finds each anchor's place among them.  Only the
+    next ``k+1`` candidates on each side (one may be the anchor's own company) are fetched, by an
+    equi-join on (sector, number).
     """
     anchors = listings.filter(F.col("sector").isNotNull()).select(
         "script_id", "co_code", "sector", F.col("market_cap").alias("a_cap"))
     rows = listings.filter(F.col("sector").isNotNull() & (F.col("market_cap") > 0))
     one = first_per_key(rows, ["sector", "co_code"],
                         [F.when(F.col("exchange") == "NSE", 0).otherwise(1), F.col("script_id")])
-    cands = one.select("sector", F.col("co_code").alias("peer_co_code"),
-                       F.col("script_id").alias("peer_script_id"),
-                       F.col("companyname").alias("peer_companyname"),
-                       F.col("market_cap").alias("peer_cap"))
-    by_sector = Window.partitionBy("sector")
-    cands = (cands
-             .withColumn("r_up", F.row_number().over(
-                 by_sector.orderBy(F.col("peer_cap").asc(), F.col("peer_co_code").asc())))
-             .withColumn("r_down", F.row_number().over(
-                 by_sector.orderBy(F.col("peer_cap").desc(), F.col("peer_co_code").asc())))
-             .withColumn("r_code", F.row_number().over(by_sector.orderBy("peer_co_code")))
-             .withColumn("n", F.count(F.lit(1)).over(by_sector)))
-
-    # Insertion point of each anchor: candidates strictly below its cap.
-    marks = (cands.select("sector", F.col("peer_cap").alias("cap"), F.lit(1).alias("is_cand"),
-                          F.lit(None).cast("long").alias("script_id"))
+    peer = F.struct(F.col("co_code").alias("peer_co_code"), F.col("script_id").alias("peer_script_id"),
+                    F.col("companyname").alias("peer_companyname"), F.col("market_cap").alias("peer_cap"))
+    marks = (one.select("sector", F.col("market_cap").alias("cap"), F.lit(None).cast("long").alias("script_id"),
+                        F.lit(None).cast("long").alias("co_code"), peer.alias("peer"))
              .unionByName(anchors.filter(F.col("a_cap").isNotNull())
-                          .select("sector", F.col("a_cap").alias("cap"), F.lit(0).alias("is_cand"),
-                                  "script_id")))
-    running = F.sum("is_cand").over(
-        by_sector.orderBy(F.col("cap").asc(), F.col("is_cand").asc(), F.col("script_id").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    below = (marks.withColumn("below", running).filter(F.col("is_cand") == 0)
-             .select("script_id", "below"))
-    sizes = cands.groupBy("sector").agg(F.count(F.lit(1)).alias("n"))
-    placed = (anchors.join(below, "script_id", "left").join(sizes, "sector", "left")
-              .withColumn("n", F.coalesce(F.col("n"), F.lit(0))))
-
-    span = F.sequence(F.lit(1), F.lit(k + 1))
-    up = (placed.filter(F.col("a_cap").isNotNull())
-          .select("script_id", "co_code", "sector", "a_cap",
-                  F.explode(F.transform(span, lambda i: i + F.col("below"))).alias("r_up"))
-          .join(cands.drop("r_down", "r_code", "n"), ["sector", "r_up"]))
-    down = (placed.filter(F.col("a_cap").isNotNull())
-            .select("script_id", "co_code", "sector", "a_cap",
-                    F.explode(F.transform(span, lambda i: i + F.col("n") - F.col("below")))
-                    .alias("r_down"))
-            .join(cands.drop("r_up", "r_code", "n"), ["sector", "r_down"]))
-    by_code = (placed.filter(F.col("a_cap").isNull())
-               .select("script_id", "co_code", "sector", "a_cap", F.explode(span).alias("r_code"))
-               .join(cands.drop("r_up", "r_down", "n"), ["sector", "r_code"]))
+                          .select("sector", F.col("a_cap").alias("cap"), "script_id", "co_code"), True))
+    is_peer = F.col("peer").isNotNull()
+    tie = [F.col("peer.peer_co_code").asc(), F.col("script_id").asc(), F.col("co_code").asc()]
+    # Upwards an anchor stands before the candidates of its own cap, downwards after them.
+    upwards = running_count(marks, ["sector"], [F.col("cap").asc(), is_peer.asc(), *tie], "n", is_peer)
+    downwards = running_count(marks, ["sector"], [F.col("cap").desc(), is_peer.desc(), *tie], "n", is_peer)
+
+    def following(counted: DataFrame) -> DataFrame:
+        nexts = F.explode(F.sequence(F.col("n") + 1, F.col("n") + k + 1)).alias("n")
+        return (counted.filter(~is_peer).select("script_id", "co_code", "sector", F.col("cap").alias("a_cap"), nexts)
+                .join(counted.filter(is_peer).select("sector", "n", "peer.*"), ["sector", "n"]))
+
+    lowest_codes = top_per_key(one.select("sector", peer.alias("peer")), ["sector"], [F.col("peer.peer_co_code").asc()], k + 1)
+    by_code = anchors.filter(F.col("a_cap").isNull()).join(lowest_codes.select("sector", "peer.*"), "sector")
     cols = ["script_id", "co_code", "a_cap", "peer_co_code", "peer_script_id", "peer_companyname",
             "peer_cap"]
-    found = (up.select(*cols).unionByName(down.select(*cols)).unionByName(by_code.select(*cols))
+    found = (following(upwards).select(*cols).unionByName(following(downwards).select(*cols))
+             .unionByName(by_code.select(*cols))
              .filter(F.col("peer_co_code") != F.col("co_code")))
     dist = F.abs(F.col("peer_cap") - F.col("a_cap"))
     ranked = top_per_key(found, ["script_id"],
@@ -195,9 +175,10 @@ def _or_empty(df: DataFrame, name: str):
 
 
 def company_dossiers(listings: DataFrame, company_analysis: DataFrame, ratios: DataFrame,
-                     holdings: DataFrame, statements: DataFrame, k_holders: int = 10,
-                     k_peers: int = 5) -> DataFrame:
-    """One nested record per listing: header, decoded analysis, ratios, holders, statements, peers.
+                     holdings: DataFrame, statements: DataFrame, shareholding: DataFrame,
+                     k_holders: int = 10, k_peers: int = 5) -> DataFrame:
+    """One nested record per listing: header, decoded analysis, ratios, holders, ownership by month,
+    statements and peers.
 
     Every part is aggregated to its own key first (company, or listing for
     peers) and only then joined, so no part is multiplied by another before
@@ -213,6 +194,9 @@ def company_dossiers(listings: DataFrame, company_analysis: DataFrame, ratios: D
                .agg(F.sort_array(F.collect_list(F.struct(
                    "position", "Investor", "InvestorType", "InvestorCategory",
                    "PortfolioValueInCr"))).alias("top_shareholders")))
+    owners = (shareholding_history(shareholding).groupBy("co_code")
+              .agg(F.sort_array(F.collect_list(F.struct("position", "yearandmonth", *SHAREHOLDING_COLUMNS)))
+                   .alias("shareholding")))
     maps = statement_maps(statements)
     financials = maps.groupBy("co_code").agg(
         F.first(F.when(F.col("basis") == "consolidated", F.col("years")), ignorenulls=True)
@@ -224,8 +208,8 @@ def company_dossiers(listings: DataFrame, company_analysis: DataFrame, ratios: D
                  "position", "peer_script_id", "peer_co_code", "peer_companyname",
                  "peer_market_cap"))).alias("similar_companies")))
     joined = (header.join(ratio_rows, "co_code", "left").join(holders, "co_code", "left")
-              .join(financials, "co_code", "left").join(peers, "script_id", "left"))
-    arrays = ["ratios", "top_shareholders", "consolidated", "standalone", "similar_companies"]
+              .join(owners, "co_code", "left").join(financials, "co_code", "left").join(peers, "script_id", "left"))
+    arrays = ["ratios", "top_shareholders", "shareholding", "consolidated", "standalone", "similar_companies"]
     return joined.select(*[c for c in joined.columns if c not in arrays],
                          *[_or_empty(joined, c).alias(c) for c in arrays])
 

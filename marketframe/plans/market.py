@@ -146,7 +146,7 @@ def company_dossiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companies.company_dossiers(
         _listings(spark, tables_dir), read_table(spark, tables_dir, "company_analysis"),
         read_table(spark, tables_dir, "ratios"), read_table(spark, tables_dir, "holdings"),
-        read_table(spark, tables_dir, "statements"))
+        read_table(spark, tables_dir, "statements"), read_table(spark, tables_dir, "shareholding"))
 
 
 def shareholding_history(spark: SparkSession, tables_dir: str) -> DataFrame:

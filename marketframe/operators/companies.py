@@ -102,6 +102,31 @@ def statement_pivot(statements: DataFrame) -> DataFrame:
                       "has_revenue", "has_profit")
 
 
+def statement_growth(pivot: DataFrame) -> DataFrame:
+    """Growth of revenue and profit over one and three calendar years, and the margin, in percent.
+
+    ``pivot`` is the result of :func:`statement_pivot`.  Growth over three years is the constant
+    yearly rate between both values; the years between may be missing, but no other year stands in
+    for the earlier one.  Growth is NULL from a missing, zero or negative value, and over three years
+    also to a negative one.  A margin needs positive revenue.
+
+    Earlier years are looked up in range frames over the company's own rows, so no join is needed.
+    """
+    def growth(value: str, years: int):
+        back = Window.partitionBy("co_code", "basis").orderBy("year").rangeBetween(-years, -years)
+        now, then = F.col(value), F.max(value).over(back)
+        known = F.col("year").isNotNull() & (then > 0)
+        if years == 1:
+            return F.when(known, (now - then) / then * 100)
+        return F.when(known & (now >= 0), (F.pow(now / then, F.lit(1 / years)) - 1) * 100)
+
+    revenue, profit = "total_revenue", "profit_after_tax"
+    return pivot.select(
+        "co_code", "basis", "year", growth(revenue, 1).alias("revenue_growth"), growth(profit, 1).alias("profit_growth"),
+        growth(revenue, 3).alias("revenue_growth_3y"), growth(profit, 3).alias("profit_growth_3y"),
+        F.when(F.col(revenue) > 0, F.col(profit) / F.col(revenue) * 100).alias("margin"))
+
+
 def statement_maps(statements: DataFrame) -> DataFrame:
     """Nested form of :func:`statement_pivot`: per company and basis, year -> section -> value.
 
@@ -286,6 +311,21 @@ SELECT co_code, basis, year,
 FROM p
 """
 
+STATEMENT_GROWTH_SQL = f"""
+WITH p AS ({STATEMENT_PIVOT_SQL})
+SELECT p.co_code, p.basis, p.year,
+       CASE WHEN a.total_revenue > 0 THEN 100 * (p.total_revenue / a.total_revenue - 1) END AS revenue_growth,
+       CASE WHEN a.profit_after_tax > 0 THEN 100 * (p.profit_after_tax / a.profit_after_tax - 1) END AS profit_growth,
+       CASE WHEN b.total_revenue > 0 AND p.total_revenue >= 0
+            THEN 100 * (pow(p.total_revenue / b.total_revenue, 1.0 / 3) - 1) END AS revenue_growth_3y,
+       CASE WHEN b.profit_after_tax > 0 AND p.profit_after_tax >= 0
+            THEN 100 * (pow(p.profit_after_tax / b.profit_after_tax, 1.0 / 3) - 1) END AS profit_growth_3y,
+       CASE WHEN p.total_revenue > 0 THEN 100 * p.profit_after_tax / p.total_revenue END AS margin
+FROM p
+LEFT JOIN p a ON a.co_code IS NOT DISTINCT FROM p.co_code AND a.basis IS NOT DISTINCT FROM p.basis AND a.year = p.year - 1
+LEFT JOIN p b ON b.co_code IS NOT DISTINCT FROM p.co_code AND b.basis IS NOT DISTINCT FROM p.basis AND b.year = p.year - 3
+"""
+
 SIMILAR_COMPANIES_SQL = """
 WITH c AS (
   SELECT * FROM (

@@ -89,6 +89,74 @@ def erase_users(app_users: DataFrame) -> DataFrame:
     return app_users.select(*[F.when(kept, F.col(c)).alias(c) if c in PERSONAL else c for c in app_users.columns])
 
 
+def request_owners(app_users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request with ``owner``, the user it belongs to, or NULL and the ``reason`` why to nobody.
+
+    A request of a session is its user's.  Another belongs to the one user whom its email and login
+    key lead to; if they lead to several, it is nobody's, so that no one is handed another's data.
+    Blocked and deleted users own theirs too.
+
+    Each identifier is first reduced to the lowest and highest user it leads to, which is enough to
+    tell one from several.
+    """
+    def leads(identifier: Column, name: str) -> DataFrame:
+        return (app_users.select(identifier.alias(name), "id").dropna().groupBy(name)
+                .agg(F.min("id").alias(f"{name}_low"), F.max("id").alias(f"{name}_high")))
+
+    users = app_users.select(F.col("id").alias("user_id")).dropna().distinct().withColumn("known", F.lit(True))
+    session = F.col("user_id").isNotNull()
+    named = (requests.withColumn("_email", F.when(~session, email_identifier(F.col("email"))))
+             .withColumn("_login", F.when(~session, login_identifier(F.lower("platform"), F.col("provider_user_id"))))
+             .join(users, "user_id", "left")
+             .join(leads(email_identifier(F.col("email")), "_email"), "_email", "left")
+             .join(leads(login_identifier(F.col("provider"), F.col("provider_user_id")), "_login"), "_login", "left"))
+    low, high = F.least("_email_low", "_login_low"), F.greatest("_email_high", "_login_high")
+    owner = F.when(F.col("known"), F.col("user_id")).when(~session & (low == high), low)
+    reason = (F.when(owner.isNotNull(), None).when(session, "unknown user").when(low.isNotNull(), "several users")
+              .when(F.coalesce("_email", "_login").isNull(), "no identifier").otherwise("unknown identifier"))
+    return named.select(*[F.col(c) for c in requests.columns], owner.alias("owner"), reason.alias("reason"))
+
+
+def stored_about_users(app_users: DataFrame, subscriptions: DataFrame, view_events: DataFrame, owned: DataFrame) -> DataFrame:
+    """All rows stored about each user: user_id, table_name, request_id, ts and the whole row as JSON.
+
+    ``owned`` is the result of :func:`request_owners`.  A row that belongs to no known user is left out.
+    """
+    users = app_users.select(F.col("id").alias("user_id")).dropna().distinct()
+
+    def rows(name: str, df: DataFrame, user: str, ts: str, columns: list[str]) -> DataFrame:
+        request = F.col("request_id") if "request_id" in columns else F.lit(None).cast("long")
+        return df.select(F.col(user).alias("user_id"), F.lit(name).alias("table_name"), request.alias("request_id"),
+                         F.col(ts).alias("ts"), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record"))
+
+    requests = rows("api_requests", owned.filter("owner is not null"), "owner", "ts",
+                    [c for c in owned.columns if c not in ("owner", "reason")])
+    return (rows("app_users", app_users.filter("id is not null"), "id", "created_at", app_users.columns)
+            .unionByName(rows("subscriptions", subscriptions, "user_id", "created_at", subscriptions.columns)
+                         .join(users, "user_id", "left_semi"))
+            .unionByName(rows("view_events", view_events, "user_id", "ts", view_events.columns).join(users, "user_id", "left_semi"))
+            .unionByName(requests))
+
+
+# Reference SQL (DuckDB): the owner of each stored row, looked up among all candidates.
+EXPORT_USER_DATA_SQL = r"""
+WITH u AS (SELECT id, nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS e,
+                  CASE WHEN provider_user_id <> '' THEN (provider, provider_user_id) END AS l
+           FROM app_users WHERE id IS NOT NULL),
+r AS (SELECT DISTINCT request_id, ts, user_id, nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS e,
+             CASE WHEN provider_user_id <> '' THEN (lower(platform), provider_user_id) END AS l
+      FROM api_requests),
+found AS (SELECT request_id, ts, user_id AS id FROM r WHERE user_id IS NOT NULL
+          UNION SELECT request_id, ts, u.id FROM r JOIN u ON u.e = r.e WHERE r.user_id IS NULL
+          UNION SELECT request_id, ts, u.id FROM r JOIN u ON u.l = r.l WHERE r.user_id IS NULL),
+one AS (SELECT request_id, ts, min(id) AS id FROM found GROUP BY ALL HAVING count(DISTINCT found.id) = 1)
+SELECT id AS user_id, 'app_users' AS table_name, NULL::BIGINT AS request_id, created_at AS ts FROM app_users WHERE id IS NOT NULL
+UNION ALL SELECT user_id, 'subscriptions', NULL, created_at FROM subscriptions WHERE user_id IN (SELECT id FROM u)
+UNION ALL SELECT user_id, 'view_events', request_id, ts FROM (SELECT DISTINCT request_id, user_id, ts FROM view_events)
+          WHERE user_id IN (SELECT id FROM u)
+UNION ALL SELECT id, 'api_requests', request_id, ts FROM one WHERE id IN (SELECT id FROM u)
+"""
+
 # Reference SQL (DuckDB): whose each request is, and the log without their personal data.
 ERASE_DELETED_USERS_SQL = r"""
 WITH u AS (SELECT id, coalesce(is_deleted, false) AS gone,

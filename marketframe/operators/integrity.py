@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.operators.companies import RATIO_COLUMNS
+from marketframe.operators.technicals import SHAREHOLDING_COLUMNS
 from marketframe.sources.tables import distinct_requests
 
 # (referring table, column, table that holds the key, key column)
@@ -70,6 +72,28 @@ def audit_references(keys: DataFrame) -> DataFrame:
         F.sum(F.when(lost, F.col("rows")).otherwise(0)).alias("orphan_rows"), F.count_if(lost).alias("orphan_keys"))
 
 
+def conflicting_figures(statements: DataFrame, ratios: DataFrame, shareholding: DataFrame) -> DataFrame:
+    """Company figures that are stored more than once with different values, NULL being one of them.
+
+    Every figure of the three tables becomes one row, and equal ones are counted together before they
+    are compared, so exact repeats are cheap at any number.
+    """
+    def figures(name: str, df: DataFrame, period: str, items: list[str]) -> DataFrame:
+        each = F.inline(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in items]))
+        return df.select(F.lit(name).alias("table_name"), "co_code", F.lit(None).cast("string").alias("basis"),
+                         F.col(period).alias("period"), each)
+
+    cells = statements.select(F.lit("statements").alias("table_name"), "co_code", "basis", F.col("year").alias("period"),
+                              F.col("section").alias("item"), "value")
+    every = (cells.unionByName(figures("ratios", ratios, "yearend", RATIO_COLUMNS))
+             .unionByName(figures("shareholding", shareholding, "yearandmonth", SHAREHOLDING_COLUMNS)))
+    figure = ["table_name", "co_code", "basis", "period", "item"]
+    return (every.groupBy(*figure, "value").agg(F.count("*").alias("n"))
+            .groupBy(*figure).agg(F.sum("n").alias("stored_rows"), F.count("*").alias("distinct_values"),
+                                  F.min("value").cast("double").alias("lowest"), F.max("value").cast("double").alias("highest"))
+            .filter("distinct_values > 1"))
+
+
 def _reference_sql(table: str, column: str, owner: str, key: str) -> str:
     rows = f"(SELECT DISTINCT request_id, {column} FROM {table})" if table in LOGS else table
     lost = f"{column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {owner} WHERE {key} IS NOT NULL)"
@@ -80,3 +104,16 @@ def _reference_sql(table: str, column: str, owner: str, key: str) -> str:
 
 # Reference SQL (DuckDB): one count per reference.
 AUDIT_REFERENCES_SQL = "\nUNION ALL\n".join(_reference_sql(*r) for r in REFERENCES)
+
+# Reference SQL (DuckDB): every figure as a row, compared within its company and period.
+CONFLICTING_FIGURES_SQL = f"""
+WITH f AS (
+  SELECT 'statements' AS table_name, co_code, basis, year AS period, section AS item, value FROM statements
+  UNION ALL SELECT 'ratios', co_code, NULL, yearend, unnest({RATIO_COLUMNS}), unnest([{", ".join(RATIO_COLUMNS)}]) FROM ratios
+  UNION ALL SELECT 'shareholding', co_code, NULL, yearandmonth, unnest({SHAREHOLDING_COLUMNS}),
+                   unnest([{", ".join(SHAREHOLDING_COLUMNS)}]) FROM shareholding)
+SELECT table_name, co_code, basis, period, item, COUNT(*) AS stored_rows,
+       COUNT(DISTINCT value) + CAST(COUNT(*) > COUNT(value) AS INT) AS distinct_values,
+       CAST(MIN(value) AS DOUBLE) AS lowest, CAST(MAX(value) AS DOUBLE) AS highest
+FROM f GROUP BY ALL HAVING distinct_values > 1
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.ordering import first_per_key, sort_key
 from marketframe.functions.text import strip_ws
-from marketframe.functions.time import utc_month
+from marketframe.functions.time import utc_date, utc_month
 
 
 def conversion_funnel(app_users: DataFrame, view_events: DataFrame, item_outcomes: DataFrame,
@@ -38,6 +38,40 @@ def conversion_funnel(app_users: DataFrame, view_events: DataFrame, item_outcome
         F.count("ordered").alias("orderers"), F.count("paid").alias("payers"))
 
 
+def plan_starts(subscriptions: DataFrame) -> DataFrame:
+    """The plan type each user moves to on each of their start dates: user_id, start_date, plan_type.
+
+    Of rows that start together the one created last, then with the highest plan id, then the first
+    plan type counts.  Plan types are stripped and upper-cased.
+    """
+    rows = subscriptions.filter(F.col("start_date").isNotNull()).select(
+        "user_id", "start_date", "created_at", "plan_id",
+        F.upper(strip_ws(F.col("plan_type"))).alias("plan_type"))
+    latest = first_per_key(rows, ["user_id", "start_date"], [
+        *sort_key(F.unix_micros("created_at"), descending=True, nulls_first=False),
+        *sort_key("plan_id", descending=True, nulls_first=False), *sort_key("plan_type")])
+    return latest.select("user_id", "start_date", "plan_type")
+
+
+def usage_by_plan(view_events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Views and distinct viewers per month and plan type that the viewer was on that day.
+
+    A plan holds from its start date until the user's next one starts.  Views before a user's first
+    plan, of users without one and of nobody count under a NULL plan type.
+
+    Views are first counted per user and day, so a heavy user brings at most one row a day to the
+    join with their few plans.
+    """
+    until = F.lead("start_date").over(Window.partitionBy("user_id").orderBy("start_date"))
+    plans = plan_starts(subscriptions).withColumn("until", until).withColumnRenamed("user_id", "subscriber")
+    days = view_events.groupBy("user_id", utc_date("ts").alias("day")).agg(F.count("*").alias("n"))
+    on_plan = ((F.col("user_id") == F.col("subscriber")) & (F.col("day") >= F.col("start_date"))
+               & (F.col("until").isNull() | (F.col("day") < F.col("until"))))
+    return (days.join(plans, on_plan, "left")
+            .groupBy(F.trunc("day", "month").alias("month"), "plan_type", "user_id").agg(F.sum("n").alias("n"))
+            .groupBy("month", "plan_type").agg(F.sum("n").alias("views"), F.count("user_id").alias("viewers")))
+
+
 def subscription_state_daily(subscriptions: DataFrame, through: date = date(2025, 12, 31)) -> DataFrame:
     """Users on each plan type on every day from the earliest start date to ``through``.
 
@@ -50,12 +84,7 @@ def subscription_state_daily(subscriptions: DataFrame, through: date = date(2025
     one plan and takes them from the one before.  Only days with moves are
     computed, so the work grows with subscriptions, not with users times days.
     """
-    rows = subscriptions.filter(F.col("start_date").isNotNull()).select(
-        "user_id", "start_date", "created_at", "plan_id",
-        F.upper(strip_ws(F.col("plan_type"))).alias("plan_type"))
-    starts = first_per_key(rows, ["user_id", "start_date"], [
-        *sort_key(F.unix_micros("created_at"), descending=True, nulls_first=False),
-        *sort_key("plan_id", descending=True, nulls_first=False), *sort_key("plan_type")])
+    starts = plan_starts(subscriptions)
     by_user = Window.partitionBy("user_id").orderBy("start_date")
     moves = starts.select("start_date", "plan_type", F.lag("plan_type").over(by_user).alias("left"),
                           F.lag(F.lit(-1), 1, 0).over(by_user).alias("leaves"))
@@ -121,3 +150,16 @@ r AS (SELECT d.state_date, s.user_id, upper(trim(s.plan_type)) AS plan_type,
                                 s.plan_id DESC NULLS LAST, upper(trim(s.plan_type))) AS rn
       FROM days d JOIN s ON s.start_date <= d.state_date)
 SELECT state_date, plan_type, COUNT(*) AS users FROM r WHERE rn = 1 GROUP BY 1, 2"""
+
+
+def usage_by_plan_sql(key: str) -> str:
+    """Reference SQL (DuckDB): looks up the plan of every single view."""
+    from marketframe.operators.billing import roll_subscriptions_sql
+    return f"""WITH s AS ({roll_subscriptions_sql(key)}),
+v AS (SELECT DISTINCT request_id, user_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM view_events),
+r AS (SELECT v.*, upper(trim(s.plan_type)) AS plan_type,
+             row_number() OVER (PARTITION BY v.request_id ORDER BY s.start_date DESC NULLS LAST, s.created_at DESC NULLS LAST,
+                                s.plan_id DESC NULLS LAST, upper(trim(s.plan_type))) AS rn
+      FROM v LEFT JOIN s ON s.user_id = v.user_id AND s.start_date <= v.day)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, plan_type, COUNT(*) AS views, COUNT(DISTINCT user_id) AS viewers
+FROM r WHERE rn = 1 GROUP BY 1, 2"""

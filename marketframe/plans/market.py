@@ -9,9 +9,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketframe.functions.text import strict_json
 from marketframe.operators import companies, investors, screens, search, sectors, technicals
-from marketframe.sources.tables import read_table
+from marketframe.session import run_location
+from marketframe.sources.tables import read_table, write_table
 
 # Time of the company snapshot: the 52-week screens count a year back from it.
 SNAPSHOT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -163,3 +166,23 @@ def indicator_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sector_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companies.sector_valuation(read_table(spark, tables_dir, "ratios"), read_table(spark, tables_dir, "listings"))
+
+
+def statement_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.statement_growth(statement_pivot(spark, tables_dir))
+
+
+def run_scanners(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every stored scanner over the technical snapshots.
+
+    Writes the listings found, the scanners that can't be run with the reason, and the snapshots
+    whose JSON is malformed.
+    """
+    out = out_dir or run_location(spark, "scanner_run")
+    conditions = technicals.scanner_conditions(read_table(spark, tables_dir, "scanners"))
+    snapshots = read_table(spark, tables_dir, "technicals")
+    write_table(conditions.filter("problem is not null"), f"{out}/not_run")
+    malformed = strict_json(F.col("result_json")).isNull() & F.col("result_json").isNotNull()
+    write_table(snapshots.filter(malformed), f"{out}/quarantine")
+    write_table(technicals.run_scanners(conditions, snapshots), f"{out}/found")
+    return spark.read.parquet(f"{out}/found")

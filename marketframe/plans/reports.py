@@ -57,9 +57,22 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      billing_jobs.posted_transactions(spark, tables_dir))
 
 
+def audit_conflicting_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.conflicting_figures(*[read_table(spark, tables_dir, n) for n in ("statements", "ratios", "shareholding")])
+
+
+def _rolled_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"),
+                                      billing_jobs.posted_transactions(spark, tables_dir),
+                                      read_table(spark, tables_dir, "plans"))
+
+
 def subscription_state_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per plan type on every day, over the subscriptions after billing."""
-    rolled = billing.roll_subscriptions(read_table(spark, tables_dir, "subscriptions"),
-                                        billing_jobs.posted_transactions(spark, tables_dir),
-                                        read_table(spark, tables_dir, "plans"))
-    return reports.subscription_state_daily(rolled)
+    return reports.subscription_state_daily(_rolled_subscriptions(spark, tables_dir))
+
+
+def usage_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly views by the viewer's plan, over the subscriptions after billing."""
+    return reports.usage_by_plan(distinct_requests(read_table(spark, tables_dir, "view_events")),
+                                 _rolled_subscriptions(spark, tables_dir))

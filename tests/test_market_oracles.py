@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from marketframe.operators import companies, investors, screens, search, sectors
+from marketframe.operators import companies, investors, screens, search, sectors, technicals
 from marketframe.plans import market
 
 CASES = {
@@ -33,6 +33,8 @@ CASES = {
     "company_investors": (market.company_investors, investors.COMPANY_INVESTORS_SQL),
     "investor_portfolios": (market.investor_portfolios, investors.INVESTOR_PORTFOLIOS_SQL),
     "search_investors": (market.search_investors, investors.SEARCH_INVESTORS_SQL),
+    "statement_growth": (market.statement_growth, companies.STATEMENT_GROWTH_SQL),
+    "run_scanners": (market.run_scanners, technicals.RUN_SCANNERS_SQL),
     "sector_ownership": (market.sector_ownership, investors.SECTOR_OWNERSHIP_SQL),
 }
 

@@ -104,3 +104,18 @@ def test_funnel_matches_reference_sql(spark, small_dir, odd_dir, which):
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(jobs.conversion_funnel(spark, tables),
                      reports.conversion_funnel_sql(SAMPLE_GATEWAY_KEY), tables)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_conflicting_figures(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
+    assert assert_same_rows(jobs.audit_conflicting_figures(spark, tables), integrity.CONFLICTING_FIGURES_SQL, tables) > 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_usage_by_plan(spark, small_dir, odd_dir, which):
+    from marketframe.plans.billing import SAMPLE_GATEWAY_KEY
+    tables = small_dir if which == "small" else odd_dir
+    usage = jobs.usage_by_plan(spark, tables).persist()
+    assert_same_rows(usage, reports.usage_by_plan_sql(SAMPLE_GATEWAY_KEY), tables)
+    assert usage.agg(F.sum("views")).first()[0] == read_table(spark, tables, "view_events").select("request_id").distinct().count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,16 @@ from marketframe.operators import billing
 from marketframe.session import checkpoint_root, run_location
 from marketframe.sources.tables import distinct_requests, read_table, write_table
 
-# Session setting naming the payment gateway's signing key.
+# Where the payment gateway's signing key is found: a session setting, else an environment variable.
 GATEWAY_KEY_SETTING = "marketframe.gateway.key"
-# Key the bundled sample request log was signed with; deployments set the
-# session setting above instead.
-SAMPLE_GATEWAY_KEY = "synthetic-gateway-secret-7f3a"
+GATEWAY_KEY_VARIABLE = "MARKETFRAME_GATEWAY_KEY"
 
 
 def gateway_key(spark: SparkSession) -> str:
-    return spark.conf.get(GATEWAY_KEY_SETTING, None) or SAMPLE_GATEWAY_KEY
+    key = spark.conf.get(GATEWAY_KEY_SETTING, None) or os.environ.get(GATEWAY_KEY_VARIABLE)
+    if not key:
+        raise ValueError(f"the gateway's signing key is missing: set {GATEWAY_KEY_SETTING} or {GATEWAY_KEY_VARIABLE}")
+    return key
 
 
 def _tables(spark: SparkSession, tables_dir: str):

@@ -184,6 +184,14 @@ def completed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` (with ``*``) that hold a finished write."""
+    jvm = spark.sparkContext._jvm
+    markers = jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(found.getPath().getParent()) for found in fs.globStatus(markers) or []]
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` unless a finished write is already there.
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from marketframe.operators.engagement import RECENT_VIEWS
-from marketframe.sources.tables import TABLE_SCHEMAS, table_path, write_once
+from marketframe.sources.tables import TABLE_SCHEMAS, finished_writes, table_path, write_once
 
 
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -87,18 +87,48 @@ def recent_views_changes(views: DataFrame, listings: DataFrame, n: int = RECENT_
                           F.timestamp_micros("viewed_micros").alias("viewed_at"), "position")
 
 
-def _per_batch_writer(output: str):
+def _upsert_lists(output: str):
+    """Sink that keeps the table of :func:`current_recent_views` up to date.
+
+    ``output/upto=N`` holds a whole table with everything up to micro-batch N, and the changed lists
+    since, one folder per micro-batch.  When those outgrow the table, the next ``upto`` folder starts
+    from both.  Reading the table thus costs at most about twice its size however long the stream has
+    run, and a list is rewritten about once per doubling of changes, not with every micro-batch.
+    Only the newest folder with a finished table is read; earlier ones may be removed.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{output}/batch_id={batch_id}")
+        spark, start = batch.sparkSession, newest_table(batch.sparkSession, output)
+        if start >= batch_id:
+            return  # replayed after its table was finished
+        changes = f"{output}/upto={start}/changes"
+        write_once(batch, f"{changes}/batch_id={batch_id}")
+        sizes = spark.read.parquet(changes).agg(F.count("*"), F.count_if(F.col("batch_id") == batch_id)).first()
+        if sizes[0] > max(sizes[1], _whole_table(spark, output, start).count() if start >= 0 else 0):
+            write_once(current_recent_views(spark, output), f"{output}/upto={batch_id}/table")
     return write
 
 
+def newest_table(spark: SparkSession, output: str) -> int:
+    """The micro-batch up to which the newest finished table holds everything; -1 before the first."""
+    return max((int(path.split("/upto=")[-1].split("/")[0]) for path in finished_writes(spark, f"{output}/upto=*/table")), default=-1)
+
+
+def _whole_table(spark: SparkSession, output: str, upto: int) -> DataFrame:
+    return spark.read.parquet(f"{output}/upto={upto}/table")
+
+
 def current_recent_views(spark: SparkSession, output: str) -> DataFrame:
     """The upserted recent-views table: each user's list from their latest micro-batch."""
-    changes = spark.read.parquet(output)
+    start = newest_table(spark, output)
+    columns = ["user_id", "script_id", "viewed_at", "position"]
+    if start >= 0 and not finished_writes(spark, f"{output}/upto={start}/changes/batch_id=*"):
+        return _whole_table(spark, output, start).select(columns)
+    changes = spark.read.parquet(f"{output}/upto={start}/changes")
     latest = changes.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(latest, ["user_id", "batch_id"]).select(
-        "user_id", "script_id", "viewed_at", "position")
+    changed = changes.join(latest, ["user_id", "batch_id"]).select(columns)
+    if start < 0:
+        return changed
+    return _whole_table(spark, output, start).select(columns).join(latest, "user_id", "left_anti").unionByName(changed)
 
 
 def record_views_stream(spark: SparkSession, views: DataFrame, listings: DataFrame,
@@ -110,7 +140,7 @@ def record_views_stream(spark: SparkSession, views: DataFrame, listings: DataFra
     """
     writer = (recent_views_changes(views, listings, n).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_per_batch_writer(output)))
+              .foreachBatch(_upsert_lists(output)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -15,6 +15,10 @@ from pyspark.sql import SparkSession
 from marketframe.session import build_session
 
 
+# The made-up key that the test request logs are signed with.
+GATEWAY_KEY = "synthetic-gateway-secret-7f3a"
+
+
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -51,6 +55,7 @@ def spark(scratch) -> SparkSession:
     session = build_session("local[8]", "marketframe-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "marketframe.gateway.key": GATEWAY_KEY,
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
     })
     session.sparkContext.setLogLevel("ERROR")

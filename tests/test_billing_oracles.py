@@ -9,12 +9,12 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from conftest import GATEWAY_KEY, assert_same_rows
 from marketframe.functions.text import hmac_sha256_hex
 from marketframe.operators import billing
 from marketframe.plans import billing as jobs
 
-KEY = jobs.SAMPLE_GATEWAY_KEY
+KEY = GATEWAY_KEY
 
 CASES = {
     "active_plans": (jobs.active_plans, billing.ACTIVE_PLANS_SQL),
@@ -38,7 +38,7 @@ def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
 
 
 def test_hmac_matches_python(spark):
-    # Made-up messages signed with the sample key.
+    # Made-up messages signed with the test key.
     msgs = ["order_1|pay_1", "", "ünïcode|ids", "x" * 300]
     df = spark.createDataFrame([(m,) for m in msgs], "m string")
     got = [r[0] for r in df.select(hmac_sha256_hex(KEY, F.col("m"))).collect()]
@@ -80,3 +80,15 @@ def test_roll_subscriptions_match_reference_sql(spark, small_dir, odd_dir, which
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(jobs.roll_subscriptions(spark, tables), billing.roll_subscriptions_sql(KEY),
                      tables)
+
+
+def test_a_missing_signing_key_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.delenv(jobs.GATEWAY_KEY_VARIABLE, raising=False)
+    spark.conf.unset(jobs.GATEWAY_KEY_SETTING)
+    try:
+        with pytest.raises(ValueError, match="signing key"):
+            jobs.gateway_key(spark)
+        monkeypatch.setenv(jobs.GATEWAY_KEY_VARIABLE, "from the environment")
+        assert jobs.gateway_key(spark) == "from the environment"
+    finally:
+        spark.conf.set(jobs.GATEWAY_KEY_SETTING, KEY)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from marketframe.operators import identities
@@ -72,3 +74,31 @@ def test_erased_requests_and_a_second_run(spark, small_dir, odd_dir, scratch, wh
         assert one == two
     gone = spark.read.parquet(f"{out}/app_users.parquet").filter("is_deleted")
     assert gone.count() > 0 and gone.filter("coalesce(email, phone_number, first_name, last_name, provider_user_id) is not null").count() == 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_export_gives_every_user_their_rows(spark, small_dir, odd_dir, scratch, which):
+    tables = small_dir if which == "small" else odd_dir
+    out = f"{scratch}/export-{which}"
+    records = accounts.export_user_data(spark, tables, out)
+    assert records.columns == ["user_id", "table_name", "request_id", "ts", "record"]
+    assert_same_rows(records.drop("record"), identities.EXPORT_USER_DATA_SQL, tables)
+    for r in records.groupBy("table_name").agg(F.first("record").alias("record")).collect():
+        assert list(json.loads(r["record"])) == spark.read.parquet(f"{tables}/{r['table_name']}.parquet").columns
+    nobody = spark.read.parquet(f"{out}/requests_of_nobody")
+    assert nobody.filter("reason is null").count() == 0
+    given = records.filter("table_name = 'api_requests'")
+    everything = spark.read.parquet(f"{tables}/api_requests.parquet").select("request_id").distinct().count()
+    assert given.count() + nobody.count() == everything
+
+
+def test_a_request_that_leads_to_two_users_is_nobodys(spark):
+    users = spark.createDataFrame([(1, "a@x.org", "google", "g1"), (2, " A@X.org", "apple", "p2"), (3, "c@x.org", "apple", "")], USERS)
+    requests = spark.createDataFrame([
+        (1, None, "google", "a@x.org", None), (2, None, "Google", "none@x.org", "g1"), (3, None, "apple", "C@x.org ", "p2"),
+        (4, None, "apple", "c@x.org", ""), (5, None, "apple", "", ""), (6, 3, "google", "a@x.org", "g1"), (7, 9, None, None, None),
+        (8, None, "google", "none@x.org", None),
+    ], "request_id long, user_id long, platform string, email string, provider_user_id string")
+    got = {r["request_id"]: (r["owner"], r["reason"]) for r in identities.request_owners(users, requests).collect()}
+    assert got == {1: (None, "several users"), 2: (1, None), 3: (None, "several users"), 4: (3, None), 5: (None, "no identifier"),
+                   6: (3, None), 7: (None, "unknown user"), 8: (None, "unknown identifier")}

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import GATEWAY_KEY, assert_same_rows, duck
 from marketframe.operators import integrity, reports
 from marketframe.plans import reports as jobs
 from marketframe.sources.tables import read_table
@@ -41,10 +41,9 @@ def test_funnel_counts_users_and_viewers(spark, small_dir):
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_daily_subscription_states(spark, small_dir, odd_dir, which):
-    from marketframe.plans.billing import SAMPLE_GATEWAY_KEY
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(jobs.subscription_state_daily(spark, tables),
-                     reports.subscription_state_daily_sql(SAMPLE_GATEWAY_KEY), tables)
+                     reports.subscription_state_daily_sql(GATEWAY_KEY), tables)
 
 
 def test_daily_counts_add_up_to_the_users_who_started(spark, small_dir):
@@ -73,7 +72,6 @@ def test_funnel_steps_match_model_and_billing_sql(spark, small_dir):
     from test_watchlists import model
 
     from marketframe.operators import billing
-    from marketframe.plans.billing import SAMPLE_GATEWAY_KEY
 
     outcomes, _, _ = model(small_dir)
     reqs = pq.read_table(f"{small_dir}/api_requests.parquet").to_pandas().drop_duplicates(
@@ -84,7 +82,7 @@ def test_funnel_steps_match_model_and_billing_sql(spark, small_dir):
         f"SELECT DISTINCT user_id FROM ({billing.CREATE_PAYMENT_ORDERS_SQL}) WHERE outcome = 'created'"
     ).fetchall()}
     payers = {r[0] for r in con.execute(
-        f"SELECT DISTINCT user_id FROM ({billing.post_transactions_sql(SAMPLE_GATEWAY_KEY)})"
+        f"SELECT DISTINCT user_id FROM ({billing.post_transactions_sql(GATEWAY_KEY)})"
     ).fetchall()}
     users = pq.read_table(f"{small_dir}/app_users.parquet").to_pandas()
     users["cohort"] = users["created_at"].dt.tz_convert("UTC").dt.tz_localize(None) \
@@ -100,10 +98,9 @@ def test_funnel_steps_match_model_and_billing_sql(spark, small_dir):
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_funnel_matches_reference_sql(spark, small_dir, odd_dir, which):
-    from marketframe.plans.billing import SAMPLE_GATEWAY_KEY
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(jobs.conversion_funnel(spark, tables),
-                     reports.conversion_funnel_sql(SAMPLE_GATEWAY_KEY), tables)
+                     reports.conversion_funnel_sql(GATEWAY_KEY), tables)
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -114,8 +111,7 @@ def test_conflicting_figures(spark, small_dir, odd_dir, which):
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_usage_by_plan(spark, small_dir, odd_dir, which):
-    from marketframe.plans.billing import SAMPLE_GATEWAY_KEY
     tables = small_dir if which == "small" else odd_dir
     usage = jobs.usage_by_plan(spark, tables).persist()
-    assert_same_rows(usage, reports.usage_by_plan_sql(SAMPLE_GATEWAY_KEY), tables)
+    assert_same_rows(usage, reports.usage_by_plan_sql(GATEWAY_KEY), tables)
     assert usage.agg(F.sum("views")).first()[0] == read_table(spark, tables, "view_events").select("request_id").distinct().count()

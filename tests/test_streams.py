@@ -74,6 +74,28 @@ def test_recent_views_stream_equals_batch(spark, small_dir, scratch, view_parts)
     assert got.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 20
 
 
+def test_recent_views_table_follows_users_not_history(spark, small_dir, scratch):
+    base = f"{scratch}/recent-many"
+    listings = read_table(spark, small_dir, "listings")
+    parts = _split(small_dir, "view_events", f"{base}/parts", 8)
+    schema = read_table(spark, small_dir, "view_events").schema
+
+    def start():
+        views = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/source")
+        return view_streams.record_views_stream(spark, views, listings, f"{base}/ckpt", f"{base}/out")
+
+    _run_twice(start, parts, f"{base}/source")
+    got = view_streams.current_recent_views(spark, f"{base}/out")
+    want = engagement.record_views(read_table(spark, small_dir, "view_events"), listings)
+    assert _rows(got) == _rows(want.select(*got.columns))
+    upto = view_streams.newest_table(spark, f"{base}/out")
+    assert upto > 0
+    read = spark.read.parquet(*{os.path.dirname(f) for f in got.inputFiles()}).count()
+    assert read <= 2 * got.count() and read < sum(
+        spark.read.parquet(os.path.join(base, "out", g, "changes")).count() for g in os.listdir(f"{base}/out")
+        if os.path.isdir(os.path.join(base, "out", g, "changes")))
+
+
 def test_hourly_view_counts_stream(spark, small_dir, scratch, view_parts):
     base = f"{scratch}/hourly-stream"
     copies = _split(small_dir, "view_events", f"{base}/parts")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import (
-    bpe, credentials, decontamination, embeddings, language, licences, minhash, quality, ranking, repeats, toxicity,
+    bpe, credentials, decontamination, distinct_words, embeddings, language, licences, minhash, quality, ranking, repeats, toxicity,
 )
 from marketframe.llm.corpus import held_out, read_corpus
 
@@ -56,9 +56,9 @@ def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
-    return (docs.select("doc_id", bpe.round_trip(F.col("text"), bpe.vocabulary_file()).alias("of"))
-            .select("doc_id", (F.octet_length("of.ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("of.ids", 256).alias("ids_sha256"), F.sha2("of.decoded", 256).alias("decoded_sha256")))
+    return distinct_words.round_trip(docs, bpe.vocabulary_file()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Byte-pair encoding and decoding of a corpus through one table of its distinct words.
 
 White space never survives the vocabulary's normalisation and no piece spans it, so the ids of a
-text are the ids of its words, one after another.  Texts are split in chunks; a chunk keeps each of
+text are the ids of its words, one after another.  Ordinary words are split further, into runs of
+letters, digits and punctuation in lower case, which are encoded alone too and repeat far more often;
+below, words means these.  Texts are split in chunks; a chunk keeps each of
 its words once, and each text as positions in that list.  Every distinct word of the corpus is then
 encoded once, its ids are joined with their pieces, and both return to the chunks that hold the word.
 A word as common as "the" so travels once per chunk, not once per occurrence, and no text does.
@@ -17,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.bpe import WORD, _read, word_table
+from marketframe.llm.bpe import PIECE, PLAIN, WORD, _read, word_table
 from marketframe.session import stored
 
 JOB = "distinct_words"
@@ -34,10 +36,15 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).reshape(-1).view("<u4")
 
 
+def _words(text: str) -> list[str]:
+    """The parts of a text between white spaces that are encoded alone; what may hold a special token stays whole."""
+    return PIECE.findall(text.lower()) if PLAIN.fullmatch(text) and "<|" not in text else [text]
+
+
 def _split(chunk_chars: int) -> Callable:
     """A row for every text with the places of its words, and one for each chunk with its words."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk, chars, index, rows = TaskContext.get().partitionId() << 32, 0, {}, []
+        chunk, chars, index, known, rows = TaskContext.get().partitionId() << 32, 0, {}, {}, []
 
         def finished() -> pd.DataFrame:
             return pd.DataFrame([*rows, (chunk, None, None, list(index))], columns=["chunk", "doc_id", "places", "words"]) \
@@ -45,16 +52,16 @@ def _split(chunk_chars: int) -> Callable:
 
         for batch in batches:
             for doc_id, text in zip(batch.doc_id, batch.text):
-                words = WORD.findall(text)
-                for word in words:
-                    if word not in index:
-                        index[word] = len(index)
-                rows.append((chunk, None if pd.isna(doc_id) else int(doc_id),
-                             _pack(np.fromiter(map(index.__getitem__, words), "<u4", len(words))), None))
+                spaced = WORD.findall(text)
+                for part in spaced:
+                    if part not in known:
+                        known[part] = np.array([index.setdefault(w, len(index)) for w in _words(part)], "<u4").tobytes()
+                places = np.frombuffer(b"".join(map(known.__getitem__, spaced)), "<u4")
+                rows.append((chunk, None if pd.isna(doc_id) else int(doc_id), _pack(places), None))
                 chars += len(text)
                 if chars >= chunk_chars:
                     yield finished()
-                    chunk, chars, index, rows = chunk + 1, 0, {}, []
+                    chunk, chars, index, known, rows = chunk + 1, 0, {}, {}, []
         if rows:
             yield finished()
 

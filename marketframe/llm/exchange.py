@@ -15,35 +15,42 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 FLUSH = 1_500_000             # marks sorted at a time
 PART_BYTES = 8 << 20          # text whose marks meet in one part, and text that is answered together
 PACKED = "part long, n int, marks binary, docs binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray) -> bytes:
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
     return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, n: int, kind: type = np.uint64) -> np.ndarray:
+def unpack(packed: bytes, n: int, kind: type = np.uint64) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(planes.reshape(8, n).T).reshape(-1).view(kind)
 
 
 def _row(part: int, marks: np.ndarray, docs: np.ndarray) -> tuple[int, int, bytes, bytes]:
-    return part, len(marks), _pack(np.diff(marks, prepend=np.uint64(0))), _pack(docs)
+    return part, len(marks), pack(np.diff(marks, prepend=np.uint64(0))), pack(docs)
 
 
-def _frame(rows: list[tuple[int, int, bytes, bytes]]) -> pd.DataFrame:
+def packed_frame(rows: list[tuple[int, int, bytes, bytes]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["part", "n", "marks", "docs"])
 
 
-def group_of(doc_id: np.ndarray, groups: int) -> np.ndarray:
-    return doc_id.astype(np.int64) % groups
+def group_of(doc_id: np.ndarray, parts: int) -> np.ndarray:
+    """The group a document is answered in.  ``parts`` is even, so ids in even steps spread over all groups."""
+    return doc_id.astype(np.int64) % (parts + 1)
 
 
-def _answers(marks: np.ndarray, docs: np.ndarray, groups: int) -> list[tuple[int, int, bytes, bytes]]:
+@F.pandas_udf(BinaryType())
+def _zipped(texts: pd.Series) -> pd.Series:
+    return pd.Series([pa.compress(t.encode("utf-8"), codec="zstd", asbytes=True) for t in texts], dtype=object)
+
+
+def answer_rows(marks: np.ndarray, docs: np.ndarray, groups: int) -> list[tuple[int, int, bytes, bytes]]:
     """Answer rows, one for each group of documents; their part is negative."""
     group = group_of(docs, groups)
     order = np.argsort(group, kind="stable")
@@ -72,12 +79,12 @@ def _ask(parts: int, groups: int, earlier: bool) -> Callable:
         order = np.lexsort((d, m))
         m, d = m[order], d[order]
         first, known = _settle(m, d, earlier)
-        rows = _answers(m[known], d[known], groups) if known.any() else []
+        rows = answer_rows(m[known], d[known], groups) if known.any() else []
         m, d = m[first], d[first]
         part = (m >> shift).astype(np.int64)
         at = np.flatnonzero(np.diff(part)) + 1
         rows += [_row(int(part[a]), m[a:b], d[a:b]) for a, b in zip([0, *at], [*at, len(m)])]
-        return _frame(rows)
+        return packed_frame(rows)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks, docs, held = [], [], 0
@@ -97,7 +104,7 @@ def _ask(parts: int, groups: int, earlier: bool) -> Callable:
     return run
 
 
-def _by_part(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+def by_part(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
     """Consecutive rows of one part together."""
     held = None
     for batch in batches:
@@ -111,13 +118,13 @@ def _by_part(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFram
 
 
 def _opened(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    marks = [np.cumsum(_unpack(m, n), dtype=np.uint64) for m, n in zip(rows.marks, rows.n)]
-    return np.concatenate(marks), np.concatenate([_unpack(d, n, np.int64) for d, n in zip(rows.docs, rows.n)])
+    marks = [np.cumsum(unpack(m, n), dtype=np.uint64) for m, n in zip(rows.marks, rows.n)]
+    return np.concatenate(marks), np.concatenate([unpack(d, n, np.int64) for d, n in zip(rows.docs, rows.n)])
 
 
 def _judge(groups: int, earlier: bool) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, rows in _by_part(batches):
+        for part, rows in by_part(batches):
             if part < 0:
                 yield rows
                 continue
@@ -126,7 +133,7 @@ def _judge(groups: int, earlier: bool) -> Callable:
             m, d = m[order], d[order]
             _, known = _settle(m, d, earlier)
             if known.any():
-                yield _frame(_answers(m[known], d[known], groups))
+                yield packed_frame(answer_rows(m[known], d[known], groups))
     return run
 
 
@@ -152,10 +159,12 @@ def with_answers(docs: DataFrame, answers: DataFrame, parts: int, use: Callable,
 
     ``use`` returns the values that follow doc_id in ``schema``.
     """
-    texts = docs.select((-1 - F.pmod("doc_id", F.lit(parts))).alias("part"), F.lit(1).alias("kind"), "doc_id", "text",
-                        F.lit(0).alias("n"), F.lit(None).cast("binary").alias("marks"), F.lit(None).cast("binary").alias("docs"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select((-1 - F.pmod("doc_id", F.lit(parts + 1))).alias("part"), F.lit(1).alias("kind"), "doc_id",
+                        _zipped(text).alias("text"), F.octet_length(text).alias("n"),
+                        F.lit(None).cast("binary").alias("marks"), F.lit(None).cast("binary").alias("docs"))
     told = answers.select("part", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("doc_id"),
-                          F.lit(None).cast("string").alias("text"), "n", "marks", "docs")
+                          F.lit(None).cast("binary").alias("text"), "n", "marks", "docs")
     names = [c.split()[0] for c in schema.split(",")]
     none = np.empty(0, np.uint64)
 
@@ -175,7 +184,8 @@ def with_answers(docs: DataFrame, answers: DataFrame, parts: int, use: Callable,
                     marks, docs, held = marks[order], docs[order], []
                 doc_id = int(row.doc_id)
                 a, b = np.searchsorted(docs, [doc_id, doc_id + 1])
-                out.append((doc_id, *use(row.text or "", np.unique(marks[a:b]))))
+                text = pa.decompress(row.text, row.n, codec="zstd", asbytes=True).decode("utf-8")
+                out.append((doc_id, *use(text, np.unique(marks[a:b]))))
             if out:
                 yield pd.DataFrame(out, columns=names)
 

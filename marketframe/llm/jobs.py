@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import (
-    bpe, credentials, decontamination, distinct_words, embeddings, language, licences, minhash, quality, ranking, repeats, toxicity,
+    bpe, credentials, decontamination, distinct_words, embeddings, language, licences, minhash, passages, quality,
+    ranking, repeats, toxicity,
 )
 from marketframe.llm.corpus import held_out, read_corpus
 
@@ -86,7 +87,7 @@ def without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps once passages of 50 bytes that an earlier document has are gone."""
-    kept = repeats.remove_repeated_bytes(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
+    kept = passages.remove_repeated_bytes(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

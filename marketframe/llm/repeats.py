@@ -1,4 +1,4 @@
-"""Passages that an earlier document already has: found by anchors, confirmed by their whole windows.
+"""Word passages that an earlier document already has: found by anchors, confirmed by their whole windows.
 
 Two documents that share a window share the window's anchor, a shorter stretch chosen by content
 alone.  A first exchange tells every document which of its anchors occur elsewhere, a second one
@@ -8,7 +8,6 @@ which of the windows at those anchors occur in a document with a smaller id.
 from __future__ import annotations
 
 import re
-from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import partial
 
@@ -40,29 +39,7 @@ def covered(hits: np.ndarray, width: int, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-class Windows(ABC):
-    """How a text is cut into symbols, and what its windows and their anchors are."""
-
-    width: int
-
-    @abstractmethod
-    def symbols(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The symbols of each text."""
-
-    @abstractmethod
-    def names(self, symbols: np.ndarray) -> np.ndarray:
-        """A hash of every window."""
-
-    @abstractmethod
-    def anchors(self, symbols: np.ndarray) -> np.ndarray:
-        """A hash of every window's anchor."""
-
-    @abstractmethod
-    def answer(self, text: str, symbols: np.ndarray, repeated: np.ndarray) -> tuple:
-        """The operator's values for a text whose ``repeated`` symbols go."""
-
-
-class WordWindows(Windows):
+class WordWindows:
     """Windows of words, anchored by recompression.
 
     Each round splits all symbols in left and right ones by their hash and replaces every left symbol
@@ -114,7 +91,7 @@ class WordWindows(Windows):
         return len(words), int(repeated.sum()), " ".join(w for w, gone in zip(words, repeated) if not gone)
 
 
-def _marks(windows: Windows) -> Column:
+def _marks(windows: WordWindows) -> Column:
     @F.pandas_udf("binary")
     def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
@@ -122,14 +99,14 @@ def _marks(windows: Windows) -> Column:
     return column("text")
 
 
-def _windows_at(windows: Windows, text: str, anchors: np.ndarray) -> tuple[bytes]:
+def _windows_at(windows: WordWindows, text: str, anchors: np.ndarray) -> tuple[bytes]:
     if not len(anchors):
         return (b"",)
     symbols = next(windows.symbols([text]))
     return (np.unique(windows.names(symbols)[contains(anchors, windows.anchors(symbols))]).tobytes(),)
 
 
-def _without(windows: Windows, text: str, known: np.ndarray) -> tuple:
+def _without(windows: WordWindows, text: str, known: np.ndarray) -> tuple:
     symbols = next(windows.symbols([text]))
     if len(known) and len(symbols) >= windows.width:
         repeated = covered(contains(known, windows.names(symbols)), windows.width, len(symbols))
@@ -138,67 +115,18 @@ def _without(windows: Windows, text: str, known: np.ndarray) -> tuple:
     return windows.answer(text, symbols, repeated)
 
 
-def remove_repeats(docs: DataFrame, windows: Windows, schema: str) -> DataFrame:
-    """One row per document with what its text keeps.
+def remove_repeated_words(docs: DataFrame) -> DataFrame:
+    """doc_id, n_words, n_removed and the kept words joined by spaces, one row per document.
 
-    A symbol goes if a window that covers it also starts in a document with a smaller doc_id; windows
+    A word goes if a window that covers it also starts in a document with a smaller doc_id; windows
     are judged on the texts as they came.  Rows that repeat an id take nothing from each other.  NULL
     texts are empty.  Rows without an id are left out.
     """
+    windows = WordWindows()
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     parts = parts_for(docs)
     shared = occurring_elsewhere(docs.select("doc_id", _marks(windows).alias("marks")), parts, earlier=False)
     candidates = with_answers(docs, shared, parts, partial(_windows_at, windows), "doc_id long, marks binary")
     known = occurring_elsewhere(candidates, parts, earlier=True)
-    return with_answers(docs, known, parts, partial(_without, windows), schema)
-
-
-def remove_repeated_words(docs: DataFrame) -> DataFrame:
-    """doc_id, n_words, n_removed and the kept words joined by spaces."""
-    return remove_repeats(docs, WordWindows(), "doc_id long, n_words long, n_removed long, kept string")
-
-
-class ByteWindows(Windows):
-    """Windows of 50 bytes; the anchor is the 24-byte stretch in them with the smallest hash."""
-
-    width, core = 50, 24
-
-    def symbols(self, texts: list[str]) -> Iterator[np.ndarray]:
-        return (np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8) for t in texts)
-
-    @staticmethod
-    def _stretches(symbols: np.ndarray, width: int) -> np.ndarray:
-        """Hash of every ``width`` consecutive bytes, put together from hashes of doubling width."""
-        n = len(symbols) - width + 1
-        if n <= 0:
-            return np.empty(0, np.uint64)
-        power, size, total, done = mix(symbols.astype(np.uint64) + U(1)), 1, np.zeros(n, np.uint64), 0
-        while size <= width:
-            if width & size:
-                total = (total + power[done:done + n]) * U(0xD6E8FEB86659FD93)
-                total ^= total >> U(32)
-                done += size
-            if 2 * size <= width:
-                power = power[:-size] * U(0x9E3779B97F4A7C15) + power[size:]
-                power ^= power >> U(29)
-            size *= 2
-        return mix(total)
-
-    def names(self, symbols: np.ndarray) -> np.ndarray:
-        return self._stretches(symbols, self.width)
-
-    def anchors(self, symbols: np.ndarray) -> np.ndarray:
-        least, size, wanted = self._stretches(symbols, self.core), 1, self.width - self.core + 1
-        while 2 * size <= wanted and len(least) > size:
-            least, size = np.minimum(least[:-size], least[size:]), 2 * size
-        rest = wanted - size
-        return np.minimum(least[:-rest], least[rest:]) if len(least) > rest > 0 else np.empty(0, np.uint64)
-
-    def answer(self, text: str, symbols: np.ndarray, repeated: np.ndarray) -> tuple:
-        runs = int(np.count_nonzero(np.diff(repeated.view(np.int8), prepend=0) == 1))
-        return len(symbols), int(repeated.sum()), runs, symbols[~repeated].tobytes()
-
-
-def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and the kept UTF-8 bytes."""
-    return remove_repeats(docs, ByteWindows(), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_answers(docs, known, parts, partial(_without, windows),
+                        "doc_id long, n_words long, n_removed long, kept string")

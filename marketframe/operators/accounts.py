@@ -210,12 +210,11 @@ def passcode_state(sends: DataFrame, attempts: DataFrame) -> DataFrame:
         F.max(F.struct(F.unix_micros("ts").alias("t"), "request_id", "code", "expires_at"))
         .alias("s"), F.count(F.lit(1)).alias("send_count"))
     used = (attempts.filter(F.col("outcome") == "pass").groupBy("email_key")
-            .agg(F.max("ts").alias("last_pass")))
+            .agg(F.max(F.struct(F.unix_micros("ts").alias("t"), "request_id")).alias("last_pass")))
     return (latest.join(used, "email_key", "left")
             .select("email_key", F.col("s.code").alias("code"),
                     F.col("s.expires_at").alias("expires_at"), "send_count",
-                    F.coalesce(F.col("last_pass") > F.timestamp_micros(F.col("s.t")),
-                               F.lit(False)).alias("used")))
+                    F.coalesce(F.col("last_pass") > F.struct("s.t", "s.request_id"), F.lit(False)).alias("used")))
 
 
 def _login_requests(requests: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def price_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.price_quotes(requests, plans, promos)
 
 
-def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order outcomes, checkpointed: payments, promo checks and postings all read them."""
     checkpoint_root(spark)
     requests, plans, promos = _tables(spark, tables_dir)
@@ -46,34 +46,39 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_payment_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _orders(spark, tables_dir).select(*billing.ORDER_COLUMNS)
+    return order_outcomes(spark, tables_dir).select(*billing.ORDER_COLUMNS)
 
 
 def validate_promos(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, plans, promos = _tables(spark, tables_dir)
-    checks = billing.validate_promos(requests, _orders(spark, tables_dir), plans, promos)
+    checks = billing.validate_promos(requests, order_outcomes(spark, tables_dir), plans, promos)
     return checks.select("request_id", "outcome", "promocode_type", "promocode_value")
 
 
 def promo_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, plans, promos = _tables(spark, tables_dir)
-    return billing.promo_usage(billing.validate_promos(requests, _orders(spark, tables_dir), plans,
+    return billing.promo_usage(billing.validate_promos(requests, order_outcomes(spark, tables_dir), plans,
                                                        promos))
 
 
-def _reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _reconciled(spark: SparkSession, tables_dir: str, orders: DataFrame | None = None) -> DataFrame:
     requests, _, _ = _tables(spark, tables_dir)
-    return billing.reconcile_payments(requests, _orders(spark, tables_dir), gateway_key(spark))
+    if orders is None:
+        orders = order_outcomes(spark, tables_dir)
+    return billing.reconcile_payments(requests, orders, gateway_key(spark))
 
 
 def reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reconciled(spark, tables_dir).select("request_id", "payment_id", "order_id", "outcome")
 
 
-def posted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions posted over the whole log, checkpointed for the reports built on them."""
+def posted_transactions(spark: SparkSession, tables_dir: str, orders: DataFrame | None = None) -> DataFrame:
+    """Transactions posted over the whole log, checkpointed for the reports built on them.
+
+    ``orders`` are the log's order outcomes, if the caller has them already.
+    """
     requests, plans, promos = _tables(spark, tables_dir)
-    cands = billing.payment_candidates(requests, _reconciled(spark, tables_dir), plans, promos)
+    cands = billing.payment_candidates(requests, _reconciled(spark, tables_dir, orders), plans, promos)
     return billing.post_transactions(cands).select(*billing.TRANSACTION_COLUMNS).checkpoint()
 
 
@@ -81,7 +86,7 @@ def post_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Post payments; write the transactions, and the orders with those paid marked."""
     out = out_dir or run_location(spark, "transactions")
     requests, plans, promos = _tables(spark, tables_dir)
-    orders = _orders(spark, tables_dir)
+    orders = order_outcomes(spark, tables_dir)
     reconciled = billing.reconcile_payments(requests, orders, gateway_key(spark))
     write_table(billing.post_transactions(
         billing.payment_candidates(requests, reconciled, plans, promos)), f"{out}/transactions")

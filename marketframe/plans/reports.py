@@ -50,11 +50,10 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     listings = read_table(spark, tables_dir, "listings")
     free = accounts.free_users(read_table(spark, tables_dir, "subscriptions"))
     items = watchlists.replay(requests, listings, free)["item_outcomes"]
-    return reports.conversion_funnel(read_table(spark, tables_dir, "app_users"),
-                                     distinct_requests(read_table(spark, tables_dir,
-                                                                  "view_events")),
-                                     items, billing_jobs.create_payment_orders(spark, tables_dir),
-                                     billing_jobs.posted_transactions(spark, tables_dir))
+    orders = billing_jobs.order_outcomes(spark, tables_dir)
+    # Redelivered views add no user, so the views need no deduplication.
+    return reports.conversion_funnel(read_table(spark, tables_dir, "app_users"), read_table(spark, tables_dir, "view_events"),
+                                     items, orders, billing_jobs.posted_transactions(spark, tables_dir, orders))
 
 
 def audit_conflicting_figures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -253,3 +253,14 @@ def test_account_sync_matches_reference_sql(spark, small_dir, odd_dir, scratch,
 def test_provision_users_match_reference_sql(spark, small_dir, odd_dir, which):
     tables = small_dir if which == "small" else odd_dir
     assert_same_rows(jobs.provision_users(spark, tables), accounts.PROVISION_USERS_SQL, tables)
+
+
+def test_passcode_used_at_the_instant_it_was_sent(spark):
+    # Made-up requests: of two with the same time, the higher request id is the later one.
+    at = datetime(2025, 3, 1, 12)
+    sends = spark.createDataFrame([(1, at, "a@x.org", "sent", at, "111"), (4, at, "b@x.org", "sent", at, "222")],
+                                  "request_id long, ts timestamp, email_key string, outcome string, expires_at timestamp, code string")
+    attempts = spark.createDataFrame([(2, at, "a@x.org", "pass"), (3, at, "b@x.org", "pass")],
+                                     "request_id long, ts timestamp, email_key string, outcome string")
+    state = accounts.passcode_state(sends, attempts)
+    assert {r.email_key: r.used for r in state.collect()} == {"a@x.org": True, "b@x.org": False}

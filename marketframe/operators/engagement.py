@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.ordering import top_per_key
+from marketframe.functions.overlap import most_shared
 from marketframe.functions.time import MICROS_PER_SECOND, elapsed_micros, utc_date
 from marketframe.sources.tables import distinct_requests
 
@@ -29,11 +30,6 @@ def known_listing_views(view_events: DataFrame, listings: DataFrame) -> DataFram
                                                "script_id", "left_semi")
 
 
-def known_views(view_events: DataFrame, listings: DataFrame) -> DataFrame:
-    """Distinct views by a known user of a listing that exists."""
-    return known_listing_views(view_events, listings).filter(F.col("user_id").isNotNull())
-
-
 def record_views(view_events: DataFrame, listings: DataFrame, n: int = RECENT_VIEWS,
                  previous: DataFrame | None = None) -> DataFrame:
     """Each user's recent-views list: latest view per listing, newest ``n`` listings.
@@ -154,32 +150,16 @@ def co_viewed_listings(view_events: DataFrame, listings: DataFrame, k: int = 10,
                        min_common: int = 2, chunk: int = 256) -> DataFrame:
     """For each listing, the ``k`` other listings sharing the most distinct viewers.
 
-    Pairs come from distinct (user, listing) rows joined on the user.  A user's
-    listings are dealt into chunks of about ``chunk`` by hash, and the join key
-    is (user, chunk, partner chunk): every row is copied once per partner
-    chunk of its own user, so a user who viewed everything is spread over
-    many tasks of at most ``chunk`` x ``chunk`` pairs instead of one.  Each
-    pair is counted in one direction, with map-side partial counts right after
-    the join, and mirrored once pairs below ``min_common`` are gone.
+    The log is reduced to one row per viewer and listing (redelivered copies
+    cannot add one).  Common viewers are then counted between blocks of
+    listings, ``chunk`` listings at a time, so a user who viewed everything
+    costs no row per pair of listings; only each block's best candidates are
+    ranked.
     """
-    seen = known_views(view_events, listings).select("user_id", "script_id").distinct()
-    degree = seen.groupBy("user_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("chunks"))
-    dealt = (seen.join(degree, "user_id")
-             .withColumn("part", F.pmod(F.xxhash64("script_id"), F.col("chunks")).cast("int")))
-    left = dealt.select("user_id", F.col("part").alias("a_part"),
-                        F.explode(F.sequence("part", F.col("chunks") - 1)).alias("b_part"),
-                        F.col("script_id").alias("a"))
-    right = dealt.select("user_id", F.explode(F.sequence(F.lit(0), "part")).alias("a_part"),
-                         F.col("part").alias("b_part"), F.col("script_id").alias("b"))
-    once = (left.join(right, ["user_id", "a_part", "b_part"])
-            .filter((F.col("a_part") < F.col("b_part")) | (F.col("a") < F.col("b")))
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("common_viewers"))
-            .filter(F.col("common_viewers") >= min_common))
-    pairs = once.select(F.inline(F.array(
-        F.struct(F.col("a").alias("script_id"), F.col("b").alias("other_script_id"), "common_viewers"),
-        F.struct(F.col("b").alias("script_id"), F.col("a").alias("other_script_id"), "common_viewers"))))
+    seen = (view_events.filter(F.col("user_id").isNotNull()).select("user_id", "script_id").distinct()
+            .join(listings.select("script_id").distinct(), "script_id", "left_semi"))
+    pairs = most_shared(seen, "user_id", "script_id", k, min_common, chunk=chunk).select(
+        F.col("item").alias("script_id"), F.col("other").alias("other_script_id"), F.col("common").alias("common_viewers"))
     top = top_per_key(pairs, ["script_id"],
                       [F.col("common_viewers").desc(), F.col("other_script_id").asc()], k)
     return top.select("script_id", "position", "other_script_id", "common_viewers")

@@ -171,17 +171,21 @@ def recommended_listings(view_events: DataFrame, recent: DataFrame, co_viewed: D
 
     Candidates are the neighbours (``co_viewed``) of a user's recent listings
     (``recent``), scored by the sum of common viewers over the recent listings
-    they neighbour.  Whatever the user opened at any time is left out.  A user
-    has at most recent times neighbour candidates, and the history is looked up
-    by (user, listing), so a heavy viewer's is spread over many tasks.
+    they neighbour.  Whatever the user opened at any time is left out.
+
+    A recent listing brings its neighbours as one list, and a user's lists and
+    opened listings meet in one exchange by user; only there the lists are
+    unfolded.  An opened listing counts as a neighbour without common viewers.
     """
-    scored = (recent.select("user_id", "script_id")
-              .join(co_viewed.select("script_id", "other_script_id", "common_viewers"), "script_id")
-              .groupBy("user_id", F.col("other_script_id").alias("script_id"))
-              .agg(F.sum("common_viewers").alias("score")))
-    unseen = scored.join(view_events.select("user_id", "script_id").distinct(),
-                         ["user_id", "script_id"], "left_anti")
-    top = top_per_key(unseen, ["user_id"], [F.col("score").desc(), F.col("script_id").asc()], k)
+    neighbours = co_viewed.groupBy("script_id").agg(
+        F.collect_list(F.struct(F.col("other_script_id").alias("script_id"), "common_viewers")).alias("found"))
+    opened = view_events.filter(F.col("user_id").isNotNull()).select("user_id", "script_id").distinct().select(
+        "user_id", F.array(F.struct("script_id", F.lit(None).cast("long").alias("common_viewers"))).alias("found"))
+    scored = (recent.select("user_id", "script_id").join(neighbours, "script_id").select("user_id", "found")
+              .unionByName(opened).repartition("user_id").select("user_id", F.inline("found"))
+              .groupBy("user_id", "script_id")
+              .agg(F.sum("common_viewers").alias("score"), F.bool_or(F.col("common_viewers").isNull()).alias("opened")))
+    top = top_per_key(scored.filter(~F.col("opened")), ["user_id"], [F.col("score").desc(), F.col("script_id").asc()], k)
     return top.select("user_id", "position", "script_id", "score")
 
 

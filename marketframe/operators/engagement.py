@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.approx import approx_distinct
 from marketframe.functions.ordering import top_per_key
 from marketframe.functions.overlap import most_shared
 from marketframe.functions.time import MICROS_PER_SECOND, elapsed_micros, utc_date
@@ -190,11 +191,11 @@ def recommended_listings(view_events: DataFrame, recent: DataFrame, co_viewed: D
 
 
 def approx_distinct_viewers(view_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact views and approximate distinct viewers per listing (HyperLogLog++)."""
+    """Exact views and approximate distinct viewers per listing (HyperLogLog)."""
     views = distinct_requests(view_events).filter(F.col("user_id").isNotNull())
     return views.groupBy("script_id").agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("user_id", rsd).alias("viewers"))
+        approx_distinct("user_id", rsd).alias("viewers"))
 
 
 def approx_daily_active_users(view_events: DataFrame, api_requests: DataFrame,

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.approx import approx_distinct
 from marketframe.functions.ordering import first_per_key, top_per_key
 from marketframe.functions.text import contains_pattern, strip_ws
 
@@ -186,10 +187,10 @@ def approx_holding_quantiles(holdings: DataFrame, accuracy: int = 10000) -> Data
 
 
 def approx_investor_reach(holdings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Holding rows and an approximate count of distinct investors per company (HyperLogLog++)."""
+    """Holding rows and an approximate count of distinct investors per company (HyperLogLog)."""
     return holdings.groupBy("co_code").agg(
         F.count(F.lit(1)).alias("holding_rows"),
-        F.approx_count_distinct(F.lower(F.trim(F.col("Investor"))), rsd).alias("investors"))
+        approx_distinct(F.lower(F.trim(F.col("Investor"))), rsd).alias("investors"))
 
 
 # Reference SQL (DuckDB)

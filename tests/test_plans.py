@@ -48,3 +48,9 @@ def test_screen_pushes_filters_and_prunes_columns(spark, small_dir):
 def test_top_k_per_key_is_cut_before_the_shuffle(spark, small_dir):
     plan = _plan(market.top_shareholders(spark, small_dir))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_small_groups_get_small_sketches(spark, small_dir):
+    for job in (activity.approx_distinct_viewers, market.approx_investor_reach):
+        plan = _plan(job(spark, small_dir))
+        assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan

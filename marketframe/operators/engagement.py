@@ -8,7 +8,7 @@ top-k cuts are partial before their shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.approx import approx_distinct
@@ -100,40 +100,33 @@ def view_sessions(view_events: DataFrame, gap_minutes: int = 30,
 
     1. within each (user, bucket), ``lag`` and a running sum number the local
        sessions;
-    2. each bucket is summarised (first view, last view, local session count)
-       by a map-side aggregate;
-    3. per user, over the bucket summaries only, a bucket's first session
-       continues the previous bucket's last one when the gap between them is
-       within ``gap_minutes``; a running sum of new starts gives every local
-       session its global number;
-    4. views are aggregated per (user, global session).
+    2. each local session becomes one row with its times, number of views and
+       distinct listings;
+    3. per user, over these rows only, a local session continues the one before
+       when the gap between them is within ``gap_minutes``, and such rows are
+       put together.
     """
     gap = gap_minutes * 60 * MICROS_PER_SECOND
     width = bucket_minutes * 60 * MICROS_PER_SECOND
+
+    def starts(step: Column) -> Column:
+        return F.when(step.isNull() | (step > gap), 1).otherwise(0)
+
+    local = Window.partitionBy("user_id", "bucket").orderBy("t")
+    by_user = Window.partitionBy("user_id").orderBy("first_t")
     views = (distinct_requests(view_events).filter(F.col("user_id").isNotNull())
-             .withColumn("t", F.unix_micros("ts"))
-             .withColumn("bucket", F.floor(F.col("t") / F.lit(width)).cast("long")))
-    local = Window.partitionBy("user_id", "bucket").orderBy("t", "request_id")
-    step = F.col("t") - F.lag("t").over(local)
-    views = views.withColumn("starts", F.when(step.isNull() | (step > gap), 1).otherwise(0))
-    views = views.withColumn("local_session", F.sum("starts").over(
-        local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    buckets = views.groupBy("user_id", "bucket").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"),
-        F.max("local_session").alias("local_sessions"))
-    by_user = Window.partitionBy("user_id").orderBy("bucket")
-    continues = F.coalesce(F.col("first_t") - F.lag("last_t").over(by_user) <= F.lit(gap),
-                           F.lit(False))
-    buckets = (buckets.withColumn("continues", continues.cast("int"))
-               .withColumn("new_starts", F.col("local_sessions") - F.col("continues")))
-    buckets = buckets.withColumn("offset", F.coalesce(F.sum("new_starts").over(
-        by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = views.join(buckets.select("user_id", "bucket", "continues", "offset"),
-                          ["user_id", "bucket"]).withColumn(
-        "session", F.col("offset") + F.col("local_session") - F.col("continues"))
-    return numbered.groupBy("user_id", "session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("views"), F.count_distinct("script_id").alias("listings"),
+             .select("user_id", "script_id", F.unix_micros("ts").alias("t"))
+             .withColumn("bucket", F.floor(F.col("t") / F.lit(width)).cast("long"))
+             .withColumn("starts", starts(F.col("t") - F.lag("t").over(local)))
+             .withColumn("local_session", F.sum("starts").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    parts = (views.groupBy("user_id", "bucket", "local_session")
+             .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("views"),
+                  F.collect_set("script_id").alias("listings"))
+             .withColumn("starts", starts(F.col("first_t") - F.lag("last_t").over(by_user)))
+             .withColumn("session", F.sum("starts").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return parts.groupBy("user_id", "session").agg(
+        F.timestamp_micros(F.min("first_t")).alias("session_start"), F.timestamp_micros(F.max("last_t")).alias("session_end"),
+        F.sum("views").alias("views"), F.size(F.array_distinct(F.flatten(F.collect_list("listings")))).cast("long").alias("listings"),
     ).select("user_id", "session_start", "session_end", "views", "listings")
 
 

@@ -54,3 +54,7 @@ def test_small_groups_get_small_sketches(spark, small_dir):
     for job in (activity.approx_distinct_viewers, market.approx_investor_reach):
         plan = _plan(job(spark, small_dir))
         assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+def test_sessions_are_put_together_without_joining_the_views(spark, small_dir):
+    assert "Join" not in _plan(activity.view_sessions(spark, small_dir))

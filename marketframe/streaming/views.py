@@ -9,16 +9,11 @@ nothing again, so no output is lost or repeated and nothing is deleted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
-from marketframe.operators.engagement import RECENT_VIEWS
+from marketframe.operators.engagement import RECENT_VIEWS, record_views
 from marketframe.sources.tables import TABLE_SCHEMAS, finished_writes, table_path, write_once
 
 
@@ -37,59 +32,12 @@ def read_stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(folder)
 
 
-_RECENT_STATE = T.StructType([T.StructField("script_ids", T.ArrayType(T.LongType())),
-                              T.StructField("viewed_at", T.ArrayType(T.LongType()))])
-_RECENT_OUT = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("script_id", T.LongType()),
-    T.StructField("viewed_micros", T.LongType()), T.StructField("position", T.IntegerType())])
-
-
-def _recent_views_update(n: int):
-    """State function: merge a user's new views into their newest ``n`` (listing, time) pairs.
-
-    Times travel as epoch microseconds, so nothing depends on the session time zone.
-    """
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest: dict[int, int] = {}
-        if state.exists:
-            sids, times = state.get
-            latest = dict(zip(sids, times))
-        for batch in batches:
-            for sid, t in zip(batch["script_id"].tolist(), batch["t"].tolist()):
-                if t > latest.get(sid, -(1 << 62)):
-                    latest[sid] = t
-        kept = sorted(latest.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
-        state.update(([s for s, _ in kept], [t for _, t in kept]))
-        yield pd.DataFrame({
-            "user_id": [key[0]] * len(kept),
-            "script_id": [s for s, _ in kept],
-            "viewed_micros": [t for _, t in kept],
-            "position": list(range(1, len(kept) + 1)),
-        })
-    return update
-
-
-def recent_views_changes(views: DataFrame, listings: DataFrame, n: int = RECENT_VIEWS) -> DataFrame:
-    """Streaming form of the recent-views list: each changed user's whole list per micro-batch.
-
-    Views of unknown listings and without a user are skipped by a
-    stream-static join.  Per user the state is at most ``n`` (listing, time)
-    pairs; a view merges by taking the later time, so redelivered copies and
-    late rows are harmless and no watermark is needed.
-    """
-    known = views.filter(F.col("user_id").isNotNull()).join(
-        listings.select("script_id").distinct(), "script_id", "left_semi")
-    changes = (known.select("user_id", "script_id", F.unix_micros("ts").alias("t"))
-               .groupBy("user_id")
-               .applyInPandasWithState(_recent_views_update(n), _RECENT_OUT, _RECENT_STATE,
-                                       "update", "NoTimeout"))
-    return changes.select("user_id", "script_id",
-                          F.timestamp_micros("viewed_micros").alias("viewed_at"), "position")
-
-
-def _upsert_lists(output: str):
+def _upsert_lists(output: str, listings: DataFrame, n: int):
     """Sink that keeps the table of :func:`current_recent_views` up to date.
 
+    New views merge into the stored lists of their users by taking the later time of each listing, so
+    redelivered copies and late rows are harmless and at most ``n`` listings per user are kept.
+
     ``output/upto=N`` holds a whole table with everything up to micro-batch N, and the changed lists
     since, one folder per micro-batch.  When those outgrow the table, the next ``upto`` folder starts
     from both.  Reading the table thus costs at most about twice its size however long the stream has
@@ -101,7 +49,10 @@ def _upsert_lists(output: str):
         if start >= batch_id:
             return  # replayed after its table was finished
         changes = f"{output}/upto={start}/changes"
-        write_once(batch, f"{changes}/batch_id={batch_id}")
+        stored = None
+        if start >= 0 or finished_writes(spark, f"{changes}/batch_id=*"):
+            stored = current_recent_views(spark, output).join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        write_once(record_views(batch, listings, n, stored), f"{changes}/batch_id={batch_id}")
         sizes = spark.read.parquet(changes).agg(F.count("*"), F.count_if(F.col("batch_id") == batch_id)).first()
         if sizes[0] > max(sizes[1], _whole_table(spark, output, start).count() if start >= 0 else 0):
             write_once(current_recent_views(spark, output), f"{output}/upto={batch_id}/table")
@@ -138,9 +89,9 @@ def record_views_stream(spark: SparkSession, views: DataFrame, listings: DataFra
 
     ``trigger`` defaults to processing everything available and stopping.
     """
-    writer = (recent_views_changes(views, listings, n).writeStream.outputMode("update")
+    writer = (views.select("user_id", "script_id", "ts").writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert_lists(output)))
+              .foreachBatch(_upsert_lists(output, listings, n)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -72,6 +72,7 @@ def test_recent_views_stream_equals_batch(spark, small_dir, scratch, view_parts)
     want = engagement.record_views(read_table(spark, small_dir, "view_events"), listings)
     assert _rows(got) == _rows(want.select(*got.columns))
     assert got.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 20
+    assert not os.path.exists(f"{base}/ckpt/state")  # the table itself is the state: no second copy, no step per user
 
 
 def test_recent_views_table_follows_users_not_history(spark, small_dir, scratch):

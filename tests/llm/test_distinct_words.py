@@ -52,6 +52,14 @@ def test_repeated_and_missing_ids_each_give_a_row(spark):
     assert distinct_words.round_trip(df.limit(0), bpe.vocabulary_file()).collect() == []
 
 
+def test_words_travel_in_lists(spark):
+    """A row for each word of a chunk would take several times the space of the words."""
+    df = spark.createDataFrame([(i, f"rare{i} word{i * 7} the") for i in range(200)], "doc_id long, text string")
+    got = distinct_words.round_trip(df, bpe.vocabulary_file(), chunk_chars=500, range_words=100)
+    assert "Generate" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.decoded for r in got.collect()} == {r.doc_id: expected(r.text)[1] for r in df.collect()}
+
+
 def test_digests_of_a_whole_table(spark, small_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()}
     got = jobs.token_digests(spark, small_dir).collect()

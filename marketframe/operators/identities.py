@@ -118,24 +118,33 @@ def request_owners(app_users: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def stored_about_users(app_users: DataFrame, subscriptions: DataFrame, view_events: DataFrame, owned: DataFrame) -> DataFrame:
-    """All rows stored about each user: user_id, table_name, request_id, ts and the whole row as JSON.
+    """All rows stored about each user: user_id, table_name, request_id, ts and the whole row, in a column named like its table.
 
     ``owned`` is the result of :func:`request_owners`.  A row that belongs to no known user is left out.
+    :func:`as_records` turns the rows into JSON, which takes far more space: move them before.
     """
     users = app_users.select(F.col("id").alias("user_id")).dropna().distinct()
 
     def rows(name: str, df: DataFrame, user: str, ts: str, columns: list[str]) -> DataFrame:
         request = F.col("request_id") if "request_id" in columns else F.lit(None).cast("long")
         return df.select(F.col(user).alias("user_id"), F.lit(name).alias("table_name"), request.alias("request_id"),
-                         F.col(ts).alias("ts"), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record"))
+                         F.col(ts).alias("ts"), F.struct(*columns).alias(name))
 
     requests = rows("api_requests", owned.filter("owner is not null"), "owner", "ts",
                     [c for c in owned.columns if c not in ("owner", "reason")])
-    return (rows("app_users", app_users.filter("id is not null"), "id", "created_at", app_users.columns)
-            .unionByName(rows("subscriptions", subscriptions, "user_id", "created_at", subscriptions.columns)
-                         .join(users, "user_id", "left_semi"))
-            .unionByName(rows("view_events", view_events, "user_id", "ts", view_events.columns).join(users, "user_id", "left_semi"))
-            .unionByName(requests))
+    parts = [rows("subscriptions", subscriptions.join(users, "user_id", "left_semi"), "user_id", "created_at", subscriptions.columns),
+             rows("view_events", view_events.join(users, "user_id", "left_semi"), "user_id", "ts", view_events.columns), requests]
+    found = rows("app_users", app_users.filter("id is not null"), "id", "created_at", app_users.columns)
+    for part in parts:
+        found = found.unionByName(part, allowMissingColumns=True)
+    return found
+
+
+def as_records(stored: DataFrame) -> DataFrame:
+    """Rows of :func:`stored_about_users` with the whole row as JSON in ``record``."""
+    keys = ["user_id", "table_name", "request_id", "ts"]
+    rows = [F.to_json(name, {"ignoreNullFields": "false"}) for name in stored.columns if name not in keys]
+    return stored.select(*keys, F.coalesce(*rows).alias("record"))
 
 
 # Reference SQL (DuckDB): the owner of each stored row, looked up among all candidates.

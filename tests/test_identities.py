@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from marketframe.operators import identities
 from marketframe.plans import accounts
+from marketframe.sources.tables import read_tables
 
 
 def plain_people(users, logins):
@@ -92,6 +93,14 @@ def test_export_gives_every_user_their_rows(spark, small_dir, odd_dir, scratch,
     assert given.count() + nobody.count() == everything
 
 
+def test_exported_rows_become_json_after_they_have_moved(spark, small_dir):
+    users, subscriptions, views, requests = read_tables(spark, small_dir, "app_users", "subscriptions", "view_events", "api_requests")
+    rows = identities.stored_about_users(users, subscriptions, views, identities.request_owners(users, requests))
+    plan = identities.as_records(rows.repartitionByRange("user_id"))._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("RepartitionByExpression")
+    assert "StructsToJson" in after and "StructsToJson" not in before
+
+
 def test_a_request_that_leads_to_two_users_is_nobodys(spark):
     users = spark.createDataFrame([(1, "a@x.org", "google", "g1"), (2, " A@X.org", "apple", "p2"), (3, "c@x.org", "apple", "")], USERS)
     requests = spark.createDataFrame([

@@ -51,46 +51,54 @@ def passed_requests(spark: SparkSession, output: str) -> DataFrame:
 
 
 SEND = "request_id long, t long, email_key string, outcome string, code string"
-SENDS_OF_EMAIL = ("sent int, last_t long, waiting array<struct<t:long,request_id:long,code:string,blocked:boolean>>")
+SENDS_OF_GROUP = ("accepted array<struct<email_key:string,sent:int,last_t:long>>,"
+                  "waiting array<struct<email_key:string,t:long,request_id:long,code:string,blocked:boolean>>")
+EMAIL_GROUPS = 4096  # calls of the state function per micro-batch, at most; a call costs far more than an email
 
 
 def _decide(cooldown_seconds: int = 60, limit: int = 3):
-    """State function: decide an email's sends in order of event time once the watermark has passed them.
+    """State function: decide a group of emails' sends in order of event time once the watermark has passed them.
 
-    The state is the number of accepted sends, the time of the last one, and the sends that wait.
+    The state is, for each email, the number of accepted sends and the time of the last one, and the
+    sends that wait.
     """
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sent, last_t, waiting = state.get if state.exists else (0, None, [])
-        found = {row[1]: tuple(row) for row in waiting}
+        before, waiting = state.get if state.exists else ([], [])
+        accepted = {email: (sent, last_t) for email, sent, last_t in before}
+        found = {(row[0], row[2]): tuple(row) for row in waiting}
         for batch in batches:
-            found.update((row[1], row) for row in zip(batch.t.tolist(), batch.request_id.tolist(), batch.code, batch.blocked.tolist()))
+            found.update(((row[0], row[2]), row) for row in zip(
+                batch.email_key, batch.t.tolist(), batch.request_id.tolist(), batch.code, batch.blocked.tolist()))
         bound = state.getCurrentWatermarkMs() * 1000
         out, rest = [], []
-        for t, request_id, code, blocked in sorted(found.values(), key=lambda row: row[:2]):
+        for email, t, request_id, code, blocked in sorted(found.values(), key=lambda row: row[1:3]):
             if t > bound:
-                rest.append((t, request_id, code, blocked))
+                rest.append((email, t, request_id, code, blocked))
                 continue
-            outcome = ("blocked" if blocked else "invalid" if key[0] is None
+            sent, last_t = accepted.get(email, (0, None))
+            outcome = ("blocked" if blocked else "invalid" if email is None
                        else "cooldown" if last_t is not None and t - last_t < cooldown_seconds * 1_000_000
                        else "limit" if sent >= limit else "sent")
             if outcome == "sent":
-                sent, last_t = sent + 1, t
-            out.append((request_id, t, key[0], outcome, code))
-        state.update((sent, last_t, rest))
+                accepted[email] = sent + 1, t
+            out.append((request_id, t, email, outcome, code))
+        state.update(([(email, *of) for email, of in accepted.items()], rest))
         if rest:
-            state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
+            state.setTimeoutTimestamp(rest[0][1] // 1000 + 1)
         yield pd.DataFrame(out, columns=["request_id", "t", "email_key", "outcome", "code"])
     return update
 
 
 def throttle_passcode_stream(spark: SparkSession, requests: DataFrame, users_path: str, checkpoint: str, output: str,
-                             late_after_minutes: int = 10, trigger: dict | None = None) -> list[StreamingQuery]:
+                             late_after_minutes: int = 10, trigger: dict | None = None,
+                             groups: int = EMAIL_GROUPS) -> list[StreamingQuery]:
     """Start the passcode-send stream; returns its two running queries.
 
     A send that arrives more than ``late_after_minutes`` after its event time takes no part and goes
     to ``output/late``.  The others wait in their email's state until no earlier one can still arrive,
     are then decided by the batch rule, and go to ``output/decided``.  A redelivered copy either meets
-    its original in the state or is behind the watermark.
+    its original in the state or is behind the watermark.  Emails keep their state in ``groups`` groups,
+    a number that must stay the same for a checkpoint.
     """
     sends = requests.filter(F.col("endpoint") == accounts.PASSCODE_SEND)
     blocked = (spark.read.parquet(users_path).filter("is_blocked").select(F.col("email").alias("email_key")).distinct()
@@ -98,7 +106,8 @@ def throttle_passcode_stream(spark: SparkSession, requests: DataFrame, users_pat
     timely = (sends.filter(~is_late(late_after_minutes)).withWatermark("ts", watermark(late_after_minutes))
               .select("ts", "request_id", F.unix_micros("ts").alias("t"), F.lower("email").alias("email_key"), F.col("otp").alias("code"))
               .join(blocked, "email_key", "left").withColumn("blocked", F.coalesce("blocked", F.lit(False))))
-    decided = timely.groupBy("email_key").applyInPandasWithState(_decide(), SEND, SENDS_OF_EMAIL, "append", "EventTimeTimeout")
+    decided = (timely.withColumn("emails", F.pmod(F.xxhash64("email_key"), F.lit(groups))).groupBy("emails")
+               .applyInPandasWithState(_decide(), SEND, SENDS_OF_GROUP, "append", "EventTimeTimeout"))
 
     def start(df: DataFrame, name: str) -> StreamingQuery:
         return (df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")

@@ -177,6 +177,16 @@ def test_passcode_stream_equals_batch_on_timely_rows(spark, small_dir, scratch):
     assert got == want
 
 
+def test_passcode_state_is_called_for_groups_of_emails(spark, small_dir, scratch):
+    requests = view_streams.read_stream(spark, small_dir, "api_requests")
+    queries = request_streams.throttle_passcode_stream(
+        spark, requests, table_path(small_dir, "app_users"), f"{scratch}/grouped/ckpt", f"{scratch}/grouped/out", groups=5)
+    for query in queries:
+        query.awaitTermination()
+    emails = spark.read.parquet(f"{scratch}/grouped/out/decided").select("email_key").distinct().count()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in queries[0].recentProgress) <= 5 < emails
+
+
 def test_passcode_stream_job_matches_reference_sql(spark, small_dir):
     from marketframe.plans import streams
     assert_same_rows(streams.throttle_passcode_stream(spark, small_dir),
